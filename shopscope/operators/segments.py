@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopscope.functions.numbers import mean_double, mean_half_even
 from shopscope.schema import MONEY
 
 # Default segment labels, best spend rank first (emoji, one space, name).
@@ -39,12 +40,13 @@ def rank_clusters(clustered: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     is partitioned by model, so it sorts k rows per model.
     """
     means = clustered.groupBy(*by, "cluster").agg(
-        F.avg(F.col("recency").cast("decimal(38,0)")).alias("_r"),
-        F.avg(F.col("frequency").cast("decimal(38,0)")).alias("_f"),
-        F.avg("monetary").alias("_m"),
+        mean_double(F.col("recency")).alias("_r"),
+        mean_double(F.col("frequency")).alias("_f"),
+        mean_double(F.col("monetary")).alias("_m"),
+        F.avg("monetary").alias("_m_exact"),
         F.min("customer_id").alias("_first"),
     )
-    w = Window.partitionBy(*by).orderBy(F.col("_m").desc(), F.col("_first").asc())
+    w = Window.partitionBy(*by).orderBy(F.col("_m_exact").desc(), F.col("_first").asc())
     return means.select(
         *by,
         "cluster",
@@ -91,9 +93,9 @@ def segment_summary(segments: DataFrame) -> DataFrame:
     return (
         segments.groupBy("cluster", "segment")
         .agg(
-            F.bround(F.avg(F.col("recency").cast("decimal(38,0)")), 2).cast("double").alias("recency"),
-            F.bround(F.avg(F.col("frequency").cast("decimal(38,0)")), 2).cast("double").alias("frequency"),
-            F.bround(F.avg("monetary"), 2).cast("double").alias("monetary"),
+            mean_half_even(F.col("recency"), 0).alias("recency"),
+            mean_half_even(F.col("frequency"), 0).alias("frequency"),
+            mean_half_even(F.col("monetary"), 4).alias("monetary"),
         )
         .orderBy("cluster")
     )
