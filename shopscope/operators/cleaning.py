@@ -41,7 +41,11 @@ def _invoice_time(raw: DataFrame) -> Column:
     kind = raw.schema["InvoiceDate"].dataType
     if isinstance(kind, (T.TimestampNTZType, T.TimestampType)):
         return F.col("InvoiceDate").cast("timestamp_ntz")
-    return parse_invoice_time(F.col("InvoiceDate").cast("string"))
+    parsed = parse_invoice_time(F.col("InvoiceDate").cast("string"))
+    if "InvoiceTime" in raw.columns:
+        # Spreadsheet sources carry date cells already decoded from serial numbers.
+        return F.coalesce(F.col("InvoiceTime").cast("timestamp_ntz"), parsed)
+    return parsed
 
 
 def _positive(c: Column) -> Column:
