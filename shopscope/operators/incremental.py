@@ -1,10 +1,24 @@
-"""Arrival-aware views of the clean lines."""
+"""Incremental loading: delivery files as batches, merged into tables exactly once.
+
+Raw lines arrive grouped by delivery file (``SourceFile``). Batches are taken in order
+of their first arrival (ties by file name). Several batches may share one commit, but a
+batch is never split over commits and never committed twice: the commit log records
+every batch a step consumed, and a rerun (after a stop or by mistake) only picks up
+batches that are not in the log.
+"""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopscope.operators.cleaning import clean_transactions
+from shopscope.schema import MONEY
+from shopscope.sources.commit_log import CommitLog
+
 
 def late_arrivals(tx: DataFrame, hours: int = 24) -> DataFrame:
     """Clean lines received more than ``hours`` after their invoice time."""
@@ -18,3 +32,157 @@ def late_arrivals(tx: DataFrame, hours: int = 24) -> DataFrame:
         "source_file",
         delay.cast("bigint").alias("delay_minutes"),
     )
+
+
+def batch_order(raw: DataFrame) -> DataFrame:
+    """(SourceFile, first_seen): one row per delivery file."""
+    return raw.groupBy("SourceFile").agg(F.min("ReceivedAt").alias("first_seen"))
+
+
+def pending_batches(raw: DataFrame, log: CommitLog, limit: int) -> list[str]:
+    """The next ``limit`` uncommitted delivery files, in arrival order."""
+    done = log.committed_batches().withColumnRenamed("batch", "SourceFile")
+    pending = batch_order(raw).join(done, "SourceFile", "left_anti")
+    rows = pending.orderBy("first_seen", "SourceFile").limit(limit).collect()
+    return [r["SourceFile"] for r in rows]
+
+
+def run_batches(
+    raw: DataFrame,
+    log: CommitLog,
+    step_fn: Callable[[DataFrame, int, list[str]], tuple[str, dict]],
+    batches_per_commit: int = 1000,
+    max_steps: int | None = None,
+) -> int:
+    """Feed uncommitted batches to ``step_fn`` in order, committing after each step.
+
+    ``step_fn(raw_of_batches, step, names)`` writes its output and returns
+    ``(folder, meta)`` to record. ``max_steps`` stops early, as an interrupted run
+    would; calling again resumes at the first uncommitted batch. Returns steps run.
+    """
+    steps = 0
+    while max_steps is None or steps < max_steps:
+        names = pending_batches(raw, log, batches_per_commit)
+        if not names:
+            break
+        step = log.last_step() + 1
+        part = raw.filter(F.col("SourceFile").isin(names))
+        folder, meta = step_fn(part, step, names)
+        log.commit(step, names, folder, meta)
+        steps += 1
+    return steps
+
+
+def append_clean_batches(
+    raw: DataFrame, log: CommitLog, batches_per_commit: int = 1000, max_steps: int | None = None
+) -> int:
+    """Append each delivery file's clean lines to the table at ``log.root`` once."""
+
+    def step_fn(part: DataFrame, step: int, names: list[str]):
+        folder = log.new_folder(step)
+        clean_transactions(part).write.parquet(folder)
+        return folder, {}
+
+    return run_batches(raw, log, step_fn, batches_per_commit, max_steps)
+
+
+def read_committed(log: CommitLog, schema) -> DataFrame:
+    """The table made of every committed data folder."""
+    folders = log.folders()
+    spark = log.spark
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+CUSTOMER_TOTALS_SCHEMA = (
+    "customer_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, frequency bigint, "
+    "monetary decimal(38,4), lines bigint"
+)
+INVOICE_PAIRS_SCHEMA = "customer_id bigint, invoice_no string"
+
+
+def merge_customer_totals(
+    raw: DataFrame, log: CommitLog, batches_per_commit: int = 1000, max_steps: int | None = None
+) -> int:
+    """Merge each delivery file into per-customer totals, exactly once per file.
+
+    The customer table is rewritten as a new version per step (copy on write). Distinct
+    invoices are exact across batches: the (customer, invoice) pairs already counted are
+    kept in an append-only side table, and a step counts only pairs it has not seen.
+    """
+    spark = raw.sparkSession
+
+    def latest_totals() -> DataFrame:
+        _, folder, meta = log.latest()
+        if folder is None:
+            return spark.createDataFrame([], CUSTOMER_TOTALS_SCHEMA)
+        return spark.read.schema(CUSTOMER_TOTALS_SCHEMA).parquet(meta["customers"])
+
+    def all_pairs() -> DataFrame:
+        entries = log.entries().select("meta").distinct().collect()
+        folders = sorted({json.loads(r["meta"])["pairs"] for r in entries})
+        if not folders:
+            return spark.createDataFrame([], INVOICE_PAIRS_SCHEMA)
+        return spark.read.schema(INVOICE_PAIRS_SCHEMA).parquet(*folders)
+
+    def step_fn(part: DataFrame, step: int, names: list[str]):
+        clean = clean_transactions(part)
+        pairs_dir = log.new_folder(step, "pairs")
+        new_pairs = (
+            clean.filter(F.col("invoice_no").isNotNull())
+            .select("customer_id", "invoice_no")
+            .distinct()
+            .join(all_pairs(), ["customer_id", "invoice_no"], "left_anti")
+        )
+        new_pairs.write.parquet(pairs_dir)
+        fresh = (
+            spark.read.schema(INVOICE_PAIRS_SCHEMA).parquet(pairs_dir)
+            .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_new_invoices"))
+        )
+        batch = clean.groupBy("customer_id").agg(
+            F.min("invoice_ts").alias("_first"),
+            F.max("invoice_ts").alias("_last"),
+            F.sum("line_total").alias("_spend"),
+            F.count(F.lit(1)).alias("_lines"),
+        ).join(fresh, "customer_id", "left")
+        old = latest_totals()
+        merged = old.join(batch, "customer_id", "full_outer").select(
+            "customer_id",
+            F.least("first_ts", "_first").alias("first_ts"),
+            F.greatest("last_ts", "_last").alias("last_ts"),
+            (F.coalesce("frequency", F.lit(0)) + F.coalesce("_new_invoices", F.lit(0))).cast("bigint").alias("frequency"),
+            (F.coalesce("monetary", F.lit(0)) + F.coalesce("_spend", F.lit(0))).cast(MONEY).alias("monetary"),
+            (F.coalesce("lines", F.lit(0)) + F.coalesce("_lines", F.lit(0))).cast("bigint").alias("lines"),
+        )
+        customers_dir = log.new_folder(step, "customers")
+        merged.write.parquet(customers_dir)
+        return customers_dir, {"customers": customers_dir, "pairs": pairs_dir}
+
+    return run_batches(raw, log, step_fn, batches_per_commit, max_steps)
+
+
+def read_latest_version(log: CommitLog, schema: str) -> DataFrame:
+    """The latest committed version of a copy-on-write table."""
+    _, folder, _ = log.latest()
+    if folder is None:
+        return log.spark.createDataFrame([], schema)
+    return log.spark.read.schema(schema).parquet(folder)
+
+
+def merge_by_key(log: CommitLog, run: DataFrame, key: str, run_id: str, schema: str) -> bool:
+    """Upsert ``run`` into the latest version by ``key``; a committed run id is a no-op.
+
+    Rows whose key is in the run are replaced, new keys are inserted, other rows are
+    left as they were. Returns whether a new version was committed.
+    """
+    done = log.committed_batches().filter(F.col("batch") == run_id).limit(1).count()
+    if done:
+        return False
+    old = read_latest_version(log, schema)
+    merged = old.join(run.select(key), key, "left_anti").unionByName(run.select(*old.columns))
+    step = log.last_step() + 1
+    folder = log.new_folder(step)
+    merged.write.parquet(folder)
+    log.commit(step, [run_id], folder)
+    return True
