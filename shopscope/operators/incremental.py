@@ -170,17 +170,23 @@ def read_latest_version(log: CommitLog, schema: str) -> DataFrame:
     return log.spark.read.schema(schema).parquet(folder)
 
 
-def merge_by_key(log: CommitLog, run: DataFrame, key: str, run_id: str, schema: str) -> bool:
+def merge_by_key(
+    log: CommitLog, run: DataFrame, key: str | list[str], run_id: str, schema: str
+) -> bool:
     """Upsert ``run`` into the latest version by ``key``; a committed run id is a no-op.
 
-    Rows whose key is in the run are replaced, new keys are inserted, other rows are
-    left as they were. Returns whether a new version was committed.
+    Rows whose key is in the run are replaced (keys compared null-safely), new keys are
+    inserted, other rows are left as they were. Returns whether a version was committed.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     done = log.committed_batches().filter(F.col("batch") == run_id).limit(1).count()
     if done:
         return False
     old = read_latest_version(log, schema)
-    merged = old.join(run.select(key), key, "left_anti").unionByName(run.select(*old.columns))
+    incoming = run.select(*old.columns)
+    replaced = incoming.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
+    cond = [old[k].eqNullSafe(replaced[f"_k_{k}"]) for k in keys]
+    merged = old.join(replaced, cond, "left_anti").unionByName(incoming)
     step = log.last_step() + 1
     folder = log.new_folder(step)
     merged.write.parquet(folder)
