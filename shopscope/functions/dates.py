@@ -12,33 +12,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted layouts of a text invoice time: "yyyy-MM-dd HH:mm:ss" and "MM/dd/yyyy HH:mm".
-ISO_LAYOUT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-US_LAYOUT = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
+ISO_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+US_LAYOUT = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"
 
 # Full English weekday names, Monday first (ISO day numbers 1 to 7).
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
-def _part(text: Column, layout: str, group: int) -> Column:
-    return F.regexp_extract(text, layout, group).try_cast("int")
+def _digits(text: Column, start: int, length: int) -> Column:
+    return F.substring(text, start, length).try_cast("int")
 
 
 def parse_invoice_time(text: Column) -> Column:
-    """Parse an invoice time written in either accepted layout; null when invalid."""
+    """Parse an invoice time written in either accepted layout; null when invalid.
+
+    One pattern test per layout checks the exact shape; the fields are then cut out by
+    position, which is much cheaper than extracting regular-expression groups.
+    """
     iso = F.try_make_timestamp_ntz(
-        _part(text, ISO_LAYOUT, 1),
-        _part(text, ISO_LAYOUT, 2),
-        _part(text, ISO_LAYOUT, 3),
-        _part(text, ISO_LAYOUT, 4),
-        _part(text, ISO_LAYOUT, 5),
-        _part(text, ISO_LAYOUT, 6),
+        _digits(text, 1, 4),
+        _digits(text, 6, 2),
+        _digits(text, 9, 2),
+        _digits(text, 12, 2),
+        _digits(text, 15, 2),
+        _digits(text, 18, 2),
     )
     us = F.try_make_timestamp_ntz(
-        _part(text, US_LAYOUT, 3),
-        _part(text, US_LAYOUT, 1),
-        _part(text, US_LAYOUT, 2),
-        _part(text, US_LAYOUT, 4),
-        _part(text, US_LAYOUT, 5),
+        _digits(text, 7, 4),
+        _digits(text, 1, 2),
+        _digits(text, 4, 2),
+        _digits(text, 12, 2),
+        _digits(text, 15, 2),
         F.lit(0),
     )
     return F.when(text.rlike(ISO_LAYOUT), iso).when(text.rlike(US_LAYOUT), us)
