@@ -28,3 +28,18 @@ def mean_half_even(x: Column, scale: int, places: int = 2) -> Column:
     up = (r * 2 > den) | ((r * 2 == den) & (F.pmod(q, F.lit(2)) == 1))
     rounded = F.when(up, q + 1).otherwise(q)
     return (rounded.cast("double") / F.lit(float(10**places)))
+
+
+# Money has four decimals; sums run on exact integer ten-thousandths, which Spark adds as
+# primitive longs instead of arbitrary-precision decimals.
+MONEY_SCALE = 10_000
+
+
+def money_units(amount: Column) -> Column:
+    """An amount with four decimals as an exact count of ten-thousandths (bigint)."""
+    return (amount * F.lit(MONEY_SCALE)).cast("bigint")
+
+
+def units_to_money(units: Column) -> Column:
+    """Ten-thousandths back to a decimal(38,4) amount, exactly."""
+    return (units.cast("decimal(38,0)") / F.lit(MONEY_SCALE)).cast("decimal(38,4)")

@@ -48,11 +48,29 @@ def _invoice_time(raw: DataFrame) -> Column:
     return parsed
 
 
-def _positive(c: Column) -> Column:
-    # NaN > 0 is true in Spark, so go through decimal, where NaN becomes null.
+def _positive(raw: DataFrame, name: str) -> Column:
+    c = F.col(name)
+    kind = raw.schema[name].dataType
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        # NaN > 0 is true in Spark, so NaN is excluded explicitly.
+        return F.coalesce((c > 0) & ~F.isnan(c), F.lit(False))
+    if isinstance(kind, T.NumericType):
+        return F.coalesce(c > 0, F.lit(False))
+    # Text or other input: through decimal, where NaN and junk become null.
     return F.coalesce(c.try_cast(T.DecimalType(38, 10)) > 0, F.lit(False))
 
 
+def _customer(raw: DataFrame) -> Column:
+    c = F.col("CustomerID")
+    kind = raw.schema["CustomerID"].dataType
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        # Truncates toward zero; NaN and values beyond bigint become null.
+        return F.when(~F.isnan(c), c.try_cast("bigint"))
+    if isinstance(kind, T.IntegralType):
+        return c.cast("bigint")
+    return c.try_cast("decimal(38,6)").try_cast("bigint")
+
+
 def _optional(raw: DataFrame, name: str, kind: str) -> Column:
     if name in raw.columns:
         return F.col(name).cast(kind)
@@ -63,7 +81,7 @@ def with_rule_checks(raw: DataFrame) -> DataFrame:
     """Add the parsed time, truncated customer id and ``reason`` (null for kept lines)."""
     require_columns(raw)
     ts = _invoice_time(raw)
-    customer = F.col("CustomerID").try_cast("decimal(38,6)").try_cast("bigint")
+    customer = _customer(raw)
     return (
         raw.withColumn("_ts", ts)
         .withColumn("_customer", customer)
@@ -72,7 +90,7 @@ def with_rule_checks(raw: DataFrame) -> DataFrame:
             F.when(F.col("_ts").isNull(), F.lit("bad_date"))
             .when(F.col("_customer").isNull(), F.lit("no_customer"))
             .when(
-                ~(_positive(F.col("Quantity")) & _positive(F.col("UnitPrice"))),
+                ~(_positive(raw, "Quantity") & _positive(raw, "UnitPrice")),
                 F.lit("not_positive"),
             ),
         )

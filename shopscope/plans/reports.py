@@ -164,7 +164,16 @@ def weekday_hour_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    report = sales.revenue_reconciliation(filtered_lines(spark, data_dir))
+    """Every breakdown summed and compared with the headline revenue; fails on a gap.
+
+    The filtered lines feed seven reports, so they are kept in memory (spilling to disk)
+    while the seven-row result is computed and committed; the check then reads that.
+    """
+    lines = filtered_lines(spark, data_dir).persist()
+    try:
+        report = sales.revenue_reconciliation(lines).checkpoint()
+    finally:
+        lines.unpersist()
     return sales.assert_reconciled(report)
 
 
