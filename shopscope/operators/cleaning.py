@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopscope.functions.dates import day_name, month_start, parse_invoice_time
-from shopscope.schema import CLEAN_COLUMNS, LINE_TOTAL, PRICE, REQUIRED_COLUMNS
+from shopscope.schema import LINE_TOTAL, PRICE, REQUIRED_COLUMNS
 
 # Cleaning rules in the order they are checked; a dropped line is charged to the first.
 REJECT_REASONS = ("bad_date", "no_customer", "not_positive")
@@ -97,34 +97,80 @@ def with_rule_checks(raw: DataFrame) -> DataFrame:
     )
 
 
-def _clean_projection(checked: DataFrame) -> DataFrame:
-    ts = F.col("_ts")
+def parse_invoice_dates(raw: DataFrame) -> DataFrame:
+    """Add ``invoice_ts`` (zone-free) and drop lines whose invoice time is missing or invalid."""
+    return raw.withColumn("invoice_ts", _invoice_time(raw)).filter(F.col("invoice_ts").isNotNull())
+
+
+def require_customer(tx: DataFrame) -> DataFrame:
+    """Add ``customer_id`` (truncated toward zero) and drop lines without a customer."""
+    return tx.withColumn("customer_id", _customer(tx)).filter(F.col("customer_id").isNotNull())
+
+
+def keep_positive_lines(tx: DataFrame) -> DataFrame:
+    """Keep lines whose quantity and unit price are both positive (null and NaN fail)."""
+    return tx.filter(_positive(tx, "Quantity") & _positive(tx, "UnitPrice"))
+
+
+def with_line_total(tx: DataFrame) -> DataFrame:
+    """Typed ``quantity``, ``unit_price`` (half-up to four places) and exact ``line_total``."""
     quantity = F.col("Quantity").try_cast("int")
     price = F.col("UnitPrice").try_cast(PRICE)
-    return checked.select(
-        F.col("InvoiceNo").cast("string").alias("invoice_no"),
-        F.col("StockCode").cast("string").alias("stock_code"),
-        F.col("Description").cast("string").alias("description"),
-        quantity.alias("quantity"),
-        ts.alias("invoice_ts"),
-        price.alias("unit_price"),
-        F.col("_customer").alias("customer_id"),
-        F.col("Country").cast("string").alias("country"),
-        (quantity * price).cast(LINE_TOTAL).alias("line_total"),
+    # Column names resolve case-insensitively, so the typed quantity replaces the raw one.
+    return tx.withColumns(
+        {
+            "line_total": (quantity * price).cast(LINE_TOTAL),
+            "unit_price": price,
+            "quantity": quantity,
+        }
+    )
+
+
+def with_calendar(tx: DataFrame) -> DataFrame:
+    """Month start, year, month, English weekday name and hour of ``invoice_ts``."""
+    ts = F.col("invoice_ts")
+    return tx.select(
+        "*",
         month_start(ts).alias("invoice_month"),
         F.year(ts).alias("year"),
         F.month(ts).alias("month"),
         day_name(ts).alias("day_name"),
         F.hour(ts).alias("hour"),
-        _optional(checked, "SourceFile", "string").alias("source_file"),
-        _optional(checked, "ReceivedAt", "timestamp_ntz").alias("received_at"),
     )
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
-    """Raw invoice lines to clean lines (one output row per valid raw row)."""
-    checked = with_rule_checks(raw).filter(F.col("reason").isNull())
-    return _clean_projection(checked).select(*CLEAN_COLUMNS)
+    """Raw invoice lines to clean lines (one output row per valid raw row).
+
+    The steps are plain transforms; Catalyst fuses them into one projection and filter
+    on top of the scan.
+    """
+    tx = (
+        require_columns(raw)
+        .transform(parse_invoice_dates)
+        .transform(require_customer)
+        .transform(keep_positive_lines)
+        .transform(with_line_total)
+        .transform(with_calendar)
+    )
+    return tx.select(
+        F.col("InvoiceNo").cast("string").alias("invoice_no"),
+        F.col("StockCode").cast("string").alias("stock_code"),
+        F.col("Description").cast("string").alias("description"),
+        "quantity",
+        "invoice_ts",
+        "unit_price",
+        "customer_id",
+        F.col("Country").cast("string").alias("country"),
+        "line_total",
+        "invoice_month",
+        "year",
+        "month",
+        "day_name",
+        "hour",
+        _optional(tx, "SourceFile", "string").alias("source_file"),
+        _optional(tx, "ReceivedAt", "timestamp_ntz").alias("received_at"),
+    )
 
 
 def cleaning_rejects(raw: DataFrame) -> DataFrame:

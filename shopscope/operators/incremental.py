@@ -39,10 +39,10 @@ def batch_order(raw: DataFrame) -> DataFrame:
     return raw.groupBy("SourceFile").agg(F.min("ReceivedAt").alias("first_seen"))
 
 
-def pending_batches(raw: DataFrame, log: CommitLog, limit: int) -> list[str]:
-    """The next ``limit`` uncommitted delivery files, in arrival order."""
+def pending_batches(order: DataFrame, log: CommitLog, limit: int) -> list[str]:
+    """The next ``limit`` uncommitted delivery files of ``order``, in arrival order."""
     done = log.committed_batches().withColumnRenamed("batch", "SourceFile")
-    pending = batch_order(raw).join(done, "SourceFile", "left_anti")
+    pending = order.join(done, "SourceFile", "left_anti")
     rows = pending.orderBy("first_seen", "SourceFile").limit(limit).collect()
     return [r["SourceFile"] for r in rows]
 
@@ -58,11 +58,13 @@ def run_batches(
 
     ``step_fn(raw_of_batches, step, names)`` writes its output and returns
     ``(folder, meta)`` to record. ``max_steps`` stops early, as an interrupted run
-    would; calling again resumes at the first uncommitted batch. Returns steps run.
+    would; calling again resumes at the first uncommitted batch. The arrival order of
+    the delivery files (one small row per file) is computed once per run. Returns steps run.
     """
+    order = batch_order(raw).checkpoint()
     steps = 0
     while max_steps is None or steps < max_steps:
-        names = pending_batches(raw, log, batches_per_commit)
+        names = pending_batches(order, log, batches_per_commit)
         if not names:
             break
         step = log.last_step() + 1

@@ -60,19 +60,21 @@ def write_clean_by_month(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    files_per_month: int = 4,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Rewrite the clean lines as a table partitioned by invoice month; return a manifest.
 
-    Lines are spread over ``files_per_month`` writers per month by a hash of the line,
-    so one busy month is written by several tasks instead of one, and a task writes a
-    few large files rather than one small file per month it happens to hold.
+    Lines are range-partitioned on (month, a hash of the line) into ``partitions`` tasks
+    (default: the session's shuffle partitions). Each task then covers a slice of one or
+    two months, a busy month is spread over proportionally more tasks, and the table
+    gets about one file per task rather than one per task and month.
     """
     path = target or f"{new_work_dir(spark, 'clean_by_month')}/lines"
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     clean = clean_lines(spark, data_dir)
-    spread = F.pmod(F.xxhash64(*CLEAN_COLUMNS), F.lit(files_per_month))
+    spread = F.pmod(F.xxhash64(*CLEAN_COLUMNS), F.lit(1 << 20))
     (
-        clean.repartition(F.col("invoice_month"), spread)
+        clean.repartitionByRange(n, F.col("invoice_month"), spread)
         .write.mode("overwrite")
         .partitionBy("invoice_month")
         .parquet(path)

@@ -25,7 +25,7 @@ from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscope.schema import REQUIRED_COLUMNS
@@ -241,3 +241,19 @@ def workbook_raw_lines(decoded: DataFrame, files: DataFrame) -> DataFrame:
         F.col("path").alias("SourceFile"),
         "ReceivedAt",
     )
+
+
+def list_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """A folder of uploaded workbooks as (path, modificationTime, length, content)."""
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+    )
+
+
+def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """Raw invoice lines from every readable workbook in ``folder``."""
+    files = list_workbooks(spark, folder, pattern)
+    return workbook_raw_lines(decode_workbooks(files), files)

@@ -138,3 +138,19 @@ def test_workbooks_clean_like_main_load_and_skip_unreadable(spark):
     assert [(r["invoice_no"], r["quantity"], str(r["line_total"])) for r in clean] == [("1001", 10, "25.0000")]
     assert clean[0]["source_file"] == "a.xlsx"
     assert clean[0]["invoice_ts"] == dt.datetime(2011, 1, 3, 9, 15)
+
+
+def test_workbook_folder_source(spark, scratch_dir):
+    import os
+
+    folder = f"{scratch_dir}/uploads"
+    os.makedirs(f"{folder}/day1")
+    with open(f"{folder}/day1/a.xlsx", "wb") as fh:
+        fh.write(_xlsx(ROWS))
+    with open(f"{folder}/notes.txt", "w") as fh:
+        fh.write("not a workbook")
+    from shopscope.sources.workbooks import read_workbooks
+
+    lines = read_workbooks(spark, folder).collect()
+    assert sorted(r["InvoiceNo"] for r in lines) == ["1001", "1003", "1004", "C1002"]
+    assert all(r["SourceFile"].endswith("a.xlsx") for r in lines)
