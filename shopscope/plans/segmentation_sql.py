@@ -116,7 +116,14 @@ KMEANS_COST_BY_K_SQL = (
     )
 )
 
-RANKED_CTE = KMEANS_CTE + """,
+DEFAULT_LABELS_SQL = """SELECT * FROM (VALUES (1, '🏆 Champions'), (2, '🟢 Loyal'), (3, '🟡 Potential'),
+        (4, '🟠 At Risk'), (5, '🔵 New'), (6, '⚫ Hibernating'), (7, '🧊 Lost'), (8, '💤 Others'))
+    AS l(rank, label)"""
+
+
+def ranked_ctes(k: int, labels_sql: str) -> str:
+    """CTEs through ``segments`` (customers with cluster and label) for one k."""
+    return RFM_CTE + ",\n" + unrolled_kmeans_ctes(k) + f""",
 clustered AS (SELECT v.*, a.cluster FROM valid v JOIN assigned a USING (customer_id)),
 ranks AS (
     SELECT cluster,
@@ -126,17 +133,23 @@ ranks AS (
            CAST(sum(monetary) AS DOUBLE) / count(*) AS monetary
     FROM clustered GROUP BY cluster
 ),
-labels AS (
-    SELECT * FROM (VALUES (1, '🏆 Champions'), (2, '🟢 Loyal'), (3, '🟡 Potential'), (4, '🟠 At Risk'),
-                          (5, '🔵 New'), (6, '⚫ Hibernating'), (7, '🧊 Lost'), (8, '💤 Others'))
-        AS l(rank, label)
-),
+labels AS ({labels_sql}),
 segments AS (
     SELECT c.customer_id, c.recency, c.frequency, c.monetary, c.cluster,
            coalesce(l.label, 'Segment ' || CAST(c.cluster AS VARCHAR)) AS segment
     FROM clustered c JOIN ranks r USING (cluster) LEFT JOIN labels l ON l.rank = r.rank
 )"""
 
+
+RANKED_CTE = ranked_ctes(4, DEFAULT_LABELS_SQL)
+
+TRICKY_SEGMENTS_CSV_SQL = "WITH" + ranked_ctes(
+    7, "SELECT DISTINCT rank, label FROM segment_names WHERE label_set = 'tricky'"
+) + """
+SELECT customer_id AS CustomerID, recency AS Recency, frequency AS Frequency,
+       monetary AS Monetary, cluster AS Cluster, segment AS Segment
+FROM segments"""
+
 RANK_CLUSTERS_SQL = "WITH" + RANKED_CTE + "\nSELECT * FROM ranks"
 
 LABEL_SEGMENTS_SQL = "WITH" + RANKED_CTE + "\nSELECT * FROM segments"

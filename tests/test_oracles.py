@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from shopscope.plans import reports, reports_sql, segmentation, segmentation_sql
+from shopscope.plans import files, reports, reports_sql, segmentation, segmentation_sql
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
 REPORT_CHECKS = [
@@ -55,6 +55,7 @@ SEGMENT_CHECKS = [
     (segmentation.segment_summary, segmentation_sql.SEGMENT_SUMMARY_SQL),
     (segmentation.segment_revenue_by_month, segmentation_sql.SEGMENT_REVENUE_BY_MONTH_SQL),
     (segmentation.segment_country_mix, segmentation_sql.SEGMENT_COUNTRY_MIX_SQL),
+    (files.export_segments_csv, segmentation_sql.TRICKY_SEGMENTS_CSV_SQL),
 ]
 
 ORDERED = {"list_countries", "preview", "monthly_revenue", "weekday_revenue", "hourly_revenue"}
