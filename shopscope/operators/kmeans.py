@@ -221,3 +221,33 @@ def best_of_starts(
     best = min(fits, key=lambda f: f[0])[1]
     centers = [tuple(float(v) for v in c) for c in best.clusterCenters()]
     return refine_to_fixed_point(points, centers)
+
+
+def cluster_customers(
+    z: DataFrame,
+    k: int = 4,
+    seed: int = 42,
+    n_init: int = 10,
+    method: str = "mllib",
+    rounds: int = 10,
+) -> DataFrame:
+    """Cluster standardized customers: (customer_id, cluster, z_recency, z_frequency, z_monetary).
+
+    ``method="mllib"`` keeps the best of ``n_init`` MLlib starts, refined until every
+    customer sits with its nearest cluster mean; ``method="exact"`` runs the
+    reproducible rounds on the points rounded to six decimals.
+    """
+    if method == "exact":
+        points = rounded_points(z).withColumn("model", F.lit(0)).checkpoint()
+        assigned, _ = lloyd_exact(points, {0: k}, rounds)
+        clusters = assigned.select("customer_id", "cluster")
+        return z.join(clusters, "customer_id").select("customer_id", "cluster", *Z_FEATURES)
+    if method != "mllib":
+        raise ValueError(f"unknown clustering method {method!r}; use 'mllib' or 'exact'")
+    points = z.select(
+        "customer_id", *[F.col(f).alias(f"p{i}") for i, f in enumerate(Z_FEATURES)]
+    )
+    assigned = best_of_starts(points, k, seed, n_init)
+    return assigned.select(
+        "customer_id", "cluster", *[F.col(f"p{i}").alias(f) for i, f in enumerate(Z_FEATURES)]
+    )

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shopscope.operators import cleaning, segments
 from shopscope.plans import segmentation
 from shopscope.plans.reports import clean_lines
-from shopscope.schema import REQUIRED_COLUMNS
 from shopscope.session import new_work_dir
 from shopscope.sources.csv_export import export_segments, read_segments_csv
 from shopscope.sources.tables import read_table, write_table
@@ -101,11 +100,3 @@ def workbook_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(readable, F.col("missing")).alias("missing"),
     )
 
-
-__all__ = [
-    "REQUIRED_COLUMNS",
-    "customer_segmentation_export",
-    "export_segments_csv",
-    "ingest_workbooks",
-    "workbook_manifest",
-]

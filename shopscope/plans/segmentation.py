@@ -88,20 +88,7 @@ def cluster_customers(
 
 
 def mllib_clusters(z: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10) -> DataFrame:
-    points = z.select(
-        "customer_id",
-        F.col("z_recency").alias("p0"),
-        F.col("z_frequency").alias("p1"),
-        F.col("z_monetary").alias("p2"),
-    )
-    assigned = kmeans.best_of_starts(points, k, seed, n_init)
-    return assigned.select(
-        "customer_id",
-        "cluster",
-        F.col("p0").alias("z_recency"),
-        F.col("p1").alias("z_frequency"),
-        F.col("p2").alias("z_monetary"),
-    )
+    return kmeans.cluster_customers(z, k, seed, n_init, method="mllib")
 
 
 def _exact_clustered(spark, data_dir, k=4) -> DataFrame:
@@ -143,12 +130,17 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_customers_of(
-    lines: DataFrame, k: int = 4, log_monetary: bool = True, seed: int = 42, n_init: int = 10
+    lines: DataFrame,
+    k: int = 4,
+    log_monetary: bool = True,
+    seed: int = 42,
+    n_init: int = 10,
+    method: str = "mllib",
 ) -> DataFrame:
     """The dashboard's segmentation of ``lines``: clusters renumbered by spend rank."""
     rows = rfm.rfm_table(lines)
     z = standardized_points(rows, k, log_monetary)
-    clusters = mllib_clusters(z, k, seed, n_init)
+    clusters = kmeans.cluster_customers(z, k, seed, n_init, method)
     clustered = rfm.valid_rfm(rows, k).join(clusters.select("customer_id", "cluster"), "customer_id")
     return segments.label_segments(clustered, renumber=True)
 
@@ -160,9 +152,10 @@ def segment_customers(
     k: int = 4,
     log_monetary: bool = True,
     setting: Filters | None = None,
+    method: str = "mllib",
 ) -> DataFrame:
     lines = segmentation_input(spark, data_dir, use_filtered, setting)
-    return segment_customers_of(lines, k, log_monetary)
+    return segment_customers_of(lines, k, log_monetary, method=method)
 
 
 def segment_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,9 +61,6 @@ CLEAN_SCHEMA = T.StructType(
     ]
 )
 
-# Numeric columns of the clean lines, profiled by the data explorer.
-NUMERIC_COLUMNS = ("quantity", "unit_price", "customer_id", "line_total", "year", "month", "hour")
-
 # The raw invoice-line layout, for sources that need a schema up front (streams, CSV).
 RAW_SCHEMA = T.StructType(
     [

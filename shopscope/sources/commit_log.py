@@ -63,7 +63,7 @@ class CommitLog:
     def committed_batches(self) -> DataFrame:
         return self.entries().select(F.col("batch")).filter(F.col("batch") != "").distinct()
 
-    def latest(self, kind_meta: str | None = None) -> tuple[int, str | None, dict]:
+    def latest(self) -> tuple[int, str | None, dict]:
         """(step, folder, meta) of the most recent step, or (-1, None, {})."""
         rows = self.entries().orderBy(F.col("step").desc()).limit(1).collect()
         if not rows:

@@ -102,3 +102,14 @@ def test_best_of_starts_is_no_worse_than_reproducible(spark, small_dir):
     exact = {r["customer_id"]: r["cluster"] for r in segmentation.kmeans_exact(spark, small_dir).collect()}
     same_points = [dict(r.asDict(), cluster=exact[r["customer_id"]]) for r in clusters]
     assert cost(clusters) <= 1.05 * cost(same_points)
+
+
+def test_exact_method_through_the_dispatcher_matches_reproducible_clusters(spark, small_dir):
+    from shopscope.operators import kmeans as km
+
+    z = segmentation.standardized_points(segmentation.rfm_table(spark, small_dir))
+    via = {r["customer_id"]: r["cluster"] for r in km.cluster_customers(z, method="exact").collect()}
+    direct = {r["customer_id"]: r["cluster"] for r in segmentation.kmeans_exact(spark, small_dir).collect()}
+    assert via == direct
+    with pytest.raises(ValueError):
+        km.cluster_customers(z, method="other")

@@ -159,3 +159,11 @@ def test_correlation_of_a_constant_column_is_null(filtered):
 def test_preview_is_stable_and_bounded(filtered):
     first = [r["invoice_no"] for r in profiling.preview(filtered, 3).collect()]
     assert first == ["1001", "1001", "1002"]
+
+
+def test_empty_filter_result_guard_is_opt_in(clean):
+    empty = filters.apply_filters(clean, Filters(country="Nowhere"))
+    assert empty.count() == 0
+    with pytest.raises(ValueError):
+        filters.require_rows(empty)
+    assert filters.require_rows(clean) is clean
