@@ -5,7 +5,10 @@ order. Every query keeps its progress and aggregation state in a checkpoint fold
 a stopped query restarts where it left off. Sinks are exactly-once:
 
 * clean lines go to a Parquet file sink, whose own log makes appends exactly-once;
-* running aggregates are emitted in update mode and merged per micro-batch into a
+* distinct keys (orders, customers, customer-invoice pairs) are deduplicated in the
+  state store and appended once each to a Parquet sink, so no micro-batch re-reads
+  history;
+* small running aggregates are emitted in update mode and merged per micro-batch into a
   versioned snapshot table; the merge is keyed by the epoch id in the table's commit
   log, so a micro-batch replayed after a failure is not applied twice;
 * daily windows with a watermark are appended once each window closes; lines arriving
@@ -78,10 +81,6 @@ def _default_filtered(raw: DataFrame) -> DataFrame:
 
 MONTHLY_SCHEMA = "invoice_month date, revenue decimal(38,4)"
 PRODUCT_SCHEMA = "description string, revenue decimal(38,4)"
-INVOICE_SCHEMA = "invoice_no string, customer_id bigint, revenue decimal(38,4)"
-CUSTOMER_INVOICE_SCHEMA = (
-    "customer_id bigint, invoice_no string, last_ts timestamp_ntz, monetary decimal(38,4)"
-)
 
 
 def monthly_revenue_merge(table: str) -> SnapshotMerge:
@@ -117,55 +116,117 @@ def top_products_now(spark: SparkSession, table: str, n: int = 10) -> DataFrame:
     return current.orderBy(F.col("revenue").desc(), F.col("description").asc()).limit(n)
 
 
-def invoice_revenue_merge(table: str) -> SnapshotMerge:
-    return SnapshotMerge(table, ["invoice_no", "customer_id"], INVOICE_SCHEMA)
+class QueryGroup:
+    """Several streaming queries that together maintain one result."""
 
+    def __init__(self, queries: list[StreamingQuery]):
+        self.queries = queries
 
-def start_invoice_revenue(raw: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Revenue per (invoice, customer): exact running distinct counts come from its keys."""
-    agg = _default_filtered(raw).groupBy("invoice_no", "customer_id").agg(
-        F.sum("line_total").cast(MONEY).alias("revenue")
+    def awaitTermination(self) -> None:
+        for q in self.queries:
+            q.awaitTermination()
+
+    def stop(self) -> None:
+        for q in self.queries:
+            q.stop()
+
+
+def _start_distinct(rows: DataFrame, keys: list[str], sink: str, checkpoint: str, once: bool) -> StreamingQuery:
+    """Append each key the first time it is seen; the state store remembers the rest."""
+    fresh = rows.select(*keys).dropDuplicates(keys)
+    writer = fresh.writeStream.format("parquet").option("path", sink).outputMode("append")
+    return _start(writer, checkpoint, once)
+
+
+TOTAL_SCHEMA = "one int, revenue decimal(38,4)"
+
+
+def start_sales_kpis(raw: DataFrame, table: str, checkpoint: str, once: bool = True) -> QueryGroup:
+    """Running headline figures: total revenue plus first-seen orders and customers.
+
+    Distinct counts never re-read history: each order and customer is appended once,
+    the first time it arrives, by a streaming deduplication whose keys live in the
+    checkpointed state store. Revenue is a single running total merged per epoch.
+    """
+    lines = _default_filtered(raw)
+    total = lines.groupBy(F.lit(1).alias("one")).agg(F.sum("line_total").cast(MONEY).alias("revenue"))
+    return QueryGroup(
+        [
+            _start_merge(total, SnapshotMerge(f"{table}/revenue", ["one"], TOTAL_SCHEMA), f"{checkpoint}/revenue", once),
+            _start_distinct(lines, ["invoice_no"], f"{table}/orders", f"{checkpoint}/orders", once),
+            _start_distinct(lines, ["customer_id"], f"{table}/customers", f"{checkpoint}/customers", once),
+        ]
     )
-    return _start_merge(agg, invoice_revenue_merge(table), checkpoint, once)
+
+
+def _count_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path).agg(F.count(F.lit(1)).alias("n"))
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([(0,)], "n bigint")
 
 
 def sales_kpis_now(spark: SparkSession, table: str) -> DataFrame:
-    """Running headline figures from the live invoice table."""
-    current = invoice_revenue_merge(table).read(spark)
-    totals = current.agg(
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"),
-        F.count_distinct("invoice_no").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
+    """Running headline figures from the live tables."""
+    revenue = SnapshotMerge(f"{table}/revenue", ["one"], TOTAL_SCHEMA).read(spark).agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue")
+    )
+    orders = _count_rows(spark, f"{table}/orders", "invoice_no string").withColumnRenamed("n", "orders")
+    customers = _count_rows(spark, f"{table}/customers", "customer_id bigint").withColumnRenamed("n", "customers")
+    totals = revenue.select(
+        "revenue",
+        F.lit(orders.first()["orders"]).cast("bigint").alias("orders"),
+        F.lit(customers.first()["customers"]).cast("bigint").alias("customers"),
     )
     aov = F.coalesce(F.try_divide(F.col("revenue").cast("double"), F.col("orders")), F.lit(0.0))
     return totals.withColumn("avg_order_value", aov)
 
 
-def customer_invoice_merge(table: str) -> SnapshotMerge:
-    return SnapshotMerge(table, ["customer_id", "invoice_no"], CUSTOMER_INVOICE_SCHEMA)
+CUSTOMER_SCHEMA = "customer_id bigint, last_ts timestamp_ntz, monetary decimal(38,4)"
+
 
+def start_rfm(raw: DataFrame, table: str, checkpoint: str, once: bool = True) -> QueryGroup:
+    """Live RFM inputs: per-customer spend and last time, and first-seen invoices.
 
-def start_customer_activity(raw: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Spend and last time per (customer, invoice), null invoices included."""
-    agg = clean_transactions(raw).groupBy("customer_id", "invoice_no").agg(
+    Spend and last time are a streaming aggregation per customer merged per epoch into
+    a customer table; invoices are deduplicated by the state store and appended once.
+    """
+    lines = clean_transactions(raw)
+    per_customer = lines.groupBy("customer_id").agg(
         F.max("invoice_ts").alias("last_ts"), F.sum("line_total").cast(MONEY).alias("monetary")
     )
-    return _start_merge(agg, customer_invoice_merge(table), checkpoint, once)
+    invoices = lines.filter(F.col("invoice_no").isNotNull())
+    return QueryGroup(
+        [
+            _start_merge(
+                per_customer,
+                SnapshotMerge(f"{table}/customers", ["customer_id"], CUSTOMER_SCHEMA),
+                f"{checkpoint}/customers",
+                once,
+            ),
+            _start_distinct(invoices, ["customer_id", "invoice_no"], f"{table}/invoices", f"{checkpoint}/invoices", once),
+        ]
+    )
 
 
 def rfm_now(spark: SparkSession, table: str) -> DataFrame:
     """The RFM table as of everything seen so far (recency to the latest time seen)."""
-    current = customer_invoice_merge(table).read(spark)
-    per_customer = current.groupBy("customer_id").agg(
-        F.max("last_ts").alias("last_ts"),
-        F.count("invoice_no").alias("frequency"),
-        F.sum("monetary").cast(MONEY).alias("monetary"),
-    ).checkpoint()
-    anchor = per_customer.agg(F.max("last_ts")).first()[0]
-    return per_customer.select(
+    customers = SnapshotMerge(f"{table}/customers", ["customer_id"], CUSTOMER_SCHEMA).read(spark).checkpoint()
+    try:
+        invoices = spark.read.schema("customer_id bigint, invoice_no string").parquet(f"{table}/invoices")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        invoices = spark.createDataFrame([], "customer_id bigint, invoice_no string")
+    frequency = invoices.groupBy("customer_id").agg(F.count(F.lit(1)).alias("frequency"))
+    anchor = customers.agg(F.max("last_ts")).first()[0]
+    joined = customers.join(frequency, "customer_id", "left")
+    return joined.select(
         "customer_id",
         whole_days_between(F.col("last_ts"), F.lit(anchor).cast("timestamp_ntz")).alias("recency"),
-        "frequency",
+        F.coalesce(F.col("frequency"), F.lit(0)).cast("bigint").alias("frequency"),
         "monetary",
     )
 
