@@ -201,12 +201,13 @@ def best_of_starts(
     seed: int = 42,
     n_init: int = 10,
     max_iter: int = 300,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """MLlib k-means from ``n_init`` seeds, lowest cost kept, refined to a fixed point.
 
     ``points`` carries ``customer_id`` and ``p0..p2``. The fits are independent and run
-    as concurrent Spark jobs. Returns the points with ``cluster`` and ``dist``.
+    as concurrent Spark jobs (all at once by default: each is a chain of small,
+    latency-bound jobs). Returns the points with ``cluster`` and ``dist``.
     """
     from pyspark.ml.feature import VectorAssembler
 
@@ -216,7 +217,7 @@ def best_of_starts(
         .checkpoint()
     )
     seeds = [seed + i for i in range(n_init)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, parallelism or n_init)) as pool:
         fits = list(pool.map(lambda s: _mllib_fit(vectors, k, s, max_iter), seeds))
     best = min(fits, key=lambda f: f[0])[1]
     centers = [tuple(float(v) for v in c) for c in best.clusterCenters()]
