@@ -2,8 +2,8 @@
 
 Cleans the raw lines once into a table, then computes every report from that table and
 writes each as its own table, plus the segmentation export of all clean lines. The
-reports are independent Spark jobs over the same clean table and run concurrently, so
-small reports do not wait on each other. An empty filter result still writes every
+reports and the segmentation are independent Spark jobs over the same clean table and run
+concurrently, so small reports do not wait on each other. An empty filter result still writes every
 report (empty or all-null) and is logged, not raised.
 """
 
@@ -34,7 +34,7 @@ def dashboard_refresh(
     log_monetary: bool = True,
     use_filtered: bool = False,
     target: str | None = None,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """Run every report for one setting; return the headline figures of this run."""
     work = target or new_work_dir(spark, "dashboard")
@@ -59,13 +59,16 @@ def dashboard_refresh(
         name, df = item
         return name, write_table(df, f"{work}/reports/{name}")
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        written = dict(pool.map(write, reports.items()))
+    def segment():
+        seg_lines = filtered if use_filtered else clean
+        segs = write_table(
+            segmentation.segment_customers_of(seg_lines, k, log_monetary), f"{work}/segments"
+        )
+        write_table(segments.segment_summary(segs), f"{work}/reports/segment_summary")
+        export_segments(segs, f"{work}/customer_segments.csv")
 
-    seg_lines = filtered if use_filtered else clean
-    segs = write_table(
-        segmentation.segment_customers_of(seg_lines, k, log_monetary), f"{work}/segments"
-    )
-    write_table(segments.segment_summary(segs), f"{work}/reports/segment_summary")
-    export_segments(segs, f"{work}/customer_segments.csv")
+    with ThreadPoolExecutor(max_workers=max(1, parallelism or len(reports) + 1)) as pool:
+        segmented = pool.submit(segment)
+        written = dict(pool.map(write, reports.items()))
+        segmented.result()
     return written["sales_kpis"]
