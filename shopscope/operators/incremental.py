@@ -51,7 +51,7 @@ def run_batches(
     raw: DataFrame,
     log: CommitLog,
     step_fn: Callable[[DataFrame, int, list[str]], tuple[str, dict]],
-    batches_per_commit: int = 1000,
+    batches_per_commit: int = 5000,
     max_steps: int | None = None,
 ) -> int:
     """Feed uncommitted batches to ``step_fn`` in order, committing after each step.
@@ -76,7 +76,7 @@ def run_batches(
 
 
 def append_clean_batches(
-    raw: DataFrame, log: CommitLog, batches_per_commit: int = 1000, max_steps: int | None = None
+    raw: DataFrame, log: CommitLog, batches_per_commit: int = 5000, max_steps: int | None = None
 ) -> int:
     """Append each delivery file's clean lines to the table at ``log.root`` once."""
 
@@ -105,7 +105,7 @@ INVOICE_PAIRS_SCHEMA = "customer_id bigint, invoice_no string"
 
 
 def merge_customer_totals(
-    raw: DataFrame, log: CommitLog, batches_per_commit: int = 1000, max_steps: int | None = None
+    raw: DataFrame, log: CommitLog, batches_per_commit: int = 5000, max_steps: int | None = None
 ) -> int:
     """Merge each delivery file into per-customer totals, exactly once per file.
 

@@ -24,7 +24,7 @@ def incremental_clean_by_batch(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    batches_per_commit: int = 1000,
+    batches_per_commit: int = 5000,
     max_steps: int | None = None,
 ) -> DataFrame:
     """Append each delivery file's clean lines once; rerunning resumes where it stopped."""
@@ -37,7 +37,7 @@ def upsert_customer_rfm(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    batches_per_commit: int = 1000,
+    batches_per_commit: int = 5000,
     max_steps: int | None = None,
 ) -> DataFrame:
     """Merge delivery files into per-customer purchase totals, each file exactly once."""
