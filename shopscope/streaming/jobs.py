@@ -244,8 +244,10 @@ def start_daily_revenue_watermarked(
 ) -> StreamingQuery:
     """Daily revenue windows by invoice time, closed once the watermark passes them.
 
-    The watermark trails the latest invoice time seen by ``lateness``; a line whose day
-    has already closed is dropped, and each closed day is appended exactly once.
+    The watermark trails the latest invoice time seen by ``lateness``. A day is appended
+    exactly once, in the first micro-batch that starts with the watermark past its end;
+    a line for a day that was already appended is dropped (Spark filters late input by
+    the watermark of the previous micro-batch).
     """
     # Watermarks need a zoned timestamp: read the wall-clock time as a UTC instant, so
     # day windows line up with wall-clock days whatever the session time zone is.
