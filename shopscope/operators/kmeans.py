@@ -41,21 +41,21 @@ def rounded_points(z: DataFrame, features: Sequence[str] = Z_FEATURES) -> DataFr
     return out
 
 
+def _double(v: float) -> str:
+    # repr gives the shortest text that parses back to the same double.
+    return f"CAST({float(v)!r} AS DOUBLE)"
+
+
 def _centroid_map(centroids: Centroids) -> Column:
+    """All models' centroids as one literal map expression: model -> array of points."""
     entries = []
     for model in sorted(centroids):
-        arr = F.array(
-            *[
-                F.struct(
-                    F.lit(float(c[0])).alias("x"),
-                    F.lit(float(c[1])).alias("y"),
-                    F.lit(float(c[2])).alias("z"),
-                )
-                for c in centroids[model]
-            ]
+        points = ", ".join(
+            f"named_struct('x', {_double(c[0])}, 'y', {_double(c[1])}, 'z', {_double(c[2])})"
+            for c in centroids[model]
         )
-        entries += [F.lit(model), arr]
-    return F.create_map(*entries)
+        entries.append(f"CAST({int(model)} AS BIGINT), array({points})")
+    return F.expr(f"map({', '.join(entries)})")
 
 
 def _sq(a: Column, b: Column) -> Column:
@@ -64,7 +64,7 @@ def _sq(a: Column, b: Column) -> Column:
 
 def assign_nearest(points: DataFrame, centroids: Centroids, model_col: str = "model") -> DataFrame:
     """Add ``cluster`` (nearest centroid, ties to the lower number) and ``dist``."""
-    cents = F.element_at(_centroid_map(centroids), F.col(model_col))
+    cents = F.element_at(_centroid_map(centroids), F.col(model_col).cast("bigint"))
     scored = F.transform(
         cents,
         lambda c, i: F.struct(
