@@ -8,6 +8,7 @@ single search, and is reported as invalid when many saved searches run in one jo
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +33,20 @@ def invalid_patterns(spark: SparkSession, patterns: Iterable[str]) -> set[str]:
     """The patterns that Spark's regex engine refuses to compile.
 
     Each distinct pattern is tried once on a one-row frame, so validation costs a few
-    tiny jobs regardless of data size.
+    tiny jobs regardless of data size; the jobs run concurrently.
     """
-    bad: set[str] = set()
     probe = spark.range(1).select(F.lit("").alias("probe"))
-    for pattern in sorted(set(patterns)):
+
+    def compiles(pattern: str) -> bool:
         try:
             probe.select(case_insensitive_match(F.col("probe"), pattern)).collect()
+            return True
         except Exception:
-            bad.add(pattern)
-    return bad
+            return False
+
+    distinct = sorted(set(patterns))
+    if not distinct:
+        return set()
+    with ThreadPoolExecutor(max_workers=min(16, len(distinct))) as pool:
+        verdicts = list(pool.map(compiles, distinct))
+    return {p for p, ok in zip(distinct, verdicts, strict=True) if not ok}
