@@ -8,6 +8,8 @@ that does not exist (February 30, month 13), becomes null instead of failing the
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,19 @@ US_LAYOUT = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
+def ntz_literal(value: dt.datetime | dt.date | None) -> Column:
+    """A zone-free timestamp literal (null for None).
+
+    Built from text, because a Python datetime literal would be read in the driver's
+    local time zone before any cast.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def _digits(text: Column, start: int, length: int) -> Column:
     return F.substring(text, start, length).try_cast("int")
 

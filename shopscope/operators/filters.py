@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopscope.functions.dates import ntz_literal
 from shopscope.functions.search import case_insensitive_match, normalize_search
 from shopscope.schema import MONEY
 
@@ -49,10 +50,9 @@ def filter_date_range(tx: DataFrame, start_date=None, end_date=None) -> DataFram
     start, end = _as_date(start_date), _as_date(end_date)
     ts = F.col("invoice_ts")
     if start is not None:
-        tx = tx.filter(ts >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
+        tx = tx.filter(ts >= ntz_literal(start))
     if end is not None:
-        upper = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-        tx = tx.filter(ts < F.lit(upper).cast("timestamp_ntz"))
+        tx = tx.filter(ts < ntz_literal(end + dt.timedelta(days=1)))
     return tx
 
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopscope.functions.dates import whole_days_between
+from shopscope.functions.dates import ntz_literal, whole_days_between
 from shopscope.schema import MONEY
 
 FEATURES = ("f_recency", "f_frequency", "f_monetary")
@@ -38,7 +38,7 @@ def rfm_table(tx: DataFrame) -> DataFrame:
     """Recency (whole days to the latest time in ``tx``), frequency and monetary value."""
     activity = customer_activity(tx).checkpoint()
     anchor = activity.agg(F.max("last_ts")).first()[0]
-    recency = whole_days_between(F.col("last_ts"), F.lit(anchor).cast("timestamp_ntz"))
+    recency = whole_days_between(F.col("last_ts"), ntz_literal(anchor))
     return activity.select(
         "customer_id", recency.alias("recency"), "frequency", "monetary"
     )

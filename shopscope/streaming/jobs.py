@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopscope.functions.dates import whole_days_between
+from shopscope.functions.dates import ntz_literal, whole_days_between
 from shopscope.operators.cleaning import clean_transactions
 from shopscope.operators.incremental import merge_by_key, read_latest_version
 from shopscope.schema import MONEY, RAW_SCHEMA
@@ -225,7 +225,7 @@ def rfm_now(spark: SparkSession, table: str) -> DataFrame:
     joined = customers.join(frequency, "customer_id", "left")
     return joined.select(
         "customer_id",
-        whole_days_between(F.col("last_ts"), F.lit(anchor).cast("timestamp_ntz")).alias("recency"),
+        whole_days_between(F.col("last_ts"), ntz_literal(anchor)).alias("recency"),
         F.coalesce(F.col("frequency"), F.lit(0)).cast("bigint").alias("frequency"),
         "monetary",
     )
@@ -251,7 +251,7 @@ def start_daily_revenue_watermarked(
     """
     # Watermarks need a zoned timestamp: read the wall-clock time as a UTC instant, so
     # day windows line up with wall-clock days whatever the session time zone is.
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = ntz_literal(dt.datetime(1970, 1, 1))
     event = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("invoice_ts")))
     clean = _default_filtered(raw).withColumn("event_time", event).withWatermark("event_time", lateness)
     daily = clean.groupBy(F.window("event_time", "1 day").alias("w")).agg(

@@ -167,3 +167,7 @@ def test_empty_filter_result_guard_is_opt_in(clean):
     with pytest.raises(ValueError):
         filters.require_rows(empty)
     assert filters.require_rows(clean) is clean
+
+
+def test_rfm_of_no_lines_is_empty(clean):
+    assert rfm.rfm_table(clean.limit(0)).count() == 0
