@@ -154,3 +154,16 @@ def test_workbook_folder_source(spark, scratch_dir):
     lines = read_workbooks(spark, folder).collect()
     assert sorted(r["InvoiceNo"] for r in lines) == ["1001", "1003", "1004", "C1002"]
     assert all(r["SourceFile"].endswith("a.xlsx") for r in lines)
+
+
+def test_first_existing_candidate_is_read(spark, scratch_dir):
+    import pytest
+
+    from shopscope.sources.tables import read_transactions
+
+    path = f"{scratch_dir}/lines"
+    spark.createDataFrame([(1, "a")], "x int, y string").write.parquet(path)
+    df = read_transactions(spark, [f"{scratch_dir}/missing", path])
+    assert df.collect()[0]["y"] == "a"
+    with pytest.raises(FileNotFoundError):
+        read_transactions(spark, [f"{scratch_dir}/missing", f"{scratch_dir}/also-missing"])
