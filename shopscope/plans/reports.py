@@ -53,18 +53,22 @@ def cleaning_rejects(
 
 
 def rejected_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery file: raw lines, kept lines and lines dropped by each cleaning rule."""
     return cleaning.rejected_line_counts(raw_lines(spark, data_dir))
 
 
 def list_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct countries of the clean lines, the domain of the country filter."""
     return filters.list_countries(clean_lines(spark, data_dir))
 
 
 def filter_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last invoice date and the largest line total, the filter defaults."""
     return filters.filter_bounds(clean_lines(spark, data_dir))
 
 
 def filter_country(spark: SparkSession, data_dir: str, country: str = "Germany") -> DataFrame:
+    """Clean lines of one country (exact match)."""
     return filters.filter_country(clean_lines(spark, data_dir), country)
 
 
@@ -74,18 +78,21 @@ def filter_date_range(
     start_date: dt.date = dt.date(2022, 11, 1),
     end_date: dt.date = dt.date(2022, 11, 30),
 ) -> DataFrame:
+    """Clean lines invoiced between two dates, both whole days included."""
     return filters.filter_date_range(clean_lines(spark, data_dir), start_date, end_date)
 
 
 def search_products(
     spark: SparkSession, data_dir: str, search: str = " lantern|crème "
 ) -> DataFrame:
+    """Clean lines whose description matches a case-insensitive pattern."""
     return filters.search_products(clean_lines(spark, data_dir), search)
 
 
 def filter_min_invoice_total(
     spark: SparkSession, data_dir: str, minimum: float = 1000.0
 ) -> DataFrame:
+    """Every line of the invoices whose total reaches a minimum."""
     return filters.filter_min_invoice_total(
         clean_lines(spark, data_dir), minimum, nonnegative_lines=True
     )
@@ -94,72 +101,89 @@ def filter_min_invoice_total(
 def apply_filters(
     spark: SparkSession, data_dir: str, setting: Filters | None = None
 ) -> DataFrame:
+    """Country, date range, search and invoice minimum, in that order."""
     return filtered_lines(spark, data_dir, setting)
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per invoice: lines, exact total, first time, distinct customers."""
     return filters.invoice_totals(clean_lines(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines received more than a day after their invoice time."""
     from shopscope.operators.incremental import late_arrivals as late
 
     return late(clean_lines(spark, data_dir))
 
 
 def sales_kpis(spark: SparkSession, data_dir: str, setting: Filters | None = None) -> DataFrame:
+    """Revenue, orders, customers and average order value of the filtered lines."""
     return sales.sales_kpis(filtered_lines(spark, data_dir, setting))
 
 
 def approx_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures with approximate distinct counts, for very large inputs."""
     return sales.approx_sales_kpis(filtered_lines(spark, data_dir))
 
 
 def country_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures for every country at once."""
     return sales.country_kpis(filtered_lines(spark, data_dir))
 
 
 def approx_country_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: exact revenue, approximate distinct customers and orders."""
     return sales.approx_country_customers(filtered_lines(spark, data_dir))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per calendar month, the revenue-over-time series."""
     return sales.monthly_revenue(filtered_lines(spark, data_dir))
 
 
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders, active customers and average order value per month."""
     return sales.monthly_kpis(filtered_lines(spark, data_dir))
 
 
 def monthly_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per country and month."""
     return sales.monthly_revenue_by_country(filtered_lines(spark, data_dir))
 
 
 def top_countries(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The countries with the most revenue."""
     return sales.top_countries(filtered_lines(spark, data_dir), n)
 
 
 def top_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The products (by description) with the most revenue."""
     return sales.top_products(filtered_lines(spark, data_dir), n)
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Each country's own top products."""
     return sales.top_products_by_country(filtered_lines(spark, data_dir), n)
 
 
 def product_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units and lines per product and month."""
     return sales.product_monthly_revenue(filtered_lines(spark, data_dir))
 
 
 def weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per weekday, Monday first, null for days without sales."""
     return sales.weekday_revenue(filtered_lines(spark, data_dir))
 
 
 def hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per hour of the day."""
     return sales.hourly_revenue(filtered_lines(spark, data_dir))
 
 
 def weekday_hour_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekday by hour revenue heatmap table."""
     return sales.weekday_hour_revenue(filtered_lines(spark, data_dir))
 
 
@@ -178,24 +202,30 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    """The first filtered lines in a stable order."""
     return profiling.preview(filtered_lines(spark, data_dir), n)
 
 
 def select_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric columns of the filtered lines."""
     return profiling.select_numeric(filtered_lines(spark, data_dir))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of each numeric column, rounded to cents."""
     return profiling.describe_numeric(filtered_lines(spark, data_dir))
 
 
 def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics with approximate quartiles, unrounded."""
     return profiling.describe_numeric(filtered_lines(spark, data_dir), approx=True)
 
 
 def describe_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-country statistics of quantity, unit price and line total."""
     return profiling.describe_by_country(filtered_lines(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise Pearson correlations of the numeric columns."""
     return profiling.correlation_matrix(filtered_lines(spark, data_dir))

@@ -19,6 +19,7 @@ from shopscope.sources.tables import read_table
 def segmentation_input(
     spark: SparkSession, data_dir: str, use_filtered: bool = False, setting: Filters | None = None
 ) -> DataFrame:
+    """The lines to segment: all clean lines, or the filtered ones."""
     lines = clean_lines(spark, data_dir)
     return apply_filters(lines, setting) if use_filtered else lines
 
@@ -42,23 +43,28 @@ def _rfm_of(spark, data_dir, use_filtered=False, setting=None) -> DataFrame:
 
 
 def rfm_table(spark: SparkSession, data_dir: str, use_filtered: bool = False) -> DataFrame:
+    """Recency, frequency and monetary value per customer."""
     return _rfm_of(spark, data_dir, use_filtered)
 
 
 def valid_rfm(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Customers fit for clustering; refuses fewer than max(5, k)."""
     return rfm.valid_rfm(_rfm_of(spark, data_dir), k)
 
 
 def rfm_features(spark: SparkSession, data_dir: str, log_monetary: bool = True) -> DataFrame:
+    """The three clustering features, spend optionally log-transformed."""
     return rfm.rfm_features(rfm.valid_rfm(_rfm_of(spark, data_dir)), log_monetary)
 
 
 def standardized_rfm(spark: SparkSession, data_dir: str, log_monetary: bool = True) -> DataFrame:
+    """Population z-scores of the clustering features."""
     z = standardized_points(_rfm_of(spark, data_dir), 4, log_monetary)
     return z.select("customer_id", "z_recency", "z_frequency", "z_monetary")
 
 
 def kmeans_exact(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Reproducible k-means clusters of the customers."""
     z = standardized_points(_rfm_of(spark, data_dir), k)
     return exact_clusters(z, k).select("customer_id", "cluster")
 
@@ -88,6 +94,7 @@ def cluster_customers(
 
 
 def mllib_clusters(z: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10) -> DataFrame:
+    """Best-of-starts MLlib clusters of standardized points."""
     return kmeans.cluster_customers(z, k, seed, n_init, method="mllib")
 
 
@@ -100,6 +107,7 @@ def _exact_clustered(spark, data_dir, k=4) -> DataFrame:
 
 
 def rank_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Clusters ranked by their customers' mean raw spend."""
     return segments.rank_clusters(_exact_clustered(spark, data_dir, k))
 
 
@@ -121,11 +129,13 @@ def label_set(spark: SparkSession, data_dir: str, name: str) -> list[str]:
 def label_segments(
     spark: SparkSession, data_dir: str, labels: str | None = None, k: int = 4
 ) -> DataFrame:
+    """Each customer's segment label from its cluster's spend rank."""
     names = segments.DEFAULT_LABELS if labels is None else label_set(spark, data_dir, labels)
     return segments.label_segments(_exact_clustered(spark, data_dir, k), names)
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean recency, frequency and spend per segment, rounded to cents."""
     return segments.segment_summary(label_segments(spark, data_dir))
 
 
@@ -154,15 +164,18 @@ def segment_customers(
     setting: Filters | None = None,
     method: str = "mllib",
 ) -> DataFrame:
+    """The dashboard segmentation: clusters renumbered by rank, with labels."""
     lines = segmentation_input(spark, data_dir, use_filtered, setting)
     return segment_customers_of(lines, k, log_monetary, method=method)
 
 
 def segment_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue and active customers of each segment."""
     segs = label_segments(spark, data_dir)
     return segments.segment_revenue_by_month(clean_lines(spark, data_dir), segs)
 
 
 def segment_country_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and revenue per segment and country."""
     segs = label_segments(spark, data_dir)
     return segments.segment_country_mix(clean_lines(spark, data_dir), segs)
