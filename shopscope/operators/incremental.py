@@ -164,7 +164,7 @@ def merge_customer_totals(
     return run_batches(raw, log, step_fn, batches_per_commit, max_steps)
 
 
-def read_latest_version(log: CommitLog, schema: str) -> DataFrame:
+def read_latest_version(log: CommitLog, schema) -> DataFrame:
     """The latest committed version of a copy-on-write table."""
     _, folder, _ = log.latest()
     if folder is None:

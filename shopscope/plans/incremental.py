@@ -68,18 +68,29 @@ def write_clean_by_month(
     (default: the session's shuffle partitions). Each task then covers a slice of one or
     two months, a busy month is spread over proportionally more tasks, and the table
     gets about one file per task rather than one per task and month.
+
+    Every rewrite is a new version under ``target``, made current by the table's commit
+    log (see ``read_clean_by_month``); earlier versions are replaced for readers without
+    anything being deleted.
     """
-    path = target or f"{new_work_dir(spark, 'clean_by_month')}/lines"
+    log = CommitLog(spark, target or new_work_dir(spark, "clean_by_month"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     clean = clean_lines(spark, data_dir)
     spread = F.pmod(F.xxhash64(*CLEAN_COLUMNS), F.lit(1 << 20))
+    step = log.last_step() + 1
+    folder = log.new_folder(step)
     (
         clean.repartitionByRange(n, F.col("invoice_month"), spread)
-        .write.mode("overwrite")
-        .partitionBy("invoice_month")
-        .parquet(path)
+        .write.partitionBy("invoice_month")
+        .parquet(folder)
     )
-    back = spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
+    log.commit(step, [], folder)
+    back = read_clean_by_month(spark, log.root)
     return back.groupBy("invoice_month").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("line_total").cast(MONEY).alias("revenue")
     )
+
+
+def read_clean_by_month(spark: SparkSession, target: str) -> DataFrame:
+    """The current version of a table written by ``write_clean_by_month``."""
+    return incremental.read_latest_version(CommitLog(spark, target), CLEAN_SCHEMA).select(*CLEAN_COLUMNS)

@@ -41,6 +41,8 @@ def test_write_by_month_round_trips(spark, small_dir, scratch_dir):
     assert_same_rows(spark_rows(manifest), duck_rows(duck(small_dir), incremental_sql.CLEAN_LINES_BY_MONTH_SQL))
     again = incremental.write_clean_by_month(spark, small_dir, path)
     assert_same_rows(spark_rows(again), spark_rows(manifest))
+    table = incremental.read_clean_by_month(spark, path)
+    assert_same_rows(spark_rows(table), duck_rows(duck(small_dir), reports_sql.CLEAN_LINES_SQL))
 
 
 def test_segment_upsert_rerun_is_noop(spark, small_dir, scratch_dir):
