@@ -14,8 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted layouts of a text invoice time: "yyyy-MM-dd HH:mm:ss" and "MM/dd/yyyy HH:mm".
-ISO_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-US_LAYOUT = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"
+ISO_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z"
+US_LAYOUT = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}\z"
 
 # Full English weekday names, Monday first (ISO day numbers 1 to 7).
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +42,9 @@ def invalid_patterns(spark: SparkSession, patterns: Iterable[str]) -> set[str]:
         try:
             probe.select(case_insensitive_match(F.col("probe"), pattern)).collect()
             return True
-        except Exception:
+        except PySparkException as error:
+            if not (error.getCondition() or "").startswith("INVALID_PARAMETER_VALUE.PATTERN"):
+                raise
             return False
 
     distinct = sorted(set(patterns))

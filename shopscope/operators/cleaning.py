@@ -60,6 +60,20 @@ def _positive(raw: DataFrame, name: str) -> Column:
     return F.coalesce(c.try_cast(T.DecimalType(38, 10)) > 0, F.lit(False))
 
 
+def _quantity(raw: DataFrame) -> Column:
+    """The quantity as a whole number; null for a fraction or anything that is not a number."""
+    c = F.col("Quantity")
+    if isinstance(raw.schema["Quantity"].dataType, T.IntegralType):
+        return c.try_cast("int")
+    number = c.try_cast(T.DecimalType(38, 10))
+    return F.when(number == F.floor(number), number.try_cast("int"))
+
+
+def _sold(raw: DataFrame) -> Column:
+    """Whether quantity and unit price are both positive."""
+    return F.coalesce(_quantity(raw) > 0, F.lit(False)) & _positive(raw, "UnitPrice")
+
+
 def _customer(raw: DataFrame) -> Column:
     c = F.col("CustomerID")
     kind = raw.schema["CustomerID"].dataType
@@ -90,7 +104,7 @@ def with_rule_checks(raw: DataFrame) -> DataFrame:
             F.when(F.col("_ts").isNull(), F.lit("bad_date"))
             .when(F.col("_customer").isNull(), F.lit("no_customer"))
             .when(
-                ~(_positive(raw, "Quantity") & _positive(raw, "UnitPrice")),
+                ~_sold(raw),
                 F.lit("not_positive"),
             ),
         )
@@ -108,13 +122,16 @@ def require_customer(tx: DataFrame) -> DataFrame:
 
 
 def keep_positive_lines(tx: DataFrame) -> DataFrame:
-    """Keep lines whose quantity and unit price are both positive (null and NaN fail)."""
-    return tx.filter(_positive(tx, "Quantity") & _positive(tx, "UnitPrice"))
+    """Keep lines whose quantity and unit price are both positive.
+
+    Null and NaN fail, and so does a fractional quantity: units are sold whole.
+    """
+    return tx.filter(_sold(tx))
 
 
 def with_line_total(tx: DataFrame) -> DataFrame:
     """Typed ``quantity``, ``unit_price`` (half-up to four places) and exact ``line_total``."""
-    quantity = F.col("Quantity").try_cast("int")
+    quantity = _quantity(tx)
     price = F.col("UnitPrice").try_cast(PRICE)
     # Column names resolve case-insensitively, so the typed quantity replaces the raw one.
     return tx.withColumns(
@@ -143,10 +160,13 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     """Raw invoice lines to clean lines (one output row per valid raw row).
 
     The steps are plain transforms; Catalyst fuses them into one projection and filter
-    on top of the scan.
+    on top of the scan. Columns that cleaning does not read are left out first, so they
+    cannot clash with the ones it adds.
     """
+    read = [c for c in raw.columns if c in (*REQUIRED_COLUMNS, "InvoiceTime", "SourceFile", "ReceivedAt")]
     tx = (
         require_columns(raw)
+        .select(*read)
         .transform(parse_invoice_dates)
         .transform(require_customer)
         .transform(keep_positive_lines)

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopscope.session import checkpointed
 from shopscope.operators.cleaning import clean_transactions
 from shopscope.schema import MONEY
 from shopscope.sources.commit_log import CommitLog
@@ -61,7 +62,7 @@ def run_batches(
     would; calling again resumes at the first uncommitted batch. The arrival order of
     the delivery files (one small row per file) is computed once per run. Returns steps run.
     """
-    order = batch_order(raw).checkpoint()
+    order = checkpointed(batch_order(raw))
     steps = 0
     while max_steps is None or steps < max_steps:
         names = pending_batches(order, log, batches_per_commit)

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopscope.operators.rfm import Z_FEATURES
+from shopscope.session import checkpointed
 
 SCALE = 1_000_000
 Centroids = dict[int, list[tuple[float, float, float]]]
@@ -170,29 +171,25 @@ def _mllib_fit(vectors: DataFrame, k: int, seed: int, max_iter: int):
     return model.summary.trainingCost, model
 
 
-def refine_to_fixed_point(
-    points: DataFrame, centroids: list, max_steps: int = 100, tol: float = 1e-12
-) -> DataFrame:
-    """Plain Lloyd steps until the cluster means stop moving.
+def refine_to_fixed_point(points: DataFrame, centroids: list, max_steps: int = 1000) -> DataFrame:
+    """Plain Lloyd steps until no point changes its cluster.
 
     At that point every point is assigned to the nearest mean of the final clusters,
-    the law a clustering must obey. Returns the points with ``cluster`` and ``dist``.
+    the law a clustering must obey. Returns the points with ``cluster`` and ``dist``, and
+    raises if the clusters have not settled after ``max_steps``.
     """
-    pts = points.withColumn("_m", F.lit(0))
     centers = [tuple(float(v) for v in c) for c in centroids]
+    assigned = assign_nearest(points.withColumn("_m", F.lit(0)), {0: centers}, "_m")
     for _ in range(max_steps):
-        assigned = assign_nearest(pts, {0: centers}, "_m")
-        rows = assigned.groupBy("cluster").agg(
-            *[F.avg(f"p{i}").alias(f"c{i}") for i in range(3)]
-        ).collect()
-        means = list(centers)
-        for r in rows:
-            means[r["cluster"]] = (r["c0"], r["c1"], r["c2"])
-        moved = max(abs(a - b) for m, c in zip(means, centers, strict=True) for a, b in zip(m, c, strict=True))
-        centers = means
-        if moved <= tol:
-            break
-    return assign_nearest(pts, {0: centers}, "_m").drop("_m")
+        means = assigned.groupBy("cluster").agg(*[F.avg(f"p{i}").alias(f"c{i}") for i in range(3)])
+        for r in means.collect():
+            centers[r["cluster"]] = (r["c0"], r["c1"], r["c2"])
+        before = assigned.withColumnRenamed("cluster", "_before").drop("dist")
+        again = assign_nearest(before, {0: centers}, "_m")
+        if again.where("cluster != _before").isEmpty():
+            return again.drop("_m", "_before")
+        assigned = assign_nearest(points.withColumn("_m", F.lit(0)), {0: list(centers)}, "_m")
+    raise RuntimeError(f"clusters still change after {max_steps} steps")
 
 
 def best_of_starts(
@@ -211,11 +208,8 @@ def best_of_starts(
     """
     from pyspark.ml.feature import VectorAssembler
 
-    vectors = (
-        VectorAssembler(inputCols=["p0", "p1", "p2"], outputCol="features")
-        .transform(points.select("customer_id", "p0", "p1", "p2"))
-        .checkpoint()
-    )
+    assembler = VectorAssembler(inputCols=["p0", "p1", "p2"], outputCol="features")
+    vectors = checkpointed(assembler.transform(points.select("customer_id", "p0", "p1", "p2")))
     seeds = [seed + i for i in range(n_init)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism or n_init)) as pool:
         fits = list(pool.map(lambda s: _mllib_fit(vectors, k, s, max_iter), seeds))
@@ -239,7 +233,7 @@ def cluster_customers(
     reproducible rounds on the points rounded to six decimals.
     """
     if method == "exact":
-        points = rounded_points(z).withColumn("model", F.lit(0)).checkpoint()
+        points = checkpointed(rounded_points(z).withColumn("model", F.lit(0)))
         assigned, _ = lloyd_exact(points, {0: k}, rounds)
         clusters = assigned.select("customer_id", "cluster")
         return z.join(clusters, "customer_id").select("customer_id", "cluster", *Z_FEATURES)

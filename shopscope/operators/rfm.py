@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopscope.functions.dates import ntz_literal, whole_days_between
 from shopscope.schema import MONEY
+from shopscope.session import checkpointed
 
 FEATURES = ("f_recency", "f_frequency", "f_monetary")
 Z_FEATURES = ("z_recency", "z_frequency", "z_monetary")
@@ -36,7 +37,7 @@ def customer_activity(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def rfm_table(tx: DataFrame) -> DataFrame:
     """Recency (whole days to the latest time in ``tx``), frequency and monetary value."""
-    activity = customer_activity(tx).checkpoint()
+    activity = checkpointed(customer_activity(tx))
     anchor = activity.agg(F.max("last_ts")).first()[0]
     recency = whole_days_between(F.col("last_ts"), ntz_literal(anchor))
     return activity.select(
@@ -68,32 +69,34 @@ def rfm_features(rfm: DataFrame, log_monetary: bool = True) -> DataFrame:
     )
 
 
-def _z(f, mean, std):
-    return F.when(std == 0, f - mean).otherwise((f - mean) / std)
+def _z(f, mean, std, constant):
+    return F.when(constant, F.lit(0.0)).otherwise((f - mean) / std)
 
 
 def standardize(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Z-scores centred on the mean and scaled by the population deviation.
 
-    A constant feature (deviation 0) becomes 0 instead of failing. Without ``by`` the six
+    A constant feature becomes 0 instead of failing; it is told by its smallest and largest
+    value, as the deviation summed up over partitions may come out slightly above 0. Without ``by`` the
     statistics are fetched as scalars; with ``by`` (one model per group) they are
     computed per group and joined back on the group key, one small row per group.
     """
     stats = []
     for f in FEATURES:
         stats += [F.avg(f).alias(f"m_{f}"), F.stddev_pop(f).alias(f"s_{f}")]
+        stats.append((F.min(f) == F.max(f)).alias(f"same_{f}"))
     keep = [c for c in features.columns if c not in FEATURES]
     if not by:
         row = features.agg(*stats).first()
         zs = [
-            _z(F.col(f), F.lit(row[f"m_{f}"]), F.lit(row[f"s_{f}"])).alias(z)
+            _z(F.col(f), F.lit(row[f"m_{f}"]), F.lit(row[f"s_{f}"]), F.lit(row[f"same_{f}"])).alias(z)
             for f, z in zip(FEATURES, Z_FEATURES, strict=True)
         ]
         return features.select(*keep, *zs)
     per_group = features.groupBy(*by).agg(*stats)
     joined = features.join(F.broadcast(per_group), list(by))
     zs = [
-        _z(F.col(f), F.col(f"m_{f}"), F.col(f"s_{f}")).alias(z)
+        _z(F.col(f), F.col(f"m_{f}"), F.col(f"s_{f}"), F.col(f"same_{f}")).alias(z)
         for f, z in zip(FEATURES, Z_FEATURES, strict=True)
     ]
     return joined.select(*keep, *zs)

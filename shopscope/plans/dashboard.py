@@ -40,7 +40,8 @@ def dashboard_refresh(
     work = target or new_work_dir(spark, "dashboard")
     clean = write_table(clean_lines(spark, data_dir), f"{work}/clean_lines")
     filtered = filters.apply_filters(clean, setting)
-    if filtered.isEmpty():
+    empty = filtered.isEmpty()
+    if empty:
         log.warning("no lines match the filter setting %s; reports will be empty", setting)
     reports = {
         "sales_kpis": sales.sales_kpis(filtered),
@@ -60,7 +61,7 @@ def dashboard_refresh(
         return name, write_table(df, f"{work}/reports/{name}")
 
     def segment():
-        seg_lines = filtered if use_filtered else clean
+        seg_lines = filtered if use_filtered and not empty else clean
         segs = write_table(
             segmentation.segment_customers_of(seg_lines, k, log_monetary), f"{work}/segments"
         )

@@ -64,11 +64,13 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode uploaded workbooks, skip unreadable files, clean the lines, write them."""
     work = new_work_dir(spark, "ingest_workbooks")
     files, decoded = decoded_workbooks(spark, data_dir, work)
-    for r in quarantine_unreadable(decoded, f"{work}/unreadable").collect():
-        log.warning("skipped unreadable workbook %s: %s", r["path"], r["reason"])
+    unreadable = quarantine_unreadable(decoded, f"{work}/unreadable")
+    if skipped := unreadable.count():
+        examples = [r["path"] for r in unreadable.limit(5).collect()]
+        log.warning("skipped %d unreadable workbooks, such as %s", skipped, ", ".join(examples))
     lacking = decoded.filter(
         (F.col("kind") == "file") & F.col("error").isNull() & (F.col("missing") != "")
-    ).select("path", "missing").collect()
+    ).select("path", "missing").limit(20).collect()
     if lacking:
         detail = "; ".join(f"{r['path']} lacks {r['missing']}" for r in lacking)
         raise cleaning.MissingColumnsError([detail])

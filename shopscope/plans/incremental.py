@@ -11,7 +11,7 @@ from shopscope.operators import incremental
 from shopscope.plans import segmentation
 from shopscope.plans.reports import clean_lines, raw_lines
 from shopscope.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, MONEY
-from shopscope.session import new_work_dir
+from shopscope.session import checkpointed, new_work_dir
 from shopscope.sources.commit_log import CommitLog
 
 SEGMENTS_SCHEMA = (
@@ -24,7 +24,7 @@ def incremental_clean_by_batch(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    batches_per_commit: int = 5000,
+    batches_per_commit: int = 250,
     max_steps: int | None = None,
 ) -> DataFrame:
     """Append each delivery file's clean lines once; rerunning resumes where it stopped."""
@@ -37,7 +37,7 @@ def upsert_customer_rfm(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    batches_per_commit: int = 5000,
+    batches_per_commit: int = 250,
     max_steps: int | None = None,
 ) -> DataFrame:
     """Merge delivery files into per-customer purchase totals, each file exactly once."""
@@ -51,7 +51,7 @@ def upsert_customer_segments(
 ) -> DataFrame:
     """Merge one segmentation run over all clean lines into a customer segment table."""
     log = CommitLog(spark, target or new_work_dir(spark, "customer_segments"))
-    run = segmentation.segment_customers_of(clean_lines(spark, data_dir)).checkpoint()
+    run = checkpointed(segmentation.segment_customers_of(clean_lines(spark, data_dir)))
     incremental.merge_by_key(log, run, "customer_id", run_id or f"run-{uuid.uuid4().hex}", SEGMENTS_SCHEMA)
     return incremental.read_latest_version(log, SEGMENTS_SCHEMA)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopscope.operators import cleaning, filters, profiling, sales
 from shopscope.operators.filters import Filters
-from shopscope.session import new_work_dir
+from shopscope.session import checkpointed, new_work_dir
 from shopscope.sources.tables import read_transactions, table_path, write_table
 
 
@@ -195,7 +195,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = filtered_lines(spark, data_dir).persist()
     try:
-        report = sales.revenue_reconciliation(lines).checkpoint()
+        report = checkpointed(sales.revenue_reconciliation(lines))
     finally:
         lines.unpersist()
     return sales.assert_reconciled(report)

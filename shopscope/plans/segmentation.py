@@ -14,6 +14,7 @@ from shopscope.operators import kmeans, rfm, segments
 from shopscope.operators.filters import Filters, apply_filters
 from shopscope.plans.reports import clean_lines
 from shopscope.sources.tables import read_table
+from shopscope.session import checkpointed
 
 
 def segmentation_input(
@@ -28,12 +29,12 @@ def standardized_points(rfm_rows: DataFrame, k: int = 4, log_monetary: bool = Tr
     """valid_rfm → features → z-scores, checkpointed (one row per customer)."""
     valid = rfm.valid_rfm(rfm_rows, k)
     feats = rfm.rfm_features(valid, log_monetary)
-    return rfm.standardize(feats).checkpoint()
+    return checkpointed(rfm.standardize(feats))
 
 
 def exact_clusters(z: DataFrame, k: int = 4, rounds: int = 10) -> DataFrame:
     """Reproducible clusters of standardized points: (customer_id, cluster, dist)."""
-    points = kmeans.rounded_points(z).withColumn("model", F.lit(0)).checkpoint()
+    points = checkpointed(kmeans.rounded_points(z).withColumn("model", F.lit(0)))
     assigned, _ = kmeans.lloyd_exact(points, {0: k}, rounds)
     return assigned.select("customer_id", "cluster", "dist")
 
@@ -74,11 +75,8 @@ def kmeans_cost_by_k(
 ) -> DataFrame:
     """Cost of the reproducible clustering for every k, all k fitted in the same scans."""
     z = standardized_points(_rfm_of(spark, data_dir), max(ks))
-    points = (
-        kmeans.rounded_points(z)
-        .withColumn("model", F.explode(F.array(*[F.lit(k) for k in ks])))
-        .checkpoint()
-    )
+    models = F.explode(F.array(*[F.lit(k) for k in ks]))
+    points = checkpointed(kmeans.rounded_points(z).withColumn("model", models))
     assigned, _ = kmeans.lloyd_exact(points, {k: k for k in ks})
     return kmeans.clustering_cost(assigned).select(
         F.col("model").cast("int").alias("k"), "cost", "clusters"

@@ -21,6 +21,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -95,16 +96,28 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     return out
 
 
-def _cells(row: ET.Element, strings: list[str]) -> dict[str, tuple[str, str]]:
-    """Column letters -> (kind, text) with kind 'text' or 'number'."""
+def _column_number(letters: str) -> int:
+    number = 0
+    for letter in letters:
+        number = 26 * number + ord(letter) - 64
+    return number
+
+
+def _cells(row: ET.Element, strings: list[str]) -> dict[int, tuple[str, str]]:
+    """Column number -> (kind, text) with kind 'text', 'number' or 'date'.
+
+    A cell without a reference lies right of the one before it. Error cells count as empty.
+    """
     out = {}
+    at = 0
     for c in row:
         if _local(c.tag) != "c":
             continue
         ref = _CELL_REF.match(c.attrib.get("r", ""))
-        if not ref:
-            continue
+        at = _column_number(ref.group(1)) if ref else at + 1
         kind = c.attrib.get("t", "n")
+        if kind == "e":
+            continue
         value = None
         for child in c:
             tag = _local(child.tag)
@@ -115,13 +128,11 @@ def _cells(row: ET.Element, strings: list[str]) -> dict[str, tuple[str, str]]:
         if value is None:
             continue
         if kind == "s":
-            out[ref.group(1)] = ("text", strings[int(value)])
+            out[at] = ("text", strings[int(value)])
         elif kind in ("inlineStr", "str"):
-            out[ref.group(1)] = ("text", value)
-        elif kind == "b":
-            out[ref.group(1)] = ("number", value)
+            out[at] = ("text", value)
         else:
-            out[ref.group(1)] = ("number", value)
+            out[at] = ("date" if kind == "d" else "number", value)
     return out
 
 
@@ -149,17 +160,43 @@ def _serial_time(serial: float, date1904: bool) -> dt.datetime:
     return (_EPOCH_1904 if date1904 else _EPOCH_1900) + dt.timedelta(milliseconds=millis)
 
 
+def _time(cell, date1904: bool) -> dt.datetime | None:
+    """The time of a date cell: a serial number or an ISO date."""
+    if cell is None or cell[0] == "text":
+        return None
+    if cell[0] == "date":
+        return dt.datetime.fromisoformat(cell[1]).replace(tzinfo=None)
+    return _serial_time(float(cell[1]), date1904)
+
+
+#: What a damaged, encrypted or foreign file raises while it is read.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ET.ParseError,
+    KeyError,
+    ValueError,
+    IndexError,
+    EOFError,
+    OverflowError,
+    NotImplementedError,
+    RuntimeError,
+)
+
+
 def decode_workbook(content: bytes) -> tuple[str, list[str], list[dict]]:
     """(sheet name, missing required headers, raw line dicts) of one workbook."""
     try:
-        z = zipfile.ZipFile(io.BytesIO(content))
-        sheet, part, date1904 = _first_sheet(z)
-        strings = _shared_strings(z)
-        root = ET.fromstring(z.read(part))
-    except UnreadableWorkbook:
-        raise
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, IndexError, EOFError) as exc:
+        return _decode(content)
+    except _DAMAGE as exc:
         raise UnreadableWorkbook(f"{type(exc).__name__}: {exc}") from exc
+
+
+def _decode(content: bytes) -> tuple[str, list[str], list[dict]]:
+    z = zipfile.ZipFile(io.BytesIO(content))
+    sheet, part, date1904 = _first_sheet(z)
+    strings = _shared_strings(z)
+    root = ET.fromstring(z.read(part))
     rows = [r for r in root.iter() if _local(r.tag) == "row"]
     if not rows:
         return sheet, sorted(REQUIRED_COLUMNS), []
@@ -187,7 +224,7 @@ def decode_workbook(content: bytes) -> tuple[str, list[str], list[dict]]:
             "CustomerID": _number(get("CustomerID")),
             "Country": get("Country")[1] if get("Country") else None,
             "InvoiceDate": date[1] if date and date[0] == "text" else None,
-            "InvoiceTime": _serial_time(float(date[1]), date1904) if date and date[0] == "number" else None,
+            "InvoiceTime": _time(date, date1904),
         }
         lines.append(line)
     return sheet, missing, lines
@@ -195,17 +232,14 @@ def decode_workbook(content: bytes) -> tuple[str, list[str], list[dict]]:
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = [c.split(" ")[0] for c in DECODED_SCHEMA.split(", ")]
-    for batch in batches:
-        out = []
-        for path, content in zip(batch["path"], batch["content"], strict=True):
-            try:
-                sheet, missing, lines = decode_workbook(bytes(content))
-            except UnreadableWorkbook as exc:
-                out.append({"path": path, "kind": "file", "error": str(exc)})
-                continue
-            out.append({"path": path, "kind": "file", "sheet": sheet, "missing": ",".join(missing)})
-            for line in lines:
-                out.append({"path": path, "kind": "line", "sheet": sheet, **line})
+    files = ((path, content) for batch in batches for path, content in zip(batch["path"], batch["content"], strict=True))
+    for path, content in files:
+        try:
+            sheet, missing, lines = decode_workbook(bytes(content))
+            out = [{"path": path, "kind": "file", "sheet": sheet, "missing": ",".join(missing)}]
+            out += [{"path": path, "kind": "line", "sheet": sheet, **line} for line in lines]
+        except UnreadableWorkbook as exc:
+            out = [{"path": path, "kind": "file", "error": str(exc)}]
         frame = pd.DataFrame(out, columns=columns)
         frame["row_no"] = pd.Series(
             [None if pd.isna(v) else int(v) for v in frame["row_no"]], dtype=object

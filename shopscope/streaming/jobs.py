@@ -28,6 +28,7 @@ from shopscope.operators.cleaning import clean_transactions
 from shopscope.operators.incremental import merge_by_key, read_latest_version
 from shopscope.schema import MONEY, RAW_SCHEMA
 from shopscope.sources.commit_log import CommitLog
+from shopscope.session import checkpointed
 
 
 def read_raw_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 4) -> DataFrame:
@@ -213,7 +214,7 @@ def start_rfm(raw: DataFrame, table: str, checkpoint: str, once: bool = True) ->
 
 def rfm_now(spark: SparkSession, table: str) -> DataFrame:
     """The RFM table as of everything seen so far (recency to the latest time seen)."""
-    customers = SnapshotMerge(f"{table}/customers", ["customer_id"], CUSTOMER_SCHEMA).read(spark).checkpoint()
+    customers = checkpointed(SnapshotMerge(f"{table}/customers", ["customer_id"], CUSTOMER_SCHEMA).read(spark))
     try:
         invoices = spark.read.schema("customer_id bigint, invoice_no string").parquet(f"{table}/invoices")
     except Exception as exc:
