@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopscope.session import work_root
+from shopscope.session import checkpointed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,9 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round reads and writes one table of links and reduces by key before it shuffles, so no
     task holds a component. Links that repeat or join a node to itself do no harm.
     """
-    work_root(links.sparkSession)  # checkpoints need the shared folder
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    links, seen = links.checkpoint(), None
+    links, seen = checkpointed(links), None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
@@ -32,4 +31,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = smaller.union(least.select("a", F.col("least").alias("b"))).distinct().checkpoint()
+        links = checkpointed(smaller.union(least.select("a", F.col("least").alias("b"))).distinct())
