@@ -16,8 +16,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Stretches remembered per worker process, about 150 MB.
-REMEMBERED = 700_000
+#: Stretches remembered per worker process, about 300 MB.
+REMEMBERED = 1_200_000
 #: Cuts a text without taking a character from it; texts that hold it are encoded whole.
 _CUT = "\x1f"
 

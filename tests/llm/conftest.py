@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-
-
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
 
