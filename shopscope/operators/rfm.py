@@ -73,6 +73,21 @@ def _z(f, mean, std, constant):
     return F.when(constant, F.lit(0.0)).otherwise((f - mean) / std)
 
 
+def feature_scales(features: DataFrame) -> list[tuple[float, float]]:
+    """Mean and population deviation of each feature; for a constant one its value and 0."""
+    stats = [F.struct(F.avg(f), F.stddev_pop(f), F.min(f), F.max(f)) for f in FEATURES]
+    rows = features.agg(*stats).first()
+    return [(low, 0.0) if low == high else (mean, deviation) for mean, deviation, low, high in rows]
+
+
+def scaled(features: DataFrame, scales: Sequence[tuple[float, float]]) -> DataFrame:
+    """Z-scores of the features by given means and deviations; only centred where that is 0."""
+    keep = [c for c in features.columns if c not in FEATURES]
+    centred = [F.col(f) - F.lit(mean).cast("double") for f, (mean, _) in zip(FEATURES, scales, strict=True)]
+    zs = [c / F.lit(deviation) if deviation else c for c, (_, deviation) in zip(centred, scales, strict=True)]
+    return features.select(*keep, *[c.alias(z) for c, z in zip(zs, Z_FEATURES, strict=True)])
+
+
 def standardize(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Z-scores centred on the mean and scaled by the population deviation.
 
@@ -81,18 +96,13 @@ def standardize(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     statistics are fetched as scalars; with ``by`` (one model per group) they are
     computed per group and joined back on the group key, one small row per group.
     """
+    if not by:
+        return scaled(features, feature_scales(features))
     stats = []
     for f in FEATURES:
         stats += [F.avg(f).alias(f"m_{f}"), F.stddev_pop(f).alias(f"s_{f}")]
         stats.append((F.min(f) == F.max(f)).alias(f"same_{f}"))
     keep = [c for c in features.columns if c not in FEATURES]
-    if not by:
-        row = features.agg(*stats).first()
-        zs = [
-            _z(F.col(f), F.lit(row[f"m_{f}"]), F.lit(row[f"s_{f}"]), F.lit(row[f"same_{f}"])).alias(z)
-            for f, z in zip(FEATURES, Z_FEATURES, strict=True)
-        ]
-        return features.select(*keep, *zs)
     per_group = features.groupBy(*by).agg(*stats)
     joined = features.join(F.broadcast(per_group), list(by))
     zs = [

@@ -55,9 +55,14 @@ def approx_sales_kpis(tx: DataFrame, rsd: float = 0.02) -> DataFrame:
 
 def country_kpis(tx: DataFrame) -> DataFrame:
     """The headline figures for every non-null country at once."""
+    return kpis_by(tx, "country")
+
+
+def kpis_by(tx: DataFrame, key: str) -> DataFrame:
+    """The headline figures for every non-null value of a column."""
     return (
-        tx.filter(F.col("country").isNotNull())
-        .groupBy("country")
+        tx.filter(F.col(key).isNotNull())
+        .groupBy(key)
         .agg(
             revenue(),
             F.count_distinct("invoice_no").alias("orders"),
@@ -149,6 +154,46 @@ def top_products_by_country(tx: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("country", "rank", "description", "revenue")
 
 
+def revenue_breakdowns(tx: DataFrame, by: str, n: int = 10) -> DataFrame:
+    """All revenue reports for every value of ``by``, as ``(by, report, item, revenue)`` rows.
+
+    Countries and products are the ``n`` with the most revenue; null ones are left out.
+    """
+    hour = F.lpad(F.col("hour").cast("string"), 2, "0")
+    items = {
+        "month": F.col("invoice_month").cast("string"),
+        "weekday": F.col("day_name"),
+        "hour": hour,
+        "weekday_hour": F.concat_ws(" ", "day_name", hour),
+        "country": F.col("country"),
+        "product": F.col("description"),
+    }
+    pairs = F.array(*[F.struct(F.lit(name).alias("report"), item.alias("item")) for name, item in items.items()])
+    sums = (
+        tx.select(by, "line_total", F.inline(pairs)).filter("item IS NOT NULL").groupBy(by, "report", "item").agg(revenue())
+    )
+    longest = F.when(F.col("report").isin("country", "product"), F.lit(n)).otherwise(F.col("rank"))
+    return ranked_within(sums, [by, "report"], "item", longest).drop("rank")
+
+
+def customer_retention(tx: DataFrame) -> DataFrame:
+    """Per month of first purchase and later month: returning customers, their spend and share.
+
+    Lines are summed per customer and month first, so everything after that works on a few
+    rows per customer.
+    """
+    months = tx.groupBy("customer_id", "invoice_month").agg(revenue())
+    cohort = F.min("invoice_month").over(Window.partitionBy("customer_id"))
+    since = (F.year("invoice_month") - F.year("cohort")) * 12 + F.month("invoice_month") - F.month("cohort")
+    counted = (
+        months.withColumn("cohort", cohort)
+        .groupBy("cohort", since.cast("int").alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("customers"), revenue("revenue"))
+    )
+    started = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    return counted.withColumn("share", F.col("customers") / started)
+
+
 def product_monthly_revenue(tx: DataFrame) -> DataFrame:
     """Revenue, units and line count per (description, month)."""
     return (

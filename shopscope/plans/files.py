@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.operators import cleaning, segments
+from shopscope.operators import cleaning, sales, segments
+from shopscope.operators.filters import apply_filters
 from shopscope.plans import segmentation
 from shopscope.plans.reports import clean_lines
 from shopscope.session import new_work_dir
@@ -78,6 +79,41 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(clean, f"{work}/clean_lines")
 
 
+def dashboard_per_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures of each uploaded workbook, or why it could not be loaded.
+
+    Also writes the clean lines and the revenue reports of the loaded workbooks, and the files
+    set aside with the reason. A workbook without valid lines has figures of 0.
+    """
+    work = new_work_dir(spark, "workbook_dashboards")
+    uploads = read_table(spark, data_dir, "workbook_uploads")
+    decoded = write_table(decode_workbooks(uploads), f"{work}/decoded")
+    status = F.when(F.col("error").isNotNull(), "unreadable").when(F.col("missing") != "", "missing columns")
+    files = decoded.filter("kind = 'file'").select("path", status.alias("fault"), "missing", "error")
+    faulty = files.filter("fault IS NOT NULL")
+    write_table(faulty.select("path", "fault", F.coalesce("error", "missing").alias("reason")), f"{work}/quarantine")
+
+    lines = workbook_raw_lines(decoded.join(faulty, "path", "left_anti"), uploads)
+    lines = apply_filters(write_table(cleaning.clean_transactions(lines), f"{work}/clean_lines"))
+    write_table(sales.revenue_breakdowns(lines, "source_file"), f"{work}/reports")
+    figures = files.join(sales.kpis_by(lines, "source_file").withColumnRenamed("source_file", "path"), "path", "left")
+    loaded = F.col("fault").isNull()
+    return figures.select(
+        "path",
+        F.coalesce("fault", F.lit("loaded")).alias("status"),
+        F.when(F.col("fault") == "missing columns", F.col("missing")).alias("missing"),
+        *[
+            F.when(loaded, F.coalesce(c, F.lit(0))).cast(kind).alias(c)
+            for c, kind in (
+                ("revenue", "decimal(38,4)"),
+                ("orders", "bigint"),
+                ("customers", "bigint"),
+                ("avg_order_value", "double"),
+            )
+        ],
+    )
+
+
 def workbook_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upload: readable, first sheet, data rows, clean lines and missing headers."""
     work = new_work_dir(spark, "workbook_manifest")

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.operators import incremental
+from shopscope.operators import incremental, rfm, segments
 from shopscope.plans import segmentation
 from shopscope.plans.reports import clean_lines, raw_lines
 from shopscope.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, MONEY
 from shopscope.session import checkpointed, new_work_dir
 from shopscope.sources.commit_log import CommitLog
 
+log = logging.getLogger(__name__)
+
 SEGMENTS_SCHEMA = (
     "customer_id bigint, recency bigint, frequency bigint, monetary decimal(38,4), "
     "cluster int, segment string"
@@ -56,6 +59,29 @@ def upsert_customer_segments(
     return incremental.read_latest_version(log, SEGMENTS_SCHEMA)
 
 
+def segment_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Customers whose segment changed with the latest month: old and new segment.
+
+    Merges two reproducible runs into a customer segment table, the first without the latest
+    month, the second with it. A run with too few customers merges nothing.
+    """
+    table = CommitLog(spark, target or new_work_dir(spark, "segment_changes"))
+    lines = clean_lines(spark, data_dir)
+    runs = []
+    for run_id, part in (("earlier", segmentation.lines_before_latest_month(lines)), ("latest", lines)):
+        try:
+            run = checkpointed(segments.label_segments(segmentation.exactly_clustered(rfm.rfm_table(part))))
+        except rfm.TooFewCustomersError as refused:
+            log.warning("segmentation run %s merges nothing: %s", run_id, refused)
+            return spark.createDataFrame([], "customer_id bigint, old_segment string, new_segment string")
+        incremental.merge_by_key(table, run, "customer_id", run_id, SEGMENTS_SCHEMA)
+        runs.append(run)
+    old, new = runs
+    new = new.select("customer_id", F.col("segment").alias("new_segment"))
+    changed = old.join(new, "customer_id").where("segment != new_segment")
+    return changed.select("customer_id", F.col("segment").alias("old_segment"), "new_segment")
+
+
 def write_clean_by_month(
     spark: SparkSession,
     data_dir: str,

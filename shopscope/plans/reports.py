@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopscope.operators import cleaning, filters, profiling, sales
+from shopscope.operators import baskets, cleaning, filters, profiling, sales
 from shopscope.operators.filters import Filters
 from shopscope.session import checkpointed, new_work_dir
 from shopscope.sources.tables import read_transactions, table_path, write_table
@@ -122,78 +122,90 @@ def sales_kpis(spark: SparkSession, data_dir: str, setting: Filters | None = Non
     return sales.sales_kpis(filtered_lines(spark, data_dir, setting))
 
 
-def approx_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_sales_kpis(spark: SparkSession, data_dir: str, setting: Filters | None = None) -> DataFrame:
     """Headline figures with approximate distinct counts, for very large inputs."""
-    return sales.approx_sales_kpis(filtered_lines(spark, data_dir))
+    return sales.approx_sales_kpis(filtered_lines(spark, data_dir, setting))
 
 
-def country_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_kpis(spark: SparkSession, data_dir: str, setting: Filters | None = None) -> DataFrame:
     """The headline figures for every country at once."""
-    return sales.country_kpis(filtered_lines(spark, data_dir))
+    return sales.country_kpis(filtered_lines(spark, data_dir, setting))
 
 
-def approx_country_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_country_customers(spark: SparkSession, data_dir: str, setting: Filters | None = None) -> DataFrame:
     """Per country: exact revenue, approximate distinct customers and orders."""
-    return sales.approx_country_customers(filtered_lines(spark, data_dir))
+    return sales.approx_country_customers(filtered_lines(spark, data_dir, setting))
 
 
-def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue(spark: SparkSession, data_dir: str, setting: Filters | None = None) -> DataFrame:
     """Revenue per calendar month, the revenue-over-time series."""
-    return sales.monthly_revenue(filtered_lines(spark, data_dir))
+    return sales.monthly_revenue(filtered_lines(spark, data_dir, setting))
 
 
-def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_kpis(spark: SparkSession, data_dir: str, setting: Filters | None = None) -> DataFrame:
     """Revenue, orders, active customers and average order value per month."""
-    return sales.monthly_kpis(filtered_lines(spark, data_dir))
+    return sales.monthly_kpis(filtered_lines(spark, data_dir, setting))
 
 
-def monthly_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue_by_country(spark: SparkSession, data_dir: str, setting: Filters | None = None) -> DataFrame:
     """Revenue per country and month."""
-    return sales.monthly_revenue_by_country(filtered_lines(spark, data_dir))
+    return sales.monthly_revenue_by_country(filtered_lines(spark, data_dir, setting))
 
 
-def top_countries(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def top_countries(spark: SparkSession, data_dir: str, n: int = 10, setting: Filters | None = None) -> DataFrame:
     """The countries with the most revenue."""
-    return sales.top_countries(filtered_lines(spark, data_dir), n)
+    return sales.top_countries(filtered_lines(spark, data_dir, setting), n)
 
 
-def top_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, n: int = 10, setting: Filters | None = None) -> DataFrame:
     """The products (by description) with the most revenue."""
-    return sales.top_products(filtered_lines(spark, data_dir), n)
+    return sales.top_products(filtered_lines(spark, data_dir, setting), n)
 
 
-def top_products_by_country(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def top_products_by_country(spark: SparkSession, data_dir: str, n: int = 10, setting: Filters | None = None) -> DataFrame:
     """Each country's own top products."""
-    return sales.top_products_by_country(filtered_lines(spark, data_dir), n)
+    return sales.top_products_by_country(filtered_lines(spark, data_dir, setting), n)
 
 
-def product_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_monthly_revenue(spark: SparkSession, data_dir: str, setting: Filters | None = None) -> DataFrame:
     """Revenue, units and lines per product and month."""
-    return sales.product_monthly_revenue(filtered_lines(spark, data_dir))
+    return sales.product_monthly_revenue(filtered_lines(spark, data_dir, setting))
 
 
-def weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_bought_together(
+    spark: SparkSession, data_dir: str, n: int = 10, setting: Filters | None = None
+) -> DataFrame:
+    """For each product the others most often on the same invoice, for cross-selling."""
+    return baskets.products_bought_together(filtered_lines(spark, data_dir, setting), n)
+
+
+def customer_retention(spark: SparkSession, data_dir: str, setting: Filters | None = None) -> DataFrame:
+    """How many customers of each first-purchase month buy again later, and what they spend."""
+    return sales.customer_retention(filtered_lines(spark, data_dir, setting))
+
+
+def weekday_revenue(spark: SparkSession, data_dir: str, setting: Filters | None = None) -> DataFrame:
     """Revenue per weekday, Monday first, null for days without sales."""
-    return sales.weekday_revenue(filtered_lines(spark, data_dir))
+    return sales.weekday_revenue(filtered_lines(spark, data_dir, setting))
 
 
-def hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_revenue(spark: SparkSession, data_dir: str, setting: Filters | None = None) -> DataFrame:
     """Revenue per hour of the day."""
-    return sales.hourly_revenue(filtered_lines(spark, data_dir))
+    return sales.hourly_revenue(filtered_lines(spark, data_dir, setting))
 
 
-def weekday_hour_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_hour_revenue(spark: SparkSession, data_dir: str, setting: Filters | None = None) -> DataFrame:
     """The weekday by hour revenue heatmap table."""
-    return sales.weekday_hour_revenue(filtered_lines(spark, data_dir))
+    return sales.weekday_hour_revenue(filtered_lines(spark, data_dir, setting))
 
 
-def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_reconciliation(spark: SparkSession, data_dir: str, setting: Filters | None = None) -> DataFrame:
     """Every breakdown summed and compared with the headline revenue; fails on a gap.
 
     The filtered lines feed seven reports, so they are kept in memory (spilling to disk)
     while the seven-row result is computed and committed; the check then reads that.
     """
-    lines = filtered_lines(spark, data_dir).persist()
+    lines = filtered_lines(spark, data_dir, setting).persist()
     try:
         report = checkpointed(sales.revenue_reconciliation(lines))
     finally:
@@ -201,31 +213,31 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.assert_reconciled(report)
 
 
-def preview(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+def preview(spark: SparkSession, data_dir: str, n: int = 50, setting: Filters | None = None) -> DataFrame:
     """The first filtered lines in a stable order."""
-    return profiling.preview(filtered_lines(spark, data_dir), n)
+    return profiling.preview(filtered_lines(spark, data_dir, setting), n)
 
 
-def select_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_numeric(spark: SparkSession, data_dir: str, setting: Filters | None = None) -> DataFrame:
     """The numeric columns of the filtered lines."""
-    return profiling.select_numeric(filtered_lines(spark, data_dir))
+    return profiling.select_numeric(filtered_lines(spark, data_dir, setting))
 
 
-def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_numeric(spark: SparkSession, data_dir: str, setting: Filters | None = None) -> DataFrame:
     """Summary statistics of each numeric column, rounded to cents."""
-    return profiling.describe_numeric(filtered_lines(spark, data_dir))
+    return profiling.describe_numeric(filtered_lines(spark, data_dir, setting))
 
 
-def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_describe_numeric(spark: SparkSession, data_dir: str, setting: Filters | None = None) -> DataFrame:
     """Summary statistics with approximate quartiles, unrounded."""
-    return profiling.describe_numeric(filtered_lines(spark, data_dir), approx=True)
+    return profiling.describe_numeric(filtered_lines(spark, data_dir, setting), approx=True)
 
 
-def describe_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_by_country(spark: SparkSession, data_dir: str, setting: Filters | None = None) -> DataFrame:
     """Per-country statistics of quantity, unit price and line total."""
-    return profiling.describe_by_country(filtered_lines(spark, data_dir))
+    return profiling.describe_by_country(filtered_lines(spark, data_dir, setting))
 
 
-def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, data_dir: str, setting: Filters | None = None) -> DataFrame:
     """Pairwise Pearson correlations of the numeric columns."""
-    return profiling.correlation_matrix(filtered_lines(spark, data_dir))
+    return profiling.correlation_matrix(filtered_lines(spark, data_dir, setting))

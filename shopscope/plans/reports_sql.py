@@ -212,6 +212,27 @@ SELECT description, invoice_month, CAST(sum(line_total) AS DECIMAL(38, 4)) AS re
        CAST(sum(quantity) AS BIGINT) AS units, count(*) AS lines
 FROM filtered WHERE description IS NOT NULL GROUP BY description, invoice_month"""
 
+BOUGHT_TOGETHER_SQL = WITH_CLEAN + """, baskets AS (
+    SELECT DISTINCT invoice_no, description FROM filtered WHERE description IS NOT NULL
+)
+SELECT * FROM (
+    SELECT a.description,
+           CAST(row_number() OVER (PARTITION BY a.description ORDER BY count(*) DESC, b.description) AS INTEGER) AS rank,
+           b.description AS other, count(*) AS invoices
+    FROM baskets a JOIN baskets b ON a.invoice_no = b.invoice_no AND a.description <> b.description
+    GROUP BY a.description, b.description
+) WHERE rank <= 10"""
+
+CUSTOMER_RETENTION_SQL = WITH_CLEAN + """, firsts AS (
+    SELECT customer_id, min(invoice_month) AS cohort FROM filtered GROUP BY customer_id
+), counted AS (
+    SELECT cohort, CAST(date_diff('month', cohort, invoice_month) AS INTEGER) AS months_since,
+           count(DISTINCT customer_id) AS customers, CAST(sum(line_total) AS DECIMAL(38, 4)) AS revenue
+    FROM filtered JOIN firsts USING (customer_id) GROUP BY ALL
+)
+SELECT c.*, c.customers / s.customers AS share
+FROM counted c JOIN counted s ON s.cohort = c.cohort AND s.months_since = 0"""
+
 WEEKDAYS = """(VALUES (1, 'Monday'), (2, 'Tuesday'), (3, 'Wednesday'), (4, 'Thursday'),
         (5, 'Friday'), (6, 'Saturday'), (7, 'Sunday')) AS d(day_no, day_name)"""
 

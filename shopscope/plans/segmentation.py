@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.operators import kmeans, rfm, segments
+from shopscope.operators import kmeans, rfm, saved_segments, segments
 from shopscope.operators.filters import Filters, apply_filters
 from shopscope.plans.reports import clean_lines
-from shopscope.sources.tables import read_table
-from shopscope.session import checkpointed
+from shopscope.session import checkpointed, new_work_dir
+from shopscope.sources.tables import read_table, write_table
 
 
 def segmentation_input(
@@ -97,7 +97,11 @@ def mllib_clusters(z: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10) -
 
 
 def _exact_clustered(spark, data_dir, k=4) -> DataFrame:
-    rows = _rfm_of(spark, data_dir)
+    return exactly_clustered(_rfm_of(spark, data_dir), k)
+
+
+def exactly_clustered(rows: DataFrame, k: int = 4) -> DataFrame:
+    """The customers of an RFM table fit for clustering, with their reproducible cluster."""
     z = standardized_points(rows, k)
     clusters = exact_clusters(z, k)
     valid = rfm.valid_rfm(rows, k)
@@ -132,6 +136,23 @@ def label_segments(
     return segments.label_segments(_exact_clustered(spark, data_dir, k), names)
 
 
+def lines_before_latest_month(lines: DataFrame) -> DataFrame:
+    """The lines invoiced before the first day of the latest month; none without lines."""
+    latest = lines.agg(F.max("invoice_month")).first()[0]
+    return lines.filter(F.col("invoice_ts") < F.lit(latest).cast("timestamp_ntz"))
+
+
+def apply_saved_segments(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Today's customers in the segments of last month's fit, so that names keep their meaning.
+
+    The fitted segmentation is written as a table (under ``target``) and read back to score.
+    """
+    lines = clean_lines(spark, data_dir)
+    fitted = saved_segments.fit_segments(lines_before_latest_month(lines))
+    saved = write_table(fitted, target or new_work_dir(spark, "saved_segments"))
+    return saved_segments.score_customers(rfm.rfm_table(lines), saved)
+
+
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean recency, frequency and spend per segment, rounded to cents."""
     return segments.segment_summary(label_segments(spark, data_dir))

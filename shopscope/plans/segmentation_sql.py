@@ -154,6 +154,39 @@ RANK_CLUSTERS_SQL = "WITH" + RANKED_CTE + "\nSELECT * FROM ranks"
 
 LABEL_SEGMENTS_SQL = "WITH" + RANKED_CTE + "\nSELECT * FROM segments"
 
+# The same segmentation of the lines before the latest month only.
+EARLIER_RANKED_CTE = RANKED_CTE.replace(
+    "FROM clean GROUP BY customer_id",
+    "FROM clean WHERE invoice_ts < (SELECT max(invoice_month) FROM clean) GROUP BY customer_id",
+)
+
+SEGMENT_CHANGES_SQL = f"""
+SELECT customer_id, e.segment AS old_segment, l.segment AS new_segment
+FROM (WITH {EARLIER_RANKED_CTE} SELECT * FROM segments) e JOIN ({LABEL_SEGMENTS_SQL}) l USING (customer_id)
+WHERE e.segment <> l.segment"""
+
+SAVED_SEGMENTS_SQL = "WITH" + EARLIER_RANKED_CTE + f""",
+today AS (
+    SELECT customer_id, max(invoice_ts) AS last_ts, count(DISTINCT invoice_no) AS frequency,
+           CAST(sum(line_total) AS DECIMAL(38, 4)) AS monetary
+    FROM clean GROUP BY customer_id
+),
+figures AS (
+    SELECT customer_id, frequency, monetary,
+           CAST((epoch_us((SELECT max(last_ts) FROM today)) - epoch_us(last_ts)) // 86400000000 AS BIGINT) AS recency
+    FROM today
+),
+points AS (
+    SELECT figures.*, round((recency - m0) / CASE WHEN s0 = 0 THEN 1 ELSE s0 END, 6) AS p0,
+           round((frequency - m1) / CASE WHEN s1 = 0 THEN 1 ELSE s1 END, 6) AS p1,
+           round((ln(1 + CAST(monetary AS DOUBLE)) - m2) / CASE WHEN s2 = 0 THEN 1 ELSE s2 END, 6) AS p2
+    FROM figures, stats
+),
+saved AS (SELECT DISTINCT c.*, s.segment FROM c10 c JOIN segments s USING (cluster))
+SELECT p.customer_id, p.recency, p.frequency, p.monetary, c.cluster, c.segment
+FROM points p, saved c
+QUALIFY row_number() OVER (PARTITION BY p.customer_id ORDER BY {_dist('p', 'c')}, c.cluster) = 1"""
+
 SEGMENT_SUMMARY_SQL = "WITH" + RANKED_CTE + """
 SELECT cluster, segment,
        CAST(round_even(CAST(sum(recency) AS DECIMAL(38, 0)) / count(*), 2) AS DOUBLE) AS recency,

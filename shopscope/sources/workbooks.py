@@ -164,9 +164,12 @@ def _time(cell, date1904: bool) -> dt.datetime | None:
     """The time of a date cell: a serial number or an ISO date."""
     if cell is None or cell[0] == "text":
         return None
-    if cell[0] == "date":
-        return dt.datetime.fromisoformat(cell[1]).replace(tzinfo=None)
-    return _serial_time(float(cell[1]), date1904)
+    try:
+        if cell[0] == "date":
+            return dt.datetime.fromisoformat(cell[1]).replace(tzinfo=None)
+        return _serial_time(float(cell[1]), date1904)
+    except (ValueError, OverflowError):  # no time of the calendar: that line is invalid, not the file
+        return None
 
 
 #: What a damaged, encrypted or foreign file raises while it is read.
@@ -244,7 +247,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frame["row_no"] = pd.Series(
             [None if pd.isna(v) else int(v) for v in frame["row_no"]], dtype=object
         )
-        frame["InvoiceTime"] = pd.to_datetime(frame["InvoiceTime"])
+        frame["InvoiceTime"] = frame["InvoiceTime"].astype("datetime64[us]")
         for c in _STRING_COLUMNS:
             frame[c] = frame[c].astype(object).where(frame[c].notna(), None)
         for c in ("Quantity", "UnitPrice", "CustomerID"):

@@ -12,6 +12,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from shopscope.operators.cleaning import clean_transactions
+from shopscope.plans import files
 from shopscope.sources.csv_export import EXPORT_HEADER, export_segments, read_segments_csv
 from shopscope.sources.workbooks import decode_workbook, decode_workbooks, workbook_raw_lines
 
@@ -167,3 +168,25 @@ def test_first_existing_candidate_is_read(spark, scratch_dir):
     assert df.collect()[0]["y"] == "a"
     with pytest.raises(FileNotFoundError):
         read_transactions(spark, [f"{scratch_dir}/missing", f"{scratch_dir}/also-missing"])
+
+
+def test_dashboard_per_workbook_sets_faulty_files_aside(spark, scratch_dir):
+    lines = [
+        ("France", "1", "A", "MUG", 2, 44600.5, 2.5, 7.0, None),
+        ("France", "1", "B", "LAMP", 1, 44600.5, 20.0, 7.0, None),
+        ("Spain", "2", "A", "MUG", 4, 5_000_000.0, 2.5, 8.0, None),  # no time of the calendar
+        ("Spain", "3", "A", "MUG", 4, 44601.0, 2.5, 8.0, None),
+    ]
+    lacking = ["Country", "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "Customer ID", "Remarks"]
+    contents = {"good": _xlsx(lines), "none": _xlsx([]), "lacking": _xlsx(lines, header=lacking), "page": b"<html>", "empty": b""}
+    rows = [(name, dt.datetime(2022, 3, 1), len(content), bytearray(content)) for name, content in contents.items()]
+    uploads = spark.createDataFrame(rows, "path string, modificationTime timestamp, length bigint, content binary")
+    uploads.write.parquet(f"{scratch_dir}/workbook_uploads.parquet")
+    got = {row["path"]: tuple(row)[1:] for row in files.dashboard_per_workbook(spark, scratch_dir).collect()}
+    assert got == {
+        "good": ("loaded", None, decimal.Decimal("35.0000"), 2, 2, 17.5),
+        "none": ("loaded", None, decimal.Decimal(0), 0, 0, 0.0),
+        "lacking": ("missing columns", "CustomerID", None, None, None, None),
+        "page": ("unreadable", None, None, None, None, None),
+        "empty": ("unreadable", None, None, None, None, None),
+    }

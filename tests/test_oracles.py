@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from shopscope.plans import files, reports, reports_sql, segmentation, segmentation_sql
+from shopscope.plans import files, incremental, reports, reports_sql, segmentation, segmentation_sql
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
 REPORT_CHECKS = [
@@ -41,6 +41,8 @@ REPORT_CHECKS = [
     (reports.hourly_revenue, reports_sql.HOURLY_REVENUE_SQL),
     (reports.weekday_hour_revenue, reports_sql.WEEKDAY_HOUR_REVENUE_SQL),
     (reports.revenue_reconciliation, reports_sql.REVENUE_RECONCILIATION_SQL),
+    (reports.products_bought_together, reports_sql.BOUGHT_TOGETHER_SQL),
+    (reports.customer_retention, reports_sql.CUSTOMER_RETENTION_SQL),
 ]
 
 SEGMENT_CHECKS = [
@@ -55,6 +57,8 @@ SEGMENT_CHECKS = [
     (segmentation.segment_summary, segmentation_sql.SEGMENT_SUMMARY_SQL),
     (segmentation.segment_revenue_by_month, segmentation_sql.SEGMENT_REVENUE_BY_MONTH_SQL),
     (segmentation.segment_country_mix, segmentation_sql.SEGMENT_COUNTRY_MIX_SQL),
+    (segmentation.apply_saved_segments, segmentation_sql.SAVED_SEGMENTS_SQL),
+    (incremental.segment_changes, segmentation_sql.SEGMENT_CHANGES_SQL),
     (files.export_segments_csv, segmentation_sql.TRICKY_SEGMENTS_CSV_SQL),
 ]
 
@@ -75,8 +79,8 @@ def test_matches_reference_sql(spark, small_dir, job, sql):
 
 @pytest.mark.parametrize(
     "job,sql",
-    [c for c in REPORT_CHECKS if c[0].__name__ in {"load_clean_transactions", "cleaning_rejects", "sales_kpis", "top_products", "weekday_hour_revenue", "describe_numeric", "correlation_matrix", "filter_min_invoice_total"}]
-    + [c for c in SEGMENT_CHECKS if c[0].__name__ in {"rfm_table", "kmeans_exact", "segment_summary"}],
+    [c for c in REPORT_CHECKS if c[0].__name__ in {"load_clean_transactions", "cleaning_rejects", "sales_kpis", "top_products", "weekday_hour_revenue", "describe_numeric", "correlation_matrix", "filter_min_invoice_total", "products_bought_together", "customer_retention"}]
+    + [c for c in SEGMENT_CHECKS if c[0].__name__ in {"rfm_table", "kmeans_exact", "segment_summary", "apply_saved_segments", "segment_changes"}],
     ids=lambda x: getattr(x, "__name__", ""),
 )
 def test_odd_rows_match_reference_sql(spark, odd_dir, job, sql):
