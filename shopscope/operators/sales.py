@@ -159,6 +159,11 @@ def revenue_breakdowns(tx: DataFrame, by: str, n: int = 10) -> DataFrame:
 
     Countries and products are the ``n`` with the most revenue; null ones are left out.
     """
+    return top_items(item_revenue(tx, by), by, {"country": F.lit(n), "product": F.lit(n)})
+
+
+def item_revenue(tx: DataFrame, by: str) -> DataFrame:
+    """Revenue per value of ``by``, report and item, with all countries and products."""
     hour = F.lpad(F.col("hour").cast("string"), 2, "0")
     items = {
         "month": F.col("invoice_month").cast("string"),
@@ -169,11 +174,16 @@ def revenue_breakdowns(tx: DataFrame, by: str, n: int = 10) -> DataFrame:
         "product": F.col("description"),
     }
     pairs = F.array(*[F.struct(F.lit(name).alias("report"), item.alias("item")) for name, item in items.items()])
-    sums = (
-        tx.select(by, "line_total", F.inline(pairs)).filter("item IS NOT NULL").groupBy(by, "report", "item").agg(revenue())
-    )
-    longest = F.when(F.col("report").isin("country", "product"), F.lit(n)).otherwise(F.col("rank"))
-    return ranked_within(sums, [by, "report"], "item", longest).drop("rank")
+    lines = tx.select(by, "line_total", F.inline(pairs)).filter("item IS NOT NULL")
+    return lines.groupBy(by, "report", "item").agg(revenue())
+
+
+def top_items(sums: DataFrame, by: str, longest: dict[str, Column]) -> DataFrame:
+    """``sums`` of :func:`item_revenue` with only the best items of the reports in ``longest``."""
+    limit = F.col("rank")
+    for report, n in longest.items():
+        limit = F.when(F.col("report") == report, n).otherwise(limit)
+    return ranked_within(sums, [by, "report"], "item", limit).drop("rank")
 
 
 def customer_retention(tx: DataFrame) -> DataFrame:
