@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopscope.llm.staging import fresh_name, staged
+from shopscope.llm.worker_memory import make_room
 
 _UPPER = np.array([65 <= b <= 90 for b in range(256)])
 _DIGIT = np.array([48 <= b <= 57 for b in range(256)])
@@ -70,6 +71,7 @@ class Classifier:
 
         @F.pandas_udf("double")
         def weigh(texts: pd.Series) -> pd.Series:
+            make_room()
             rows = np.array([traits(text) for text in texts]).reshape(-1, len(weights))
             return pd.Series(np.where(rows.any(1), rows @ weights + bias, 0.0))
 
@@ -92,6 +94,7 @@ def train_classifier(
 
     @F.pandas_udf("array<double>")
     def measure(texts: pd.Series) -> pd.Series:
+        make_room()
         return texts.map(traits)
 
     rows = docs.select(id_col, text_col).join(known, docs[id_col] == known["labelled"])

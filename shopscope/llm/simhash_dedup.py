@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from shopscope.llm.components import connected_components
 from shopscope.llm.staging import staged
+from shopscope.llm.worker_memory import make_room
 
 BITS = 64
 #: Shingles hashed at a time, which bounds memory for very long texts.
@@ -62,6 +63,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """``(id, print)`` per document, the 64 bits as a signed number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room()
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints)], ["id", "print"])

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Stretches remembered per worker process, about 300 MB.
+from shopscope.llm.worker_memory import remembered
+
+#: Stretches remembered per worker process, about 500 MB.
 REMEMBERED = 1_200_000
 #: Cuts a text without taking a character from it; texts that hold it are encoded whole.
 _CUT = "\x1f"
@@ -63,10 +64,9 @@ def _stands_alone(stretch: str) -> bool:
     return stretch in ("", "\n") or not (stretch[-1].isspace() or stretch[:2].isspace())
 
 
-@lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of this worker process for a tokenizer file."""
-    return WordEncoder(path)
+    return remembered(("words", path), lambda: WordEncoder(path))
 
 
 def batches(items: list, size: int) -> Iterable[list]:
