@@ -2,20 +2,22 @@
 
 A document is cut into sentences, and every run of ``run`` consecutive sentences is hashed.
 Hashes that occur in more than one document mark repeated spans; the document with the smallest
-id keeps them, and all others lose the sentences that such spans cover. Within one document a
-span that comes again is removed the same way.
+id keeps them, and all others lose what such spans cover. Within one document a span that comes
+again is removed the same way.
 
-Long sentences would hide a passage of one or two of them, so a sentence of over ``longest``
-words counts as several units, cut from its beginning. A sentence is removed only when all of
-its units are covered. Stretches of fewer than ``least_words`` words stay: short lines such as
-a licence note repeat without being copied passages.
+A passage may begin or end inside a sentence, so a sentence of over ``longest`` words is cut into
+several units, at places that the words around them choose: the same words are cut alike in every
+document, whatever stands before them. Units are removed on their own. With the default settings
+every repeated stretch of 50 or more words holds a run of units; at an end that lies inside a
+sentence, up to ``longest`` words of it can stay. Stretches of fewer than ``least_words`` words
+stay: short lines such as a licence note repeat without being copied passages.
 
 Spans are counted per hash before the shuffle and joined back by hash, so a passage that
 millions of documents share never gathers in one task.
 
 Defined results: a null text stays null and an empty one empty; texts without a repeated span
 stay as they are to the last character; rows that repeat an id count as one document whose
-text each of them has, and lose the same sentences; documents without an id are left alone.
+text each of them has, and lose the same passages; documents without an id are left alone.
 Other columns are passed through.
 """
 
@@ -35,6 +37,8 @@ from shopscope.llm.staging import fresh_name, staged
 
 #: A sentence ends after its closing marks or at a line break; the white space belongs to it.
 _SENTENCE = re.compile(r"[^\n]*?[.!?]+\s+|[^\n]*\n\s*|[^\n]+$")
+#: A word with the white space around it; joined they give the text.
+_WORD = re.compile(r"\s*\S+\s*")
 
 
 def sentences(text: str) -> list[str]:
@@ -42,17 +46,37 @@ def sentences(text: str) -> list[str]:
     return _SENTENCE.findall(text)
 
 
-def _units(text: str, longest: int) -> tuple[list[bytes], list[int], list[int]]:
-    """Normalised units, the sentence each belongs to, and their numbers of words."""
-    units, owner, words = [], [], []
-    for number, sentence in enumerate(sentences(text)):
-        split = sentence.encode().lower().split()
-        for at in range(0, len(split), longest):
-            part = split[at : at + longest]
-            units.append(b" ".join(part))
-            owner.append(number)
-            words.append(len(part))
-    return units, owner, words
+def _cuts(words: list[str], starts: list[int], longest: int) -> np.ndarray:
+    """The words that begin a unit: those in ``starts``, and more where these are far apart.
+
+    Of any ``longest`` words in a row without a start, the one with the smallest hash of itself and
+    the word before it begins a unit. So no unit is longer, and equal stretches are cut alike.
+    """
+    if max(np.diff([*starts, len(words)]), default=0) <= longest:
+        return np.array(starts, np.int64)
+    hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in words], np.uint64)
+    pairs = hashes.copy()
+    pairs[1:] += hashes[:-1] * np.uint64(0x9E3779B97F4A7C15)
+    pairs[starts] = 0
+    # The place in the lower half tells which word was smallest, and the first of equals wins.
+    least, width = pairs >> np.uint64(32) << np.uint64(32) | np.arange(len(words), dtype=np.uint64), 1
+    while width < longest:
+        step = min(width, longest - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    return np.union1d(starts, (least & np.uint64(0xFFFFFFFF)).astype(np.int64))
+
+
+def _units(text: str, longest: int) -> tuple[list[bytes], np.ndarray, list[int]]:
+    """Normalised units, the word at which each begins (and the end), and where sentences begin."""
+    words, starts = [], []
+    for sentence in sentences(text.encode().lower().decode()):
+        if split := sentence.split():
+            starts.append(len(words))
+            words += split
+    begins = np.append(_cuts(words, starts, longest), len(words))
+    places = begins.tolist()
+    return [" ".join(words[a:b]).encode() for a, b in zip(places, places[1:])], begins, starts
 
 
 def span_hashes(docs: DataFrame, id_col: str, text_col: str, run: int, longest: int) -> DataFrame:
@@ -69,7 +93,7 @@ def span_hashes(docs: DataFrame, id_col: str, text_col: str, run: int, longest:
     def _hash_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, starts, again, digests = [], [], [], []
         for row, text in enumerate(batch.column(1).to_pylist()):
-            units, _, _ = _units(text or "", longest)
+            units = _units(text or "", longest)[0]
             seen: set[bytes] = set()
             for at, grams in enumerate(zip(*[units[i:] for i in range(run)])):
                 digest = xxhash.xxh3_128_digest(b"\n".join(grams))
@@ -96,7 +120,10 @@ def drop_repeated_spans(
     longest: int = 12,
     least_words: int = 25,
 ) -> DataFrame:
-    """``docs`` with repeated spans taken out of the texts, and ``removed_sentences``."""
+    """``docs`` with repeated spans taken out of the texts, and ``removed_sentences``.
+
+    That is the number of sentences that lost words, be it all or some.
+    """
     spans = staged(span_hashes(docs, id_col, text_col, run, longest), "span-hashes")
     shared = (
         spans.where("NOT again")
@@ -130,16 +157,21 @@ def drop_repeated_spans(
 
 
 def _without(text: str, starts: list[int], run: int, longest: int, least_words: int) -> tuple[str, int]:
-    """``text`` without the sentences that the spans at ``starts`` cover, and their number."""
-    units, owner, words = _units(text, longest)
+    """``text`` without what the spans at ``starts`` cover, and the number of sentences that lost words."""
+    units, begins, sentence_starts = _units(text, longest)
     covered = np.zeros(len(units) + 1, bool)
     for i in range(run):
         covered[np.asarray(starts) + i] = True
-    edges = np.flatnonzero(np.diff(covered.astype(np.int8), prepend=0))
-    for begin, end in zip(edges[::2], edges[1::2], strict=True):
-        if sum(words[begin:end]) < least_words:
-            covered[begin:end] = False
-    parts = sentences(text)
-    partly = {o for o, c in zip(owner, covered) if not c}
-    gone = {o for o, c in zip(owner, covered) if c} - partly
-    return "".join(part for number, part in enumerate(parts) if number not in gone), len(gone)
+    edges = begins[np.flatnonzero(np.diff(covered.astype(np.int8), prepend=0))]
+    words, kept, at, touched = _WORD.findall(text), [], 0, set()
+    for begin, end in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
+        if end - begin < least_words:
+            continue
+        kept += words[at:begin]
+        at = end
+        first, last = np.searchsorted(sentence_starts, [begin, end - 1], "right")
+        touched.update(range(first, last + 1))
+        if begin not in sentence_starts:
+            # What is left of a line still ends where the line did.
+            kept.append("\n" if "\n" in words[end - 1] else "")
+    return "".join(kept + words[at:]), len(touched)

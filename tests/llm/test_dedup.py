@@ -151,6 +151,23 @@ def test_repeated_passage_stays_in_the_first_document_only(spark):
         assert (found[i].text, found[i].removed_sentences) == (dict(rows)[i], 0)
 
 
+def test_passages_of_fifty_words_are_found_wherever_sentences_begin(spark):
+    r = random.Random(8)
+
+    def words(n, end=0.0):
+        return ["".join(r.choices("abcdefgh", k=6)) + "." * (r.random() < end) for _ in range(n)]
+
+    rows, passages = [], {}
+    for i in range(0, 400, 2):
+        passages[i + 1] = words(50, end=r.choice([0, 0.03, 0.1]))
+        for at in (i, i + 1):
+            rows.append((at, " ".join(words(r.randrange(30)) + passages[i + 1] + words(r.randrange(30)))))
+    found = {x.doc_id: x for x in drop_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        lost = set(text.split()) - set(found[i].text.split())
+        assert lost <= set(passages.get(i, [])) and (len(lost) >= 25) == (i in passages) == (found[i].removed_sentences > 0)
+
+
 def test_passages_in_odd_documents(odd_documents, no_documents):
     found = drop_repeated_spans(odd_documents)
     assert found.count() == odd_documents.count() and found.columns[:5] == odd_documents.columns
