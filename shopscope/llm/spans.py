@@ -10,7 +10,8 @@ several units, at places that the words around them choose: the same words are c
 document, whatever stands before them. Units are removed on their own. With the default settings
 every repeated stretch of 50 or more words holds a run of units; at an end that lies inside a
 sentence, up to ``longest`` words of it can stay. Stretches of fewer than ``least_words`` words
-stay: short lines such as a licence note repeat without being copied passages.
+stay: short lines such as a licence note repeat without being copied passages. In scripts written
+without spaces every character is cut like a word, and two to five of them count as one.
 
 Spans are counted per hash before the shuffle and joined back by hash, so a passage that
 millions of documents share never gathers in one task.
@@ -36,9 +37,15 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from shopscope.llm.staging import fresh_name, staged
 
 #: A sentence ends after its closing marks or at a line break; the white space belongs to it.
-_SENTENCE = re.compile(r"[^\n]*?[.!?]+\s+|[^\n]*\n\s*|[^\n]+$")
-#: A word with the white space around it; joined they give the text.
-_WORD = re.compile(r"\s*\S+\s*")
+_SENTENCE = re.compile(r"[^\n]*?(?:[.!?]+\s+|[。！？｡]+\s*)|[^\n]*\n\s*|[^\n]+$")
+#: Thai, Lao, Burmese and Khmer letters, of which about five make a word.
+_LETTERS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+#: Chinese and Japanese characters and full-width marks, of which about two make a word.
+_CHARACTERS = "\u3001-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff01-\uff9f\U00020000-\U0003ffff"
+_UNSPACED = re.compile(f"[{_LETTERS}{_CHARACTERS}]")
+#: A word with the white space around it, or one character of a script without spaces; joined
+#: they give the text.
+_WORD = re.compile(rf"\s*(?:[{_LETTERS}{_CHARACTERS}]|[^\s{_LETTERS}{_CHARACTERS}]+)\s*")
 
 
 def sentences(text: str) -> list[str]:
@@ -46,6 +53,20 @@ def sentences(text: str) -> list[str]:
     return _SENTENCE.findall(text)
 
 
+def _split(sentence: str) -> list[str]:
+    """The words of :data:`_WORD` without white space."""
+    return (sentence if sentence.isascii() else _UNSPACED.sub(r" \g<0> ", sentence)).split()
+
+
+def _length(words: list[str]) -> float:
+    """Number of words, with characters of scripts without spaces as parts of one."""
+    text = "".join(words)
+    if text.isascii():
+        return len(words)
+    letters, unspaced = len(re.findall(f"[{_LETTERS}]", text)), len(_UNSPACED.findall(text))
+    return len(words) - unspaced + letters / 5 + (unspaced - letters) / 2
+
+
 def _cuts(words: list[str], starts: list[int], longest: int) -> np.ndarray:
     """The words that begin a unit: those in ``starts``, and more where these are far apart.
 
@@ -71,7 +92,7 @@ def _units(text: str, longest: int) -> tuple[list[bytes], np.ndarray, list[int]]
     """Normalised units, the word at which each begins (and the end), and where sentences begin."""
     words, starts = [], []
     for sentence in sentences(text.encode().lower().decode()):
-        if split := sentence.split():
+        if split := _split(sentence):
             starts.append(len(words))
             words += split
     begins = np.append(_cuts(words, starts, longest), len(words))
@@ -165,7 +186,7 @@ def _without(text: str, starts: list[int], run: int, longest: int, least_words:
     edges = begins[np.flatnonzero(np.diff(covered.astype(np.int8), prepend=0))]
     words, kept, at, touched = _WORD.findall(text), [], 0, set()
     for begin, end in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
-        if end - begin < least_words:
+        if _length(words[begin:end]) < least_words:
             continue
         kept += words[at:begin]
         at = end

@@ -168,9 +168,24 @@ def test_passages_of_fifty_words_are_found_wherever_sentences_begin(spark):
         assert lost <= set(passages.get(i, [])) and (len(lost) >= 25) == (i in passages) == (found[i].removed_sentences > 0)
 
 
+@pytest.mark.parametrize("letters,stop,longest_note", [((0x4E00, 0x9F00), "。", 40), ((0x3041, 0x3090), "！", 40), ((0x0E01, 0x0E2F), "\n", 110)])
+def test_passages_in_scripts_without_spaces(spark, letters, stop, longest_note):
+    r = random.Random(4)
+
+    def prose(n):
+        """Random characters, made up for this test."""
+        return "".join(chr(r.randrange(*letters)) for _ in range(n))
+
+    passage, note = "".join(prose(30) + stop for _ in range(6)), prose(longest_note) + stop
+    own = [prose(80) + stop for _ in range(4)]
+    rows = [(1, own[0] + passage), (2, own[1] + passage + own[2]), (3, note + own[2][:20]), (4, note + own[3])]
+    found = {x.doc_id: x.text for x in drop_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(rows) | {2: own[1] + own[2]}
+
+
 def test_passages_in_odd_documents(odd_documents, no_documents):
     found = drop_repeated_spans(odd_documents)
     assert found.count() == odd_documents.count() and found.columns[:5] == odd_documents.columns
     assert drop_repeated_spans(no_documents).count() == 0
-    for text in ("a. b\n\nc", "", "...", "x.\n \n", "no end"):
+    for text in ("a. b\n\nc", "", "...", "x.\n \n", "no end", "一。二！ x。y\n。"):
         assert "".join(sentences(text)) == text
