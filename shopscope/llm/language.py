@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from shopscope.llm.staging import staged
 
 UNKNOWN = "und"
-#: Longest piece in bytes, so that one fits a machine word.
-LONGEST = 8
+#: Bytes that are looked up as one number; longer pieces are found by these first.
+HEAD = 8
 #: Words remembered per worker process.
 REMEMBERED = 500_000
 #: Likelihoods below this count as this, which keeps sums of logarithms finite.
@@ -46,18 +46,20 @@ def words_of(text: str | None) -> list[str]:
 
 
 class Pieces:
-    """The vocabulary: byte strings of up to :data:`LONGEST` bytes, numbered."""
+    """The vocabulary: byte strings, numbered in their order."""
 
     def __init__(self, ranks: str):
         pieces = sorted({base64.b64decode(line.split()[0]) for line in ranks.splitlines() if line})
-        pieces = [p for p in pieces if len(p) <= LONGEST]
         self.size = len(pieces)
+        self.longest = max(map(len, pieces), default=0)
         self.codes, self.numbers = [], []
-        for length in range(1, LONGEST + 1):
+        for length in range(1, HEAD + 1):
             own = [(int.from_bytes(p, "little"), n) for n, p in enumerate(pieces) if len(p) == length]
             own.sort()
             self.codes.append(np.array([code for code, _ in own] or [0], np.uint64))
             self.numbers.append(np.array([n for _, n in own] or [self.size], np.int64))
+        self.longer = {p: n for n, p in enumerate(pieces) if len(p) > HEAD}
+        self.heads = np.array(sorted({int.from_bytes(p[:HEAD], "little") for p in self.longer}) or [0], np.uint64)
 
     def matches(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         """``(begin, end, piece)`` for words of one length, a row of bytes each.
@@ -67,11 +69,21 @@ class Pieces:
         width = words.shape[1]
         for begin in range(width):
             code = np.zeros(len(words), np.uint64)
-            for length in range(1, min(LONGEST, width - begin) + 1):
+            for length in range(1, min(HEAD, width - begin) + 1):
                 code |= words[:, begin + length - 1].astype(np.uint64) << np.uint64(8 * (length - 1))
                 at = np.searchsorted(self.codes[length - 1], code).clip(max=len(self.codes[length - 1]) - 1)
                 piece = np.where(self.codes[length - 1][at] == code, self.numbers[length - 1][at], self.size)
                 yield begin, begin + length, piece
+            if begin + HEAD < width:
+                at = np.searchsorted(self.heads, code).clip(max=len(self.heads) - 1)
+                some = np.flatnonzero(self.heads[at] == code)
+                rest = [row.tobytes() for row in words[some, begin:]]
+                for length in range(HEAD + 1, min(self.longest, width - begin) + 1):
+                    found = np.array([self.longer.get(r[:length], self.size) for r in rest], np.int64)
+                    if (found < self.size).any():
+                        piece = np.full(len(words), self.size)
+                        piece[some] = found
+                        yield begin, begin + length, piece
 
 
 def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

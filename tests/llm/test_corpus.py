@@ -141,15 +141,16 @@ def test_languages_of_held_out_documents(spark, small_dir, odd_documents, no_doc
 
 
 def test_forward_pass_sums_all_segmentations():
-    pieces = [b" ", b"a", b"b", b"ab", b" a", b" ab"]
+    pieces = [b" ", b"a", b"b", b"ab", b" a", b" ab", b"ababababa", b" abababab", b"babababababb"]
     ranks = "\n".join(f"{base64.b64encode(p).decode()} {i}" for i, p in enumerate(pieces))
-    chance = dict(zip(sorted(pieces), (0.05, 0.1, 0.15, 0.2, 0.25, 0.25), strict=True))
+    chance = dict(zip(sorted(pieces), (0.05, 0.1, 0.1, 0.1, 0.15, 0.1, 0.1, 0.15, 0.15), strict=True))
     model = language.LanguageModel(["x"], ranks, np.array([*chance.values(), 0.0])[:, None])
 
     def ways(word: bytes) -> float:
         return sum(chance[p] * ways(word[len(p) :]) for p in pieces if word.startswith(p)) if word else 1.0
 
-    assert model.log_likelihoods(["ab", "abab", "b"])[:, 0] == pytest.approx([math.log(ways(w)) for w in (b" ab", b" abab", b" b")])
+    words = ["ab", "abab", "b", "abababababab", "abababababbb", "bbbbbbbbbbbb"]
+    assert model.log_likelihoods(words)[:, 0] == pytest.approx([math.log(ways(f" {w}".encode())) for w in words])
 
 
 def test_quality_on_labelled_documents(spark, small_dir, odd_documents, no_documents):
