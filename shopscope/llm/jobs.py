@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from shopscope.llm import (
     bitplanes,
+    chat,
     exact_dedup,
     language,
+    lexical,
     mixing,
     packing,
     quality,
@@ -23,7 +25,9 @@ from shopscope.llm import (
     simhash_dedup,
     spans,
     topk,
+    vector_codes,
 )
+from shopscope.llm.staging import staged
 from shopscope.sources.tables import read_table
 
 
@@ -104,3 +108,21 @@ def pack_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None =
 
 def pack(docs: DataFrame, tokenizers: str | None = None, **settings) -> DataFrame:
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json", tokenizers), end_id=0, capacity=1024, **settings)
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty best documents for the text of every item of ``benchmark``."""
+    return lexical.search_documents(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=50
+    )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes for ``embeddings``, with their error per vector and per label."""
+    return vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"), parts=4, rounds=4, scale=1024)
+
+
+def formatted_conversations(turns: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Write conversations as token ids with a loss mask, and list what the written rows say."""
+    path = tokenizer_file("byte_bpe_50k.json", tokenizers)
+    return chat.read_back(staged(chat.format_conversations(turns, path), "conversations"), path)
