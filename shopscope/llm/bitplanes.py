@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shopscope.llm.staging import staged
-from shopscope.llm.tokens import batches, word_encoder
+from shopscope.llm.tokens import word_encoder
 
 BLOCK = 1 << 16
 _INDEX = [("shard", pa.int32()), ("first", pa.int64()), ("n_ids", pa.int32()), ("width", pa.int32())]
@@ -96,15 +96,14 @@ def write_ids(
             del waiting[: 4 * n]
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, BLOCKS)], schema=BLOCKS)
 
-        for batch in rows:
-            for some in batches(list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)), 256):
-                for (doc_id, _), ids in zip(some, encoder.encode([text for _, text in some]), strict=True):
-                    doc_ids.append(doc_id)
-                    starts.append(at)
-                    waiting += ids + end
-                    at += len(ids) // 4 + 1
-                    while len(waiting) >= 4 * block:
-                        yield cut(block)
+        for part in (batch.slice(i, 256) for batch in rows for i in range(0, batch.num_rows, 256)):
+            for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()), strict=True):
+                doc_ids.append(doc_id)
+                starts.append(at)
+                waiting += ids + end
+                at += len(ids) // 4 + 1
+                while len(waiting) >= 4 * block:
+                    yield cut(block)
         if waiting:
             yield cut(len(waiting) // 4)
 

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopscope.llm.staging import fresh_name, staged
+from shopscope.llm.staging import only_chosen
 
 
 def ascii_lower(text: Column) -> Column:
@@ -57,12 +57,6 @@ def exact_groups(
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, with all their columns."""
-    groups = staged(exact_groups(docs, id_col, text_col), "exact-groups")
-    kept = groups.where("kept").groupBy(F.col(id_col).alias("kept_id")).agg(F.count("*").alias("rows"))
-    kept = staged(kept, "exact-kept")
-    stay = docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]), "left_semi")
-    if kept.where("rows > 1").isEmpty():
-        return stay
-    form = fresh_name(docs, "form")
-    repeats = stay.withColumn(form, F.sha2(ascii_lower(F.col(text_col)), 256))
-    return repeats.dropDuplicates([id_col, form]).drop(form)
+    groups = exact_groups(docs, id_col, text_col)
+    kept = groups.where("kept").select(F.col(id_col).alias("id"), F.col("text_sha256").alias("content"), F.lit(1).alias("rows"))
+    return only_chosen(docs, kept, id_col, F.sha2(ascii_lower(F.col(text_col)), 256))

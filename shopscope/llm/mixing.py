@@ -6,13 +6,13 @@ weight among the others until none is above its limit. A source whose target is
 size then takes each of its documents twice and four tenths of them once more. Which ones is
 decided by a seeded hash of the id, so reruns agree.
 
-The last, fractional repetition takes documents in the order of their hash, in 256 steps. The
-step in which the target is reached is taken in part: each of its documents gives its leading
-share of words. Every source so comes within a few words of its target, at any size, without
-sorting its documents.
+The last, fractional repetition takes whole documents in the order of their hash until the target
+is reached; only the document that reaches it is cut short. Where that happens is found by adding
+up the words of 1024 ranges of hashes, then of 1024 ranges within the right one, and once more, so
+no source's documents are sorted.
 
 Defined results: a null text has no words; documents without a source form a source of their
-own; a source without words takes none; repeated rows are documents of their own that share
+own; a source without words gives none of its documents; repeated rows are documents of their own that share
 one draw. Other columns are passed through.
 """
 
@@ -28,7 +28,8 @@ from shopscope.llm.staging import fresh_name, staged
 
 #: White space between words: the space and the control characters tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
-STEPS = 256
+#: Hashes have three times this many bits, and each pass over the sizes settles as many.
+BITS = 10
 
 
 def word_count(text: Column) -> Column:
@@ -36,8 +37,8 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def _step(id_col: str, seed: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(STEPS)).cast("int")
+def _draw(id_col: str, seed: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 3 * BITS))
 
 
 def mixing_plan(
@@ -47,12 +48,10 @@ def mixing_plan(
 
     ``target`` is what the source gives to a mix as large as all sources together; sources
     take ``weights`` in the order of their names, null last, repeating. ``epochs`` are whole
-    repetitions; documents of steps below ``cut_step`` come once more, those of ``cut_step``
-    with a ``cut_share`` of their words.
+    repetitions; documents whose hash is below ``cut_at`` come once more, the one at ``cut_at``
+    with a ``cut_share`` of its words.
     """
-    steps = staged(
-        sizes.groupBy("source", _step(id_col, seed).alias("step")).agg(F.sum("size").alias("step_size")), "mix-steps"
-    )
+    sizes = staged(sizes.select("source", _draw(id_col, seed).alias("draw"), "size"), "mix-draws")
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     weight = F.element_at(
         F.array(*[F.lit(float(w)) for w in weights]), ((F.row_number().over(by_name) - 1) % len(weights) + 1).cast("int")
@@ -63,8 +62,8 @@ def mixing_plan(
     so_far, onward = filling.rowsBetween(Window.unboundedPreceding, -1), filling.rowsBetween(0, Window.unboundedFollowing)
     everything = Window.partitionBy()
     targets = (
-        steps.groupBy("source")
-        .agg(F.sum("step_size").alias("source_size"))
+        sizes.groupBy("source")
+        .agg(F.sum("size").alias("source_size"))
         .withColumn("weight", weight)
         .withColumn("limit", (F.col("source_size") * max_epochs).cast("double"))
         .withColumn(
@@ -79,17 +78,23 @@ def mixing_plan(
         .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
         .select("source", "source_size", "target", "epochs", "rest")
     )
-    upto = Window.partitionBy("source").orderBy("step")
-    reached = (
-        steps.withColumn("upto", F.sum("step_size").over(upto))
-        .withColumnRenamed("source", "of")
-        .join(targets, F.col("of").eqNullSafe(F.col("source")))
-        .withColumn("passed", F.col("upto") > F.col("rest"))
-        .withColumn("share", F.expr("try_divide(rest - (upto - step_size), step_size)"))
-    )
-    plan = reached.groupBy("source", "source_size", "target", "epochs").agg(
-        F.coalesce(F.min(F.when(F.col("passed"), F.col("step"))), F.lit(STEPS)).alias("cut_step"),
-        F.coalesce(F.min_by("share", F.when(F.col("passed"), F.col("step"))), F.lit(0.0)).alias("cut_share"),
+    targets = staged(targets, "mix-targets")
+    cut = targets.where("rest > 0").select(F.col("source").alias("of"), F.lit(0).cast("long").alias("range"), "rest")
+    upto = Window.partitionBy("of").orderBy("range")
+    for bits in (2 * BITS, BITS, 0):
+        inside = F.col("of").eqNullSafe(F.col("source")) & (F.shiftright("draw", bits + BITS) == F.col("range"))
+        ranges = sizes.join(cut, inside).groupBy("of", "rest", F.shiftright("draw", bits).alias("range"))
+        ranges = ranges.agg(F.sum("size").alias("words")).withColumn("upto", F.sum("words").over(upto))
+        reached = F.min(F.struct("range", (F.col("rest") - F.col("upto") + F.col("words")).alias("rest"), "words"))
+        cut = ranges.where("upto > rest").groupBy("of").agg(reached.alias("cut")).select("of", "cut.*")
+        cut = staged(cut, "mix-cut")
+    plan = targets.join(cut.withColumnRenamed("rest", "more"), F.col("of").eqNullSafe(F.col("source")), "left").select(
+        "source",
+        "source_size",
+        "target",
+        F.when(F.col("source_size") > 0, F.col("epochs")).otherwise(0).alias("epochs"),
+        F.coalesce("range", F.lit(0)).alias("cut_at"),
+        F.coalesce(F.col("more") / F.col("words"), F.lit(0.0)).alias("cut_share"),
     )
     return staged(plan, "mix-plan")
 
@@ -103,10 +108,9 @@ def _with_copies(
     """
     own = {c: fresh_name(docs, f"mix_{c}") for c in (*plan.columns, "copies", "cut")}
     plan = plan.withColumnsRenamed({c: own[c] for c in plan.columns})
-    step = _step(id_col, seed)
-    draw = F.pmod(F.xxhash64(F.lit(seed + 1), F.col(id_col)), F.lit(1 << 20)) / float(1 << 20)
-    whole = F.col(own["epochs"]) + F.when(step < F.col(own["cut_step"]), 1).otherwise(0)
-    part = F.when(step == F.col(own["cut_step"]), F.floor(F.col(own["cut_share"]) * size + draw)).otherwise(0)
+    draw = _draw(id_col, seed)
+    whole = F.col(own["epochs"]) + F.when(draw < F.col(own["cut_at"]), 1).otherwise(0)
+    part = F.when(draw == F.col(own["cut_at"]), F.round(F.col(own["cut_share"]) * size)).otherwise(0)
     mixed = docs.join(plan, docs[source_col].eqNullSafe(plan[own["source"]]))
     mixed = mixed.withColumns({own["copies"]: whole.cast("int"), own["cut"]: part.cast("int")})
     return mixed, own["copies"], own["cut"]
@@ -158,7 +162,7 @@ def mix_documents(
 ) -> DataFrame:
     """The mix itself: each document as often as the mix takes it, with the columns of ``docs``.
 
-    A document that is taken in part comes once with its first words only.
+    The one document of a source that is taken in part comes once with its first words only.
     """
     size = word_count(F.col(text_col))
     sizes = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"))

@@ -26,7 +26,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from shopscope.llm.tokens import batches, word_encoder
+from shopscope.llm.tokens import word_encoder
+
+#: Pieces that a task hands on together.
+AT_ONCE = 4096
 
 
 def near_equal_windows(sizes: list[int], windows: int) -> list[list[int]]:
@@ -94,34 +97,37 @@ def pack_documents(
                 out.append((doc_id, start, length, zlib.crc32(ids), tokens, number, offset, *[ids] * with_ids))
                 offset += length
 
-        def flush() -> pa.RecordBatch:
+        def placed() -> pa.RecordBatch:
+            columns = list(zip(*out, strict=True))
+            out.clear()
+            kinds = [kind, *[pa.int64()] * 6, *[pa.binary()] * with_ids]
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+
+        def pack_pool() -> None:
             for window in pack_windows([len(ids) // 4 for _, _, ids, _ in pool], capacity):
                 place([pool[i] for i in window])
-            columns = zip(*out, strict=True)
-            kinds = [kind, *[pa.int64()] * 6, *[pa.binary()] * with_ids]
-            batch = pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
             pool.clear()
-            out.clear()
-            return batch
-
-        for batch in rows:
-            kind = batch.column(0).type
-            for some in batches(list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)), 256):
-                for (doc_id, _), ids in zip(some, encoder.encode([text for _, text in some]), strict=True):
-                    ids += end
-                    tokens = len(ids) // 4
-                    full = tokens - tokens % capacity
-                    for start in range(0, full, capacity):
-                        place([(doc_id, start, ids[4 * start : 4 * (start + capacity)], tokens)])
-                    step = capacity // 4
-                    for start in range(full, tokens, step):
-                        pool.append((doc_id, start, ids[4 * start : 4 * min(start + step, tokens)], tokens))
-                    pooled += tokens - full
-                    if pooled >= 0.99 * windows * capacity:
-                        yield flush()
-                        pooled = 0
-        if pool or out:
-            yield flush()
+
+        for part in (batch.slice(at, 256) for batch in rows for at in range(0, batch.num_rows, 256)):
+            kind = part.column(0).type
+            for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()), strict=True):
+                ids += end
+                tokens = len(ids) // 4
+                full = tokens - tokens % capacity
+                for start in range(0, full, capacity):
+                    place([(doc_id, start, ids[4 * start : 4 * (start + capacity)], tokens)])
+                    if len(out) >= AT_ONCE:
+                        yield placed()
+                step = capacity // 4
+                for start in range(full, tokens, step):
+                    pool.append((doc_id, start, ids[4 * start : 4 * min(start + step, tokens)], tokens))
+                pooled += tokens - full
+                if pooled >= 0.99 * windows * capacity:
+                    pack_pool()
+                    pooled = 0
+        pack_pool()
+        if out:
+            yield placed()
 
     schema = f"{id_col} {id_type}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     return docs.select(id_col, text_col).mapInArrow(run, schema + ", ids binary" * with_ids)

@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopscope.llm.components import connected_components
-from shopscope.llm.staging import staged
+from shopscope.llm.staging import only_chosen, staged
 from shopscope.llm.worker_memory import make_room
 
 BITS = 64
@@ -59,17 +59,23 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int(np.packbits(2 * ones > runs, bitorder="little").view(np.uint64)[0])
 
 
+def _content(text: Column) -> Column:
+    return F.md5(F.coalesce(text, F.lit("")))
+
+
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """``(id, print)`` per document, the 64 bits as a signed number."""
+    """``(id, content, print)`` per document: the text's MD5 and the 64 bits as a signed number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make_room()
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints)], ["id", "print"])
+            columns = [batch.column(0), batch.column(2), pa.array(prints)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "content", "print"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, print long")
+    rows = docs.select(id_col, text_col, _content(F.col(text_col)))
+    return rows.mapInArrow(run, f"id {kind}, content string, print long")
 
 
 def bit_agreement(prints: DataFrame) -> np.ndarray:
@@ -217,6 +223,19 @@ def link_half_way(prints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_distance: int, **settings) -> DataFrame:
+    """``(id, content, print, root, component_id)`` per document; the root tells groups apart."""
+    marked = staged(fingerprints(docs, id_col, text_col, shingle), "simhash-prints")
+    distinct = staged(marked.groupBy("print").agg(F.min("id").alias("first_id")), "simhash-distinct")
+    roots = connected_components(link_fingerprints(distinct.select("print"), max_distance, **settings))
+    rooted = distinct.join(roots, distinct["print"] == roots["node"], "left").select(
+        "print", "first_id", F.coalesce("root", "print").alias("root")
+    )
+    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = staged(rooted.join(names, "root").select("print", "root", "component_id"), "simhash-groups")
+    return marked.join(named, "print")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -226,22 +245,21 @@ def near_duplicate_groups(
     **settings,
 ) -> DataFrame:
     """One row per document: ``id, fingerprint`` in hexadecimal, ``component_id``."""
-    marked = staged(fingerprints(docs, id_col, text_col, shingle), "simhash-prints")
-    distinct = staged(marked.groupBy("print").agg(F.min("id").alias("first_id")), "simhash-distinct")
-    roots = connected_components(link_fingerprints(distinct.select("print"), max_distance, **settings))
-    rooted = distinct.join(roots, distinct["print"] == roots["node"], "left").select(
-        "print", "first_id", F.coalesce("root", "print").alias("root")
-    )
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = staged(rooted.join(names, "root").select("print", "component_id"), "simhash-groups")
-    return marked.join(named, "print").select(
+    return _grouped(docs, id_col, text_col, shingle, max_distance, **settings).select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle: int = 3,
+    max_distance: int = 2,
+    **settings,
+) -> DataFrame:
     """The document with the smallest id of each group, with all its columns."""
-    groups = near_duplicate_groups(docs, id_col, text_col, **settings)
-    first = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("first_id"))
-    first = staged(first.distinct(), "simhash-first")
-    return docs.join(first, docs[id_col].eqNullSafe(first["first_id"]), "left_semi")
+    groups = _grouped(docs, id_col, text_col, shingle, max_distance, **settings)
+    first = groups.where(F.col("id").eqNullSafe(F.col("component_id"))).select("root", "id", "content")
+    chosen = first.groupBy("root").agg(F.min(F.struct("content", "id")).alias("first"), F.count("*").alias("rows"))
+    return only_chosen(docs, chosen.select("first.*", "rows"), id_col, _content(F.col(text_col)))

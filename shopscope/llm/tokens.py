@@ -2,74 +2,79 @@
 
 A text splits at single spaces and line breaks into stretches that the tokenizer treats
 independently: none of its pieces reaches across them. Most stretches are words seen before,
-so their ids come from a bounded cache and only new ones are encoded. Texts with longer runs
-of white space or the tokenizer's special strings, where that independence does not hold, are
-encoded as they are.
+so their ids are remembered and only new ones are encoded, without the full stop or comma after
+them. Texts with longer runs of white space or the tokenizer's special strings, where that
+independence does not hold, are encoded as they are.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+import re
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
 from shopscope.llm.worker_memory import remembered
 
-#: Stretches remembered per worker process, about 500 MB.
-REMEMBERED = 1_200_000
+#: Stretches remembered per worker process, about 160 MB, and the longest one worth it.
+REMEMBERED, LONGEST = 800_000, 100
+#: Marks that are pieces of their own after a letter.
+_MARKS = (".", ",")
 #: Cuts a text without taking a character from it; texts that hold it are encoded whole.
 _CUT = "\x1f"
+#: White space that belongs together with other white space or with the end of the text.
+_RUN = re.compile(r"[^\S\n](?:\s|$)|\n[^\S ]|\n {2}")
 
 
 class WordEncoder:
-    """Encodes texts to little-endian 32-bit ids with a tokenizer file."""
+    """Encodes texts to 32-bit ids with a tokenizer file."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes | None] = {}
+        # When half of the room is full, what was asked for since then becomes the older half, and
+        # the half before it is given up. Words that keep coming stay.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         special = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
-        self.whole = (_CUT, "\n\n", *special)
-
-    def _encode(self, texts: list[str]) -> Iterable[bytes]:
-        for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(encoding.ids, "<u4").tobytes()
+        self.whole = (_CUT, *special)
+        normalizer = self.tokenizer.normalizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for null."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known = self.known
         cut = [self._stretches(text or "") for text in texts]
-        new = list({s for stretches in cut for s in stretches or () if s not in known})
-        alone = [s for s in new if _stands_alone(s)]
-        known.update(dict.fromkeys(new))
-        known.update(zip(alone, self._encode(alone), strict=True))
-        out = []
-        for text, stretches in zip(texts, cut, strict=True):
-            ids = [known[s] for s in stretches] if stretches is not None else [None]
-            out.append(next(iter(self._encode([text]))) if None in ids else b"".join(ids))
-        return out
+        new = set().union(*filter(None, cut)).difference(self.known)
+        long = {s for s in new if len(s) > LONGEST}
+        self._learn(new - long)
+        known = self.known | dict(zip(long, self._encode(list(long)), strict=True)) if long else self.known
+        ids = [b"".join(map(known.__getitem__, s)) if s else self._encode([t])[0] for t, s in zip(texts, cut, strict=True)]
+        if len(self.known) > REMEMBERED // 2:
+            self.older, self.known = self.known, {}
+        return ids
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
     def _stretches(self, text: str) -> list[str] | None:
-        if any(s in text for s in self.whole):
+        if any(s in text for s in self.whole) or _RUN.search(text):
             return None
+        if self.ignores_case:
+            text = text.encode().lower().decode()  # A to Z only
         return text.replace(" ", _CUT + " ").replace("\n", f"{_CUT}\n{_CUT}").split(_CUT)
 
-
-def _stands_alone(stretch: str) -> bool:
-    """Whether the stretch gives the same ids alone as within its text."""
-    return stretch in ("", "\n") or not (stretch[-1].isspace() or stretch[:2].isspace())
+    def _learn(self, new: set[str]) -> None:
+        again = new & self.older.keys()
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        new -= again
+        marked = [s for s in new if s[-1:] in _MARKS and s[-2:-1].isalpha()]
+        bare = list(new.difference(marked).union([s[:-1] for s in marked], _MARKS).difference(self.known))
+        self.known.update(zip(bare, self._encode(bare), strict=True))
+        self.known.update([(s, self.known[s[:-1]] + self.known[s[-1]]) for s in marked])
 
 
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of this worker process for a tokenizer file."""
     return remembered(("words", path), lambda: WordEncoder(path))
-
-
-def batches(items: list, size: int) -> Iterable[list]:
-    """``items`` in runs of ``size``."""
-    for at in range(0, len(items), size):
-        yield items[at : at + size]

@@ -8,7 +8,7 @@ import math
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -80,6 +80,19 @@ def test_mix_comes_near_its_targets(spark):
     for x in mixed.collect():
         words[x.source] += len(x.text.split())
     assert words == taken
+    texts = {(i, t) for i, t, _ in docs}
+    shortened = [x.source for x in mixed.collect() if (x.doc_id, x.text) not in texts]
+    assert len(shortened) == len(set(shortened)), "a source gives at most one document in part"
+
+
+def test_documents_without_words_come_no_more_often_than_others(spark):
+    """A source held at three repetitions, and one without any word."""
+    docs = [(i, "w w" if i % 2 else None, "small") for i in range(400)]
+    docs += [(1000 + i, "w " * 50, "large") for i in range(400)] + [(2000, "", "blank"), (2001, None, "blank")]
+    df = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    times = Counter(x.doc_id for x in mix_documents(df, weights=(1,), max_epochs=3).collect())
+    assert {times[i] for i in range(400)} == {3}
+    assert times[2000] == times[2001] == 0
 
 
 def test_mix_of_odd_documents(odd_documents, no_documents):

@@ -66,6 +66,15 @@ def test_exact_copies_are_dropped_with_their_columns_kept(odd_documents, no_docu
     assert drop_exact_copies(no_documents).count() == 0
 
 
+def test_ids_that_repeat_with_other_texts(spark):
+    """Each text stays once, although its copy shares an id with one that stays."""
+    one, other = "one two three four five", "six seven eight nine ten eleven"
+    docs = spark.createDataFrame([(1, one), (5, one), (5, other), (9, other)], "doc_id long, text string")
+    assert sorted(drop_exact_copies(docs).collect()) == [(5, one), (9, other)]
+    docs = spark.createDataFrame([(3, one), (5, other), (5, one), (5, other)], "doc_id long, text string")
+    assert sorted(drop_near_duplicates(docs).collect()) == [(3, one), (5, other)]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     r = random.Random(5)
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 230)] + [(5, 5)]
