@@ -38,7 +38,15 @@ def _digits(text: Column, start: int, length: int) -> Column:
     return F.substring(text, start, length).try_cast("int")
 
 
-def parse_invoice_time(text: Column) -> Column:
+def parse_slashed_time(text: Column, day_first: bool = False) -> Column:
+    """Parse ``MM/dd/yyyy HH:mm``, or ``dd/MM/yyyy HH:mm`` with ``day_first``; null when invalid."""
+    month, day = (4, 1) if day_first else (1, 4)
+    parts = [(7, 4), (month, 2), (day, 2), (12, 2), (15, 2)]
+    time = F.try_make_timestamp_ntz(*[_digits(text, *part) for part in parts], F.lit(0))
+    return F.when(text.rlike(US_LAYOUT), time)
+
+
+def parse_invoice_time(text: Column, day_first: bool = False) -> Column:
     """Parse an invoice time written in either accepted layout; null when invalid.
 
     One pattern test per layout checks the exact shape; the fields are then cut out by
@@ -52,15 +60,7 @@ def parse_invoice_time(text: Column) -> Column:
         _digits(text, 15, 2),
         _digits(text, 18, 2),
     )
-    us = F.try_make_timestamp_ntz(
-        _digits(text, 7, 4),
-        _digits(text, 1, 2),
-        _digits(text, 4, 2),
-        _digits(text, 12, 2),
-        _digits(text, 15, 2),
-        F.lit(0),
-    )
-    return F.when(text.rlike(ISO_LAYOUT), iso).when(text.rlike(US_LAYOUT), us)
+    return F.when(text.rlike(ISO_LAYOUT), iso).otherwise(parse_slashed_time(text, day_first))
 
 
 def day_no(ts: Column) -> Column:

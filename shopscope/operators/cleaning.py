@@ -37,11 +37,11 @@ def require_columns(raw: DataFrame) -> DataFrame:
     return raw
 
 
-def _invoice_time(raw: DataFrame) -> Column:
+def _invoice_time(raw: DataFrame, day_first: bool = False) -> Column:
     kind = raw.schema["InvoiceDate"].dataType
     if isinstance(kind, (T.TimestampNTZType, T.TimestampType)):
         return F.col("InvoiceDate").cast("timestamp_ntz")
-    parsed = parse_invoice_time(F.col("InvoiceDate").cast("string"))
+    parsed = parse_invoice_time(F.col("InvoiceDate").cast("string"), day_first)
     if "InvoiceTime" in raw.columns:
         # Spreadsheet sources carry date cells already decoded from serial numbers.
         return F.coalesce(F.col("InvoiceTime").cast("timestamp_ntz"), parsed)
@@ -111,9 +111,12 @@ def with_rule_checks(raw: DataFrame) -> DataFrame:
     )
 
 
-def parse_invoice_dates(raw: DataFrame) -> DataFrame:
-    """Add ``invoice_ts`` (zone-free) and drop lines whose invoice time is missing or invalid."""
-    return raw.withColumn("invoice_ts", _invoice_time(raw)).filter(F.col("invoice_ts").isNotNull())
+def parse_invoice_dates(raw: DataFrame, day_first: bool = False) -> DataFrame:
+    """Add ``invoice_ts`` (zone-free) and drop lines whose invoice time is missing or invalid.
+
+    ``day_first`` reads dates with slashes as day, month, year.
+    """
+    return raw.withColumn("invoice_ts", _invoice_time(raw, day_first)).filter(F.col("invoice_ts").isNotNull())
 
 
 def require_customer(tx: DataFrame) -> DataFrame:

@@ -46,13 +46,21 @@ def _as_date(value) -> dt.date | None:
 
 
 def filter_date_range(tx: DataFrame, start_date=None, end_date=None) -> DataFrame:
-    """Keep lines with start 00:00 <= invoice_ts < end + 1 day; None means unbounded."""
+    """Keep lines with start 00:00 <= invoice_ts < end + 1 day; None means unbounded.
+
+    The same bounds go to ``invoice_month`` where the lines have it, so a table stored by month
+    is read for the months in question only.
+    """
     start, end = _as_date(start_date), _as_date(end_date)
-    ts = F.col("invoice_ts")
+    ts, by_month = F.col("invoice_ts"), "invoice_month" in tx.columns
     if start is not None:
         tx = tx.filter(ts >= ntz_literal(start))
+        if by_month:
+            tx = tx.filter(F.col("invoice_month") >= F.lit(start.replace(day=1)))
     if end is not None:
         tx = tx.filter(ts < ntz_literal(end + dt.timedelta(days=1)))
+        if by_month:
+            tx = tx.filter(F.col("invoice_month") <= F.lit(end))
     return tx
 
 

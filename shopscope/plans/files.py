@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from shopscope.plans import segmentation
 from shopscope.plans.reports import clean_lines
 from shopscope.session import new_work_dir
 from shopscope.sources.csv_export import export_segments, read_segments_csv
-from shopscope.sources.tables import read_table, write_table
+from shopscope.sources.tables import read_table, read_transactions, table_path, write_table
 from shopscope.sources.workbooks import decode_workbooks, workbook_raw_lines
 
 log = logging.getLogger(__name__)
@@ -79,21 +81,56 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(clean, f"{work}/clean_lines")
 
 
-def dashboard_per_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures of each uploaded workbook, or why it could not be loaded.
+def usable_workbooks(uploads: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
+    """``(files, raw lines)`` of a listing of workbooks, decoded once below ``work``.
 
-    Also writes the clean lines and the revenue reports of the loaded workbooks, and the files
-    set aside with the reason. A workbook without valid lines has figures of 0.
+    ``files`` names the fault of each file that is unreadable or lacks columns. Such files give no
+    lines; they are listed with the reason in the table ``quarantine``.
     """
-    work = new_work_dir(spark, "workbook_dashboards")
-    uploads = read_table(spark, data_dir, "workbook_uploads")
     decoded = write_table(decode_workbooks(uploads), f"{work}/decoded")
     status = F.when(F.col("error").isNotNull(), "unreadable").when(F.col("missing") != "", "missing columns")
     files = decoded.filter("kind = 'file'").select("path", status.alias("fault"), "missing", "error")
     faulty = files.filter("fault IS NOT NULL")
     write_table(faulty.select("path", "fault", F.coalesce("error", "missing").alias("reason")), f"{work}/quarantine")
+    return files, workbook_raw_lines(decoded.join(faulty, "path", "left_anti"), uploads)
+
+
+def load_sources(spark: SparkSession, locations: Sequence[str], work: str | None = None) -> DataFrame:
+    """Clean lines of all ``locations`` as one table, whatever format each has.
+
+    A location is a Parquet table or a ``.csv`` file of raw lines, an ``.xlsx`` workbook (or a
+    pattern such as ``uploads/*.xlsx``), or a Parquet table that lists workbooks with their path,
+    modification time and content. Workbooks that cannot be loaded are set aside with the reason.
+    """
+    work = work or new_work_dir(spark, "load_sources")
+    cleaned = []
+    for number, location in enumerate(locations):
+        if location.lower().endswith(".xlsx"):
+            lines = spark.read.format("binaryFile").load(location)
+        else:
+            lines = read_transactions(spark, [location])
+        if {"path", "content", "modificationTime"} <= set(lines.columns):
+            files, lines = usable_workbooks(lines, f"{work}/workbooks-{number}")
+            if faulty := files.filter("fault IS NOT NULL").count():
+                log.warning("%s: set aside %d workbooks, see %s/workbooks-%d/quarantine", location, faulty, work, number)
+        cleaned.append(cleaning.clean_transactions(lines))
+    return write_table(reduce(DataFrame.union, cleaned), f"{work}/clean_lines")
+
+
+def load_mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered lines and all uploaded workbooks in one table of clean lines."""
+    tables = ("invoice_lines", "workbook_files", "workbook_uploads")
+    return load_sources(spark, [table_path(data_dir, name) for name in tables])
 
-    lines = workbook_raw_lines(decoded.join(faulty, "path", "left_anti"), uploads)
+
+def dashboard_per_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures of each uploaded workbook, or why it could not be loaded.
+
+    Also writes the clean lines and the revenue reports of the loaded workbooks, and the files
+    set aside with the reason. A workbook without valid lines has figures of 0.
+    """
+    work = new_work_dir(spark, "workbook_dashboards")
+    files, lines = usable_workbooks(read_table(spark, data_dir, "workbook_uploads"), work)
     lines = apply_filters(write_table(cleaning.clean_transactions(lines), f"{work}/clean_lines"))
     write_table(sales.revenue_breakdowns(lines, "source_file"), f"{work}/reports")
     figures = files.join(sales.kpis_by(lines, "source_file").withColumnRenamed("source_file", "path"), "path", "left")

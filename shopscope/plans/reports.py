@@ -8,14 +8,19 @@ are the dashboard's: every country, the whole date span, no search, no minimum.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopscope.operators import baskets, cleaning, filters, profiling, sales
+from shopscope.functions.dates import US_LAYOUT
+from shopscope.operators import baskets, cleaning, date_layouts, filters, period_summary, profiling, sales
 from shopscope.operators.filters import Filters
 from shopscope.session import checkpointed, new_work_dir
 from shopscope.sources.tables import read_transactions, table_path, write_table
 
+log = logging.getLogger(__name__)
+
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw invoice lines of a data folder (first of the usual locations that exists)."""
@@ -241,3 +246,29 @@ def describe_by_country(spark: SparkSession, data_dir: str, setting: Filters | N
 def correlation_matrix(spark: SparkSession, data_dir: str, setting: Filters | None = None) -> DataFrame:
     """Pairwise Pearson correlations of the numeric columns."""
     return profiling.correlation_matrix(filtered_lines(spark, data_dir, setting))
+
+
+def kpis_for_any_period(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Headline figures and quartiles of every span of months, from a saved monthly summary."""
+    path = target or f"{new_work_dir(spark, 'month_summary')}/months"
+    summary = write_table(period_summary.summarize_months(filtered_lines(spark, data_dir)), path)
+    return period_summary.every_period_kpis(summary)
+
+
+def load_by_date_layout(raw: DataFrame, day_first: bool | None = None, target: str | None = None) -> DataFrame:
+    """Clean lines of deliveries whose files write dates with slashes day first or month first.
+
+    Each file's layout is told from all its dates, unless ``day_first`` sets it for all. Below
+    ``target``, ``layouts`` reports what was found, and ``ambiguous`` holds the lines whose dates
+    fit both layouts equally.
+    """
+    work = target or new_work_dir(raw.sparkSession, "date_layouts")
+    layouts = write_table(date_layouts.detect_layouts(cleaning.require_columns(raw)), f"{work}/layouts")
+    if day_first is not None:
+        layouts = layouts.withColumn("layout", F.lit(date_layouts.DAY_FIRST if day_first else date_layouts.MONTH_FIRST))
+    unclear = layouts.where(F.col("layout") == date_layouts.AMBIGUOUS)
+    if examples := [r["source_file"] for r in unclear.limit(5).collect()]:
+        log.warning("the layout of dates is unclear in files such as %s", ", ".join(map(str, examples)))
+    held = raw.join(unclear.select(F.col("source_file").alias("SourceFile")), "SourceFile", "left_semi")
+    write_table(held.where(F.col("InvoiceDate").rlike(US_LAYOUT)), f"{work}/ambiguous")
+    return write_table(cleaning.clean_transactions(date_layouts.read_by_layout(raw, layouts)), f"{work}/clean_lines")

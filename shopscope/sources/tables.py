@@ -25,19 +25,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _read(spark: SparkSession, path: str, fmt: str | None, options: dict[str, str]) -> DataFrame:
+    name = path.rstrip("/").lower()
+    if (fmt or name).endswith("xlsx"):
+        from shopscope.sources.workbooks import read_workbooks  # it imports this package
+
+        return read_workbooks(spark, path)
+    if fmt is None and name.endswith((".csv", ".csv.gz")):
+        return spark.read.options(**{"header": "true", "escape": '"', **options}).csv(path)
+    return spark.read.format(fmt or "parquet").options(**options).load(path)
+
+
 def read_transactions(
     spark: SparkSession,
     candidates: Sequence[str],
-    fmt: str = "parquet",
+    fmt: str | None = None,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Read the first candidate location that exists; fail if none does."""
+    """Read the first candidate location that exists; fail if none does.
+
+    Without ``fmt`` a location's ending tells its format: ``.csv`` (with a header), ``.xlsx``, or
+    else Parquet. ``fmt="xlsx"`` reads a folder of workbooks.
+    """
     if isinstance(candidates, str):
         candidates = [candidates]
     tried = []
     for path in candidates:
         try:
-            return spark.read.format(fmt).options(**(options or {})).load(path)
+            return _read(spark, path, fmt, options or {})
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
