@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscope.functions.dates import US_LAYOUT
-from shopscope.operators import baskets, cleaning, date_layouts, filters, period_summary, profiling, sales
+from shopscope.operators import baskets, cancellations, cleaning, date_layouts, filters, period_summary, profiling, sales
 from shopscope.operators.filters import Filters
 from shopscope.session import checkpointed, new_work_dir
 from shopscope.sources.tables import read_transactions, table_path, write_table
@@ -272,3 +272,15 @@ def load_by_date_layout(raw: DataFrame, day_first: bool | None = None, target: s
     held = raw.join(unclear.select(F.col("source_file").alias("SourceFile")), "SourceFile", "left_semi")
     write_table(held.where(F.col("InvoiceDate").rlike(US_LAYOUT)), f"{work}/ambiguous")
     return write_table(cleaning.clean_transactions(date_layouts.read_by_layout(raw, layouts)), f"{work}/clean_lines")
+
+
+def cancelled_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cancelled line with the purchase it most likely takes back."""
+    raw = raw_lines(spark, data_dir)
+    return cancellations.cancelled_purchases(cancellations.cancelled_lines(raw), cleaning.clean_transactions(raw))
+
+
+def monthly_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue less repeated deliveries and cancellations."""
+    raw = raw_lines(spark, data_dir)
+    return cancellations.monthly_net_revenue(cleaning.clean_transactions(raw), cancellations.cancelled_lines(raw))

@@ -268,3 +268,41 @@ parts AS (
 )
 SELECT breakdown, CAST(revenue AS DECIMAL(38, 4)) AS revenue, revenue = (SELECT total FROM t) AS matches
 FROM parts"""
+
+# Clean lines and, with the sign of the quantity turned, cancelled lines.
+_RETURNED_CTE = CLEAN_LINES_CTE + """,
+returned_lines AS (SELECT * REPLACE (-CAST(Quantity AS BIGINT) AS Quantity) FROM invoice_lines),""" + (
+    CLEAN_LINES_CTE.replace("invoice_lines", "returned_lines")
+    .replace("checked", "checked_returns")
+    .replace("clean", "cancelled")
+    .replace("filtered", "filtered_returns")
+)
+
+CANCELLED_PURCHASES_SQL = "WITH" + _RETURNED_CTE + """,
+sold AS (
+    SELECT customer_id, stock_code, invoice_ts, min(invoice_no) AS purchase_invoice_no
+    FROM clean GROUP BY ALL
+)
+SELECT c.invoice_no, c.stock_code, c.customer_id, c.unit_price, c.invoice_ts AS cancelled_ts,
+       CAST(c.quantity AS BIGINT) AS units, CAST(c.line_total AS DECIMAL(38, 4)) AS value,
+       s.invoice_ts AS purchase_ts, s.purchase_invoice_no
+FROM cancelled c ASOF LEFT JOIN sold s
+  ON c.customer_id = s.customer_id AND c.stock_code = s.stock_code AND c.invoice_ts >= s.invoice_ts"""
+
+MONTHLY_NET_REVENUE_SQL = "WITH" + _RETURNED_CTE + """,
+all_lines AS (
+    SELECT * EXCLUDE (source_file, received_at), true AS sale FROM clean WHERE invoice_no IS NOT NULL
+    UNION ALL
+    SELECT * EXCLUDE (source_file, received_at), false FROM cancelled WHERE invoice_no IS NOT NULL
+),
+distinct_lines AS (SELECT DISTINCT * FROM all_lines),
+reported AS (SELECT invoice_month, sum(line_total) AS amount FROM all_lines WHERE sale GROUP BY 1),
+once AS (
+    SELECT invoice_month, coalesce(sum(line_total) FILTER (WHERE sale), 0) AS sold,
+           coalesce(sum(line_total) FILTER (WHERE NOT sale), 0) AS returned
+    FROM distinct_lines GROUP BY 1
+)
+SELECT invoice_month, CAST(coalesce(amount, 0) AS DECIMAL(38, 4)) AS reported,
+       CAST(coalesce(amount, 0) - sold AS DECIMAL(38, 4)) AS repeated,
+       CAST(returned AS DECIMAL(38, 4)) AS cancelled, CAST(sold - returned AS DECIMAL(38, 4)) AS net
+FROM once LEFT JOIN reported USING (invoice_month)"""

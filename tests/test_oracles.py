@@ -43,6 +43,8 @@ REPORT_CHECKS = [
     (reports.revenue_reconciliation, reports_sql.REVENUE_RECONCILIATION_SQL),
     (reports.products_bought_together, reports_sql.BOUGHT_TOGETHER_SQL),
     (reports.customer_retention, reports_sql.CUSTOMER_RETENTION_SQL),
+    (reports.cancelled_purchases, reports_sql.CANCELLED_PURCHASES_SQL),
+    (reports.monthly_net_revenue, reports_sql.MONTHLY_NET_REVENUE_SQL),
 ]
 
 SEGMENT_CHECKS = [
