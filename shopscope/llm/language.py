@@ -225,7 +225,7 @@ def predict_languages(
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 texts = part.column(1).to_pylist()
-                some = np.array([bool(text and _WORD.search(text)) for text in texts]) & bool(model_languages)
+                some = np.array([any(map(str.isalpha, text or "")) for text in texts]) & bool(model_languages)
                 best, score = np.full(len(texts), model_languages), np.zeros(len(texts))
                 if some.any():
                     logs = shared.value.score([text for text, s in zip(texts, some, strict=True) if s])

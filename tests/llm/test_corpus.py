@@ -153,6 +153,14 @@ def test_languages_of_held_out_documents(spark, small_dir, odd_documents, no_doc
     assert {x.lang_pred for x in language.predict_languages(odd_documents, nothing).collect()} == {"und"}
 
 
+def test_signs_that_are_no_letters_have_no_language(spark):
+    rows = [(i, "the cat and the dog", "en") for i in range(9)] + [(99, "½ ² ① 12", "fr")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    with open(jobs.tokenizer_file("byte_bpe_50k.tiktoken")) as file:
+        model = language.learn_languages(docs, file.read())
+    assert {x.doc_id for x in language.predict_languages(docs, model).collect() if x.lang_pred == "und"} == {99}
+
+
 def test_forward_pass_sums_all_segmentations():
     pieces = [b" ", b"a", b"b", b"ab", b" a", b" ab", b"ababababa", b" abababab", b"babababababb"]
     ranks = "\n".join(f"{base64.b64encode(p).decode()} {i}" for i, p in enumerate(pieces))
