@@ -40,38 +40,36 @@ def batch_order(raw: DataFrame) -> DataFrame:
     return raw.groupBy("SourceFile").agg(F.min("ReceivedAt").alias("first_seen"))
 
 
-def pending_batches(order: DataFrame, log: CommitLog, limit: int) -> list[str]:
+def pending_batches(order: DataFrame, log: CommitLog, limit: int) -> DataFrame:
     """The next ``limit`` uncommitted delivery files of ``order``, in arrival order."""
     done = log.committed_batches().withColumnRenamed("batch", "SourceFile")
     pending = order.join(done, "SourceFile", "left_anti")
-    rows = pending.orderBy("first_seen", "SourceFile").limit(limit).collect()
-    return [r["SourceFile"] for r in rows]
+    return pending.orderBy("first_seen", "SourceFile").limit(limit).select("SourceFile")
 
 
 def run_batches(
     raw: DataFrame,
     log: CommitLog,
-    step_fn: Callable[[DataFrame, int, list[str]], tuple[str, dict]],
+    step_fn: Callable[[DataFrame, int], tuple[str, dict]],
     batches_per_commit: int = 5000,
     max_steps: int | None = None,
 ) -> int:
     """Feed uncommitted batches to ``step_fn`` in order, committing after each step.
 
-    ``step_fn(raw_of_batches, step, names)`` writes its output and returns
-    ``(folder, meta)`` to record. ``max_steps`` stops early, as an interrupted run
-    would; calling again resumes at the first uncommitted batch. The arrival order of
-    the delivery files (one small row per file) is computed once per run. Returns steps run.
+    ``step_fn(raw_of_batches, step)`` writes its output and returns ``(folder, meta)`` to
+    record. ``max_steps`` stops early, as an interrupted run would; calling again resumes at
+    the first uncommitted batch. The arrival order of the delivery files (one small row per
+    file) is computed once per run, and every step reads the raw lines once. Returns steps run.
     """
     order = checkpointed(batch_order(raw))
     steps = 0
     while max_steps is None or steps < max_steps:
-        names = pending_batches(order, log, batches_per_commit)
-        if not names:
+        batches = checkpointed(pending_batches(order, log, batches_per_commit))
+        if batches.isEmpty():
             break
         step = log.last_step() + 1
-        part = raw.filter(F.col("SourceFile").isin(names))
-        folder, meta = step_fn(part, step, names)
-        log.commit(step, names, folder, meta)
+        folder, meta = step_fn(raw.join(batches, "SourceFile", "left_semi"), step)
+        log.commit_batches(step, batches.withColumnRenamed("SourceFile", "batch"), folder, meta)
         steps += 1
     return steps
 
@@ -81,7 +79,7 @@ def append_clean_batches(
 ) -> int:
     """Append each delivery file's clean lines to the table at ``log.root`` once."""
 
-    def step_fn(part: DataFrame, step: int, names: list[str]):
+    def step_fn(part: DataFrame, step: int):
         folder = log.new_folder(step)
         clean_transactions(part).write.parquet(folder)
         return folder, {}
@@ -129,7 +127,7 @@ def merge_customer_totals(
             return spark.createDataFrame([], INVOICE_PAIRS_SCHEMA)
         return spark.read.schema(INVOICE_PAIRS_SCHEMA).parquet(*folders)
 
-    def step_fn(part: DataFrame, step: int, names: list[str]):
+    def step_fn(part: DataFrame, step: int):
         clean = clean_transactions(part)
         pairs_dir = log.new_folder(step, "pairs")
         new_pairs = (

@@ -41,7 +41,7 @@ def sales_kpis(tx: DataFrame) -> DataFrame:
     )
 
 
-def approx_sales_kpis(tx: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_sales_kpis(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact revenue with HyperLogLog++ distinct counts of orders and customers."""
     totals = tx.agg(
         F.coalesce(F.sum("line_total").cast(MONEY), zero()).alias("revenue"),
@@ -72,7 +72,7 @@ def kpis_by(tx: DataFrame, key: str) -> DataFrame:
     )
 
 
-def approx_country_customers(tx: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_country_customers(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per country: exact revenue, approximate distinct customers and orders."""
     return (
         tx.filter(F.col("country").isNotNull())

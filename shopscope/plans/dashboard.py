@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopscope.operators import filters, profiling, sales, segments
 from shopscope.operators.filters import Filters
+from shopscope.operators.rfm import TooFewCustomersError
 from shopscope.plans import segmentation
 from shopscope.plans.reports import clean_lines
 from shopscope.session import new_work_dir
@@ -62,9 +63,12 @@ def dashboard_refresh(
 
     def segment():
         seg_lines = filtered if use_filtered and not empty else clean
-        segs = write_table(
-            segmentation.segment_customers_of(seg_lines, k, log_monetary), f"{work}/segments"
-        )
+        try:
+            found = segmentation.segment_customers_of(seg_lines, k, log_monetary)
+        except TooFewCustomersError as refused:
+            log.warning("the dashboard has no segments: %s", refused)
+            return
+        segs = write_table(found, f"{work}/segments")
         write_table(segments.segment_summary(segs), f"{work}/reports/segment_summary")
         export_segments(segs, f"{work}/customer_segments.csv")
 

@@ -27,7 +27,7 @@ def incremental_clean_by_batch(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    batches_per_commit: int = 250,
+    batches_per_commit: int = 5000,
     max_steps: int | None = None,
 ) -> DataFrame:
     """Append each delivery file's clean lines once; rerunning resumes where it stopped."""
@@ -40,7 +40,7 @@ def upsert_customer_rfm(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    batches_per_commit: int = 250,
+    batches_per_commit: int = 5000,
     max_steps: int | None = None,
 ) -> DataFrame:
     """Merge delivery files into per-customer purchase totals, each file exactly once."""
@@ -63,12 +63,14 @@ def segment_changes(spark: SparkSession, data_dir: str, target: str | None = Non
     """Customers whose segment changed with the latest month: old and new segment.
 
     Merges two reproducible runs into a customer segment table, the first without the latest
-    month, the second with it. A run with too few customers merges nothing.
+    month, the second with it. Runs go by their latest month, so a table that is kept merges every
+    month once. A run with too few customers merges nothing.
     """
     table = CommitLog(spark, target or new_work_dir(spark, "segment_changes"))
     lines = clean_lines(spark, data_dir)
     runs = []
-    for run_id, part in (("earlier", segmentation.lines_before_latest_month(lines)), ("latest", lines)):
+    for part in (segmentation.lines_before_latest_month(lines), lines):
+        run_id = f"until {part.agg(F.max('invoice_month')).first()[0]}"
         try:
             run = checkpointed(segments.label_segments(segmentation.exactly_clustered(rfm.rfm_table(part))))
         except rfm.TooFewCustomersError as refused:

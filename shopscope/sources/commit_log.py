@@ -56,9 +56,18 @@ class CommitLog:
 
     def commit(self, step: int, batches: list[str], folder: str, meta: dict | None = None) -> None:
         """Record that ``step`` consumed ``batches`` and produced ``folder``."""
-        rows = [(step, b, folder, json.dumps(meta or {})) for b in (batches or [""])]
-        entry = self.spark.createDataFrame(rows, ENTRY_SCHEMA).coalesce(1)
-        entry.write.mode("errorifexists").json(f"{self.log_dir}/{step:08d}")
+        names = self.spark.createDataFrame([(b,) for b in batches or [""]], "batch string")
+        self.commit_batches(step, names, folder, meta)
+
+    def commit_batches(self, step: int, batches: DataFrame, folder: str, meta: dict | None = None) -> None:
+        """The same for any number of batches, given as a table with a column ``batch``."""
+        entry = batches.select(
+            F.lit(step).cast("bigint").alias("step"),
+            "batch",
+            F.lit(folder).alias("folder"),
+            F.lit(json.dumps(meta or {})).alias("meta"),
+        )
+        entry.coalesce(1).write.mode("errorifexists").json(f"{self.log_dir}/{step:08d}")
 
     def committed_batches(self) -> DataFrame:
         return self.entries().select(F.col("batch")).filter(F.col("batch") != "").distinct()

@@ -190,3 +190,38 @@ def test_dashboard_per_workbook_sets_faulty_files_aside(spark, scratch_dir):
         "page": ("unreadable", None, None, None, None, None),
         "empty": ("unreadable", None, None, None, None, None),
     }
+
+
+def test_sources_of_every_format_load_into_one_table(spark, scratch_dir):
+    from shopscope.plans.files import load_sources
+
+    header = "InvoiceNo string, StockCode string, Description string, Quantity int, InvoiceDate string, UnitPrice double"
+    raw = spark.createDataFrame(
+        [("1", "A", 'a "red", MUG', 2, "2023-01-02 03:04:00", 1.5, 7.0, "France")], f"{header}, CustomerID double, Country string"
+    )
+    raw.write.parquet(f"{scratch_dir}/lines")
+    raw.write.options(header="true", escape='"').csv(f"{scratch_dir}/lines.csv")
+    with open(f"{scratch_dir}/a.xlsx", "wb") as fh:
+        fh.write(_xlsx(ROWS))
+    uploads = [("u/b.xlsx", dt.datetime(2023, 1, 1), _xlsx(ROWS)), ("u/cut.xlsx", dt.datetime(2023, 1, 1), _xlsx(ROWS)[:99])]
+    uploads = spark.createDataFrame(uploads, "path string, modificationTime timestamp, content binary")
+    uploads.write.parquet(f"{scratch_dir}/uploads")
+    names = ["lines", "lines.csv", "a.xlsx", "uploads"]
+    for order in (names, names[::-1]):
+        work = f"{scratch_dir}/{order[0]}-first"
+        loaded = load_sources(spark, [f"{scratch_dir}/{name}" for name in order], work).collect()
+        assert sorted(r["invoice_no"] for r in loaded) == ["1", "1", "1001", "1001"]
+        assert {r["description"] for r in loaded} == {'a "red", MUG', "RED MUG"}
+        faults = spark.read.parquet(f"{work}/workbooks-{order.index('uploads')}/quarantine").collect()
+        assert [(r["path"], r["fault"]) for r in faults] == [("u/cut.xlsx", "unreadable")]
+
+
+def test_candidates_of_any_format(spark, scratch_dir):
+    from shopscope.sources.tables import read_transactions
+
+    with open(f"{scratch_dir}/a.xlsx", "wb") as fh:
+        fh.write(_xlsx(ROWS))
+    spark.createDataFrame([("9", "x")], "InvoiceNo string, Country string").write.option("header", True).csv(f"{scratch_dir}/b.csv")
+    missing = f"{scratch_dir}/none"
+    assert read_transactions(spark, [missing, f"{scratch_dir}/a.xlsx", f"{scratch_dir}/b.csv"]).count() == 4
+    assert read_transactions(spark, [f"{missing}.xlsx", f"{scratch_dir}/b.csv"]).first()["InvoiceNo"] == "9"

@@ -62,3 +62,29 @@ def test_dashboard_refresh_returns_headline_figures(spark, small_dir, scratch_di
     assert_same_rows(spark_rows(out), duck_rows(duck(small_dir), reports_sql.SALES_KPIS_SQL))
     for name in ["monthly_revenue", "weekday_hour_revenue", "preview", "correlation_matrix", "segment_summary"]:
         assert spark.read.parquet(f"{scratch_dir}/dash/reports/{name}").count() > 0
+
+
+def test_segment_changes_month_after_month(spark, small_dir, scratch_dir):
+    """The second call sees one month more and merges only that."""
+    from shopscope.plans.reports import clean_lines, raw_lines
+
+    raw = raw_lines(spark, small_dir)
+    latest = clean_lines(spark, small_dir).agg(F.max("invoice_month")).first()[0]
+    before = raw.where(~F.coalesce(F.col("InvoiceDate") >= str(latest), F.lit(False)) | F.col("InvoiceDate").contains("/"))
+    before.write.parquet(f"{scratch_dir}/first/invoice_lines.parquet")
+    target = f"{scratch_dir}/segments"
+    incremental.segment_changes(spark, f"{scratch_dir}/first", target).count()
+    first = {r["batch"] for r in CommitLog(spark, target).committed_batches().collect()}
+    incremental.segment_changes(spark, small_dir, target).count()
+    both = {r["batch"] for r in CommitLog(spark, target).committed_batches().collect()}
+    assert f"until {latest}" in both and first <= both
+
+
+def test_dashboard_of_few_customers_has_all_other_reports(spark, small_dir, scratch_dir, caplog):
+    from shopscope.operators.filters import Filters
+
+    few = Filters(country="Norway")
+    kpis = dashboard.dashboard_refresh(spark, small_dir, few, use_filtered=True, target=scratch_dir).first()
+    assert 0 < kpis["customers"] < 5
+    assert "no segments" in caplog.text
+    assert spark.read.parquet(f"{scratch_dir}/reports/correlation_matrix").count() > 0

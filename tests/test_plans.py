@@ -8,7 +8,7 @@ import io
 import pytest
 
 from shopscope.operators import filters
-from shopscope.plans import reports
+from shopscope.plans import incremental, reports
 
 
 def plan_of(df) -> str:
@@ -68,3 +68,13 @@ def test_zero_minimum_needs_no_invoice_aggregation(spark, small_dir):
 
 def test_weekday_table_is_a_broadcast_of_seven_rows(spark, small_dir):
     assert "BroadcastHashJoin" in plan_of(reports.weekday_revenue(spark, small_dir))
+
+
+def test_dates_prune_the_months_of_a_stored_table(spark, small_dir, scratch_dir):
+    incremental.write_clean_by_month(spark, small_dir, scratch_dir)
+    stored = incremental.read_clean_by_month(spark, scratch_dir)
+    some = filters.filter_date_range(stored, "2022-03-15", "2022-04-02")
+    assert "PartitionFilters: [isnotnull(invoice_month" in plan_of(some)
+    plain = stored.where("invoice_ts >= '2022-03-15' AND invoice_ts < '2022-04-03'")
+    assert sorted(map(str, some.collect())) == sorted(map(str, plain.collect()))
+    assert some.count() > 0
