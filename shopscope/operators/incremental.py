@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopscope.session import checkpointed
@@ -96,6 +96,39 @@ def read_committed(log: CommitLog, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders)
 
 
+#: Parts of a merged table by a hash of its key; a merge writes only those it changes.
+BUCKETS = 16
+
+
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def changed_buckets(rows: DataFrame, keys: list[str], buckets: int) -> set[int]:
+    if buckets == 1:
+        return set() if rows.isEmpty() else {0}
+    return {r[0] for r in rows.select(bucket_of(keys, buckets)).distinct().collect()}
+
+
+def read_merged(log: CommitLog, schema: str, only: set[int] | None = None) -> DataFrame:
+    """A merged table, or ``only`` some of its buckets, each as its latest merge left it."""
+    versions = log.latest()[2].get("versions", {})
+    folders = [f"{folder}/bucket={b}" for b, folder in versions.items() if only is None or int(b) in only]
+    if not folders:
+        return log.spark.createDataFrame([], schema)
+    return log.spark.read.schema(schema).parquet(*folders)
+
+
+def write_merged(log: CommitLog, rows: DataFrame, keys: list[str], buckets: int, step: int, changed: set[int]) -> dict:
+    """Write the ``changed`` buckets to a new folder; returns where every bucket now lies."""
+    folder = log.new_folder(step)
+    placed = rows.withColumn("bucket", bucket_of(keys, buckets))
+    if buckets > 1:
+        placed = placed.repartition("bucket")
+    placed.write.partitionBy("bucket").parquet(folder)
+    return log.latest()[2].get("versions", {}) | {str(b): folder for b in changed}
+
+
 CUSTOMER_TOTALS_SCHEMA = (
     "customer_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, frequency bigint, "
     "monetary decimal(38,4), lines bigint"
@@ -108,47 +141,47 @@ def merge_customer_totals(
 ) -> int:
     """Merge each delivery file into per-customer totals, exactly once per file.
 
-    The customer table is rewritten as a new version per step (copy on write). Distinct
-    invoices are exact across batches: the (customer, invoice) pairs already counted are
-    kept in an append-only side table, and a step counts only pairs it has not seen.
+    Customers lie in buckets, and a step reads and writes only the buckets of the customers it
+    brings. Distinct invoices are exact across batches: the (customer, invoice) pairs already
+    counted are kept in an append-only side table, and a step counts only pairs it has not seen.
     """
     spark = raw.sparkSession
 
-    def latest_totals() -> DataFrame:
-        _, folder, meta = log.latest()
-        if folder is None:
-            return spark.createDataFrame([], CUSTOMER_TOTALS_SCHEMA)
-        return spark.read.schema(CUSTOMER_TOTALS_SCHEMA).parquet(meta["customers"])
-
-    def all_pairs() -> DataFrame:
-        entries = log.entries().select("meta").distinct().collect()
-        folders = sorted({json.loads(r["meta"])["pairs"] for r in entries})
+    def known_pairs(changed: set[int]) -> DataFrame:
+        metas = log.entries().where("meta IS NOT NULL").select("meta").collect()
+        folders = sorted(json.loads(r["meta"])["pairs"] for r in metas)
         if not folders:
             return spark.createDataFrame([], INVOICE_PAIRS_SCHEMA)
-        return spark.read.schema(INVOICE_PAIRS_SCHEMA).parquet(*folders)
+        reader = spark.read.schema(f"{INVOICE_PAIRS_SCHEMA}, step string, bucket int")
+        pairs = reader.option("basePath", f"{log.root.rstrip('/')}/pairs").parquet(*folders)
+        return pairs.where(F.col("bucket").isin(*changed)).select("customer_id", "invoice_no")
 
     def step_fn(part: DataFrame, step: int):
         clean = clean_transactions(part)
+        batch = checkpointed(
+            clean.groupBy("customer_id").agg(
+                F.min("invoice_ts").alias("_first"),
+                F.max("invoice_ts").alias("_last"),
+                F.sum("line_total").alias("_spend"),
+                F.count(F.lit(1)).alias("_lines"),
+            )
+        )
+        changed = changed_buckets(batch, ["customer_id"], BUCKETS)
         pairs_dir = log.new_folder(step, "pairs")
         new_pairs = (
             clean.filter(F.col("invoice_no").isNotNull())
             .select("customer_id", "invoice_no")
             .distinct()
-            .join(all_pairs(), ["customer_id", "invoice_no"], "left_anti")
+            .join(known_pairs(changed), ["customer_id", "invoice_no"], "left_anti")
         )
-        new_pairs.write.parquet(pairs_dir)
+        placed = new_pairs.withColumn("bucket", bucket_of(["customer_id"], BUCKETS))
+        placed.repartition("bucket", F.pmod(F.xxhash64("invoice_no"), F.lit(8))).write.partitionBy("bucket").parquet(pairs_dir)
         fresh = (
-            spark.read.schema(INVOICE_PAIRS_SCHEMA).parquet(pairs_dir)
+            spark.read.schema(f"{INVOICE_PAIRS_SCHEMA}, bucket int").parquet(pairs_dir)
             .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_new_invoices"))
         )
-        batch = clean.groupBy("customer_id").agg(
-            F.min("invoice_ts").alias("_first"),
-            F.max("invoice_ts").alias("_last"),
-            F.sum("line_total").alias("_spend"),
-            F.count(F.lit(1)).alias("_lines"),
-        ).join(fresh, "customer_id", "left")
-        old = latest_totals()
-        merged = old.join(batch, "customer_id", "full_outer").select(
+        old = read_merged(log, CUSTOMER_TOTALS_SCHEMA, changed)
+        merged = old.join(batch.join(fresh, "customer_id", "left"), "customer_id", "full_outer").select(
             "customer_id",
             F.least("first_ts", "_first").alias("first_ts"),
             F.greatest("last_ts", "_last").alias("last_ts"),
@@ -156,9 +189,8 @@ def merge_customer_totals(
             (F.coalesce("monetary", F.lit(0)) + F.coalesce("_spend", F.lit(0))).cast(MONEY).alias("monetary"),
             (F.coalesce("lines", F.lit(0)) + F.coalesce("_lines", F.lit(0))).cast("bigint").alias("lines"),
         )
-        customers_dir = log.new_folder(step, "customers")
-        merged.write.parquet(customers_dir)
-        return customers_dir, {"customers": customers_dir, "pairs": pairs_dir}
+        versions = write_merged(log, merged, ["customer_id"], BUCKETS, step, changed)
+        return pairs_dir, {"versions": versions, "pairs": pairs_dir}
 
     return run_batches(raw, log, step_fn, batches_per_commit, max_steps)
 
@@ -172,24 +204,27 @@ def read_latest_version(log: CommitLog, schema) -> DataFrame:
 
 
 def merge_by_key(
-    log: CommitLog, run: DataFrame, key: str | list[str], run_id: str, schema: str
+    log: CommitLog, run: DataFrame, key: str | list[str], run_id: str, schema: str, buckets: int = BUCKETS
 ) -> bool:
-    """Upsert ``run`` into the latest version by ``key``; a committed run id is a no-op.
+    """Upsert ``run`` into the merged table by ``key``; a committed run id is a no-op.
 
     Rows whose key is in the run are replaced (keys compared null-safely), new keys are
-    inserted, other rows are left as they were. Returns whether a version was committed.
+    inserted, other rows are left as they were, and buckets without any of the run's keys are
+    neither read nor written. A table keeps the ``buckets`` of its first merge. Returns whether
+    anything was committed.
     """
     keys = [key] if isinstance(key, str) else list(key)
     done = log.committed_batches().filter(F.col("batch") == run_id).limit(1).count()
     if done:
         return False
-    old = read_latest_version(log, schema)
+    buckets = log.latest()[2].get("buckets", buckets)
+    changed = changed_buckets(run, keys, buckets)
+    old = read_merged(log, schema, changed)
     incoming = run.select(*old.columns)
     replaced = incoming.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
     cond = [old[k].eqNullSafe(replaced[f"_k_{k}"]) for k in keys]
     merged = old.join(replaced, cond, "left_anti").unionByName(incoming)
     step = log.last_step() + 1
-    folder = log.new_folder(step)
-    merged.write.parquet(folder)
-    log.commit(step, [run_id], folder)
+    versions = write_merged(log, merged, keys, buckets, step, changed)
+    log.commit(step, [run_id], next(iter(versions.values()), ""), {"versions": versions, "buckets": buckets})
     return True

@@ -46,7 +46,7 @@ def upsert_customer_rfm(
     """Merge delivery files into per-customer purchase totals, each file exactly once."""
     log = CommitLog(spark, target or new_work_dir(spark, "customer_totals"))
     incremental.merge_customer_totals(raw_lines(spark, data_dir), log, batches_per_commit, max_steps)
-    return incremental.read_latest_version(log, incremental.CUSTOMER_TOTALS_SCHEMA)
+    return incremental.read_merged(log, incremental.CUSTOMER_TOTALS_SCHEMA)
 
 
 def upsert_customer_segments(
@@ -56,7 +56,7 @@ def upsert_customer_segments(
     log = CommitLog(spark, target or new_work_dir(spark, "customer_segments"))
     run = checkpointed(segmentation.segment_customers_of(clean_lines(spark, data_dir)))
     incremental.merge_by_key(log, run, "customer_id", run_id or f"run-{uuid.uuid4().hex}", SEGMENTS_SCHEMA)
-    return incremental.read_latest_version(log, SEGMENTS_SCHEMA)
+    return incremental.read_merged(log, SEGMENTS_SCHEMA)
 
 
 def segment_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

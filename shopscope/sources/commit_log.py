@@ -60,21 +60,25 @@ class CommitLog:
         self.commit_batches(step, names, folder, meta)
 
     def commit_batches(self, step: int, batches: DataFrame, folder: str, meta: dict | None = None) -> None:
-        """The same for any number of batches, given as a table with a column ``batch``."""
-        entry = batches.select(
+        """The same for any number of batches, given as a table with a column ``batch``.
+
+        Only the first of a step's rows has its ``meta``.
+        """
+        first = F.monotonically_increasing_id() == 0
+        entry = batches.coalesce(1).select(
             F.lit(step).cast("bigint").alias("step"),
             "batch",
             F.lit(folder).alias("folder"),
-            F.lit(json.dumps(meta or {})).alias("meta"),
+            F.when(first, F.lit(json.dumps(meta or {}))).alias("meta"),
         )
-        entry.coalesce(1).write.mode("errorifexists").json(f"{self.log_dir}/{step:08d}")
+        entry.write.mode("errorifexists").json(f"{self.log_dir}/{step:08d}")
 
     def committed_batches(self) -> DataFrame:
         return self.entries().select(F.col("batch")).filter(F.col("batch") != "").distinct()
 
     def latest(self) -> tuple[int, str | None, dict]:
         """(step, folder, meta) of the most recent step, or (-1, None, {})."""
-        rows = self.entries().orderBy(F.col("step").desc()).limit(1).collect()
+        rows = self.entries().where("meta IS NOT NULL").orderBy(F.col("step").desc()).limit(1).collect()
         if not rows:
             return -1, None, {}
         return int(rows[0]["step"]), rows[0]["folder"], json.loads(rows[0]["meta"] or "{}")

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopscope.functions.dates import ntz_literal, whole_days_between
 from shopscope.operators.cleaning import clean_transactions
-from shopscope.operators.incremental import merge_by_key, read_latest_version
+from shopscope.operators.incremental import BUCKETS, merge_by_key, read_merged
 from shopscope.schema import MONEY, RAW_SCHEMA
 from shopscope.sources.commit_log import CommitLog
 from shopscope.session import checkpointed
@@ -56,19 +56,19 @@ def start_clean_lines(raw: DataFrame, sink: str, checkpoint: str, once: bool = T
 class SnapshotMerge:
     """A ``foreachBatch`` sink that upserts each micro-batch into a versioned table."""
 
-    def __init__(self, table: str, keys: list[str], schema: str):
-        self.table, self.keys, self.schema = table, keys, schema
+    def __init__(self, table: str, keys: list[str], schema: str, buckets: int = 1):
+        self.table, self.keys, self.schema, self.buckets = table, keys, schema, buckets
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         log = CommitLog(batch.sparkSession, self.table)
         rows = batch.persist()
         try:
-            merge_by_key(log, rows, self.keys, f"epoch-{epoch_id}", self.schema)
+            merge_by_key(log, rows, self.keys, f"epoch-{epoch_id}", self.schema, self.buckets)
         finally:
             rows.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_latest_version(CommitLog(spark, self.table), self.schema)
+        return read_merged(CommitLog(spark, self.table), self.schema)
 
 
 def _start_merge(agg: DataFrame, merge: SnapshotMerge, checkpoint: str, once: bool) -> StreamingQuery:
@@ -203,7 +203,7 @@ def start_rfm(raw: DataFrame, table: str, checkpoint: str, once: bool = True) ->
         [
             _start_merge(
                 per_customer,
-                SnapshotMerge(f"{table}/customers", ["customer_id"], CUSTOMER_SCHEMA),
+                SnapshotMerge(f"{table}/customers", ["customer_id"], CUSTOMER_SCHEMA, BUCKETS),
                 f"{checkpoint}/customers",
                 once,
             ),
@@ -214,7 +214,7 @@ def start_rfm(raw: DataFrame, table: str, checkpoint: str, once: bool = True) ->
 
 def rfm_now(spark: SparkSession, table: str) -> DataFrame:
     """The RFM table as of everything seen so far (recency to the latest time seen)."""
-    customers = checkpointed(SnapshotMerge(f"{table}/customers", ["customer_id"], CUSTOMER_SCHEMA).read(spark))
+    customers = checkpointed(SnapshotMerge(f"{table}/customers", ["customer_id"], CUSTOMER_SCHEMA, BUCKETS).read(spark))
     try:
         invoices = spark.read.schema("customer_id bigint, invoice_no string").parquet(f"{table}/invoices")
     except Exception as exc:

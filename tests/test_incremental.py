@@ -88,3 +88,17 @@ def test_dashboard_of_few_customers_has_all_other_reports(spark, small_dir, scra
     assert 0 < kpis["customers"] < 5
     assert "no segments" in caplog.text
     assert spark.read.parquet(f"{scratch_dir}/reports/correlation_matrix").count() > 0
+
+
+def test_a_merge_writes_only_the_buckets_it_changes(spark, scratch_dir):
+    from shopscope.operators.incremental import merge_by_key, read_merged
+
+    log, schema = CommitLog(spark, scratch_dir), "customer_id bigint, segment string"
+    merge_by_key(log, spark.range(500).selectExpr("id AS customer_id", "'old' AS segment"), "customer_id", "a", schema)
+    before = log.latest()[2]["versions"]
+    merge_by_key(log, spark.createDataFrame([(7, "new"), (None, "new")], schema), "customer_id", "b", schema)
+    after = log.latest()[2]["versions"]
+    assert len(before) == len(after) == 16
+    assert 1 <= sum(before[b] != after[b] for b in before) <= 2
+    rows = {r["customer_id"]: r["segment"] for r in read_merged(log, schema).collect()}
+    assert rows == {**dict.fromkeys(range(500), "old"), 7: "new", None: "new"}
