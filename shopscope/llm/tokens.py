@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 
 from shopscope.llm.worker_memory import remembered
 
-#: Stretches remembered per worker process, about 160 MB, and the longest one worth it.
-REMEMBERED, LONGEST = 800_000, 100
+#: Stretches remembered per worker process, about 280 MB, and the longest one worth it.
+REMEMBERED, LONGEST = 1_400_000, 100
 #: Marks that are pieces of their own after a letter.
 _MARKS = (".", ",")
 #: Cuts a text without taking a character from it; texts that hold it are encoded whole.
