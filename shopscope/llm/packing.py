@@ -39,7 +39,7 @@ def near_equal_windows(sizes: list[int], windows: int) -> list[list[int]]:
     for item, size in enumerate(sizes):
         totals = np.zeros(windows, np.int64)
         totals[0] = size
-        heap.append((-size, next(order), totals, [[item], *([] for _ in range(windows - 1))]))
+        heap.append((-size, next(order), totals, [(item,), *[()] * (windows - 1)]))
     heapq.heapify(heap)
     while len(heap) > 1:
         _, _, totals, items = heapq.heappop(heap)
@@ -49,7 +49,7 @@ def near_equal_windows(sizes: list[int], windows: int) -> list[list[int]]:
         totals = totals[ranked]
         items = [items[i] + more[windows - 1 - i] for i in ranked]
         heapq.heappush(heap, (int(totals[-1] - totals[0]), next(order), totals, items))
-    return heap[0][3] if heap else []
+    return [list(window) for window in heap[0][3]] if heap else []
 
 
 def pack_windows(sizes: list[int], capacity: int) -> list[list[int]]:
