@@ -191,3 +191,44 @@ def test_sites_speak_for_documents_without_evidence(spark):
     rows = spark.createDataFrame(good + bad + few, "host string, path string, evidence double")
     sites = {x.host: x.path_quality for x in quality.site_quality(rows).collect()}
     assert sites["g"] > 0.9 and sites["b"] < 0.1 and 0.1 < sites["s"] < 0.6
+
+
+def test_quality_of_held_out_documents(spark, small_dir):
+    """Words alone tell good from bad here, and no judged document taught the classifier."""
+    r = random.Random(3)
+    common, plain, shouting = ([f"{kind}{i}" for i in range(40)] for kind in ("word", "fact", "offer"))
+    rows = [(i, " ".join(r.choices(common, k=30) + r.choices((shouting, plain)[i % 2], k=6)), i % 2) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int").selectExpr("*", "'a' AS source", "'x' AS lang")
+    labels = docs.where("doc_id < 400").selectExpr("doc_id", "label AS quality")
+    found = quality.document_quality(docs, quality.train_classifier(docs, labels)).where("doc_id >= 400").collect()
+    assert sum(x.kept == x.doc_id % 2 for x in found) >= 0.95 * len(found) == 190
+
+    docs, labels = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("documents", "labels"))
+    learned = F.crc32(F.col("doc_id").cast("string")) % 3 != 1
+    classifier = quality.train_classifier(docs, labels.where(learned))
+    rest = labels.where(~learned).withColumnRenamed("quality", "label")
+    found = quality.document_quality(docs, classifier).join(rest, "doc_id").collect()
+    assert found and sum(x.kept == (x.label == 1) for x in found) >= 0.9 * len(found)
+
+
+def test_a_document_does_not_speak_for_its_own_site(spark):
+    """Judged one by one in plain Python, each without itself."""
+    r = random.Random(5)
+    rows = [(i, r.choice("aabc"), r.choice(["x", "y", None]), r.gauss(1, 2)) for i in range(80)]
+    rows += [(80, "lone", "x", 5.0), (81, "alone", "x", -5.0)]
+    docs = spark.createDataFrame(rows, "id long, host string, path string, evidence double")
+    sites = quality.site_quality(docs)
+    judged, own = quality._with_quality(docs, F.col("evidence"), sites, "host", "path")
+    given = sites.first()
+
+    def good(evidence: float, share: float) -> float:
+        return 1 / (1 + math.exp(-evidence) * (1 - share) / share)
+
+    for x in judged.collect():
+        host = [good(e, given.overall) for i, h, _, e in rows if h == x["host"] and i != x["id"]]
+        path = [good(e, given.overall) for i, h, p, e in rows if (h, p) == (x["host"], x["path"]) and i != x["id"]]
+        share = (sum(host) + given.host_pull * given.overall) / (len(host) + given.host_pull)
+        share = (sum(path) + given.path_pull * share) / (len(path) + given.path_pull)
+        assert x[own["quality"]] == pytest.approx(good(x["evidence"], share))
+        if x["id"] >= 80:
+            assert x[own["path_others"]] == pytest.approx(given.overall)
