@@ -13,8 +13,9 @@ sentence, up to ``longest`` words of it can stay. Stretches of fewer than ``leas
 stay: short lines such as a licence note repeat without being copied passages. In scripts written
 without spaces every character is cut like a word, and two to five of them count as one.
 
-Spans are counted per hash before the shuffle and joined back by hash, so a passage that
-millions of documents share never gathers in one task.
+Spans are counted per hash before the shuffle. The hashes that occur most often, a fixed number,
+are then looked up where their spans lie, and only the others are joined by hash, so a passage
+that millions of documents share never gathers in one task.
 
 Defined results: a null text stays null and an empty one empty; texts without a repeated span
 stay as they are to the last character; rows that repeat an id count as one document whose
@@ -140,20 +141,26 @@ def drop_repeated_spans(
     run: int = 3,
     longest: int = 12,
     least_words: int = 25,
+    frequent: int = 10_000,
 ) -> DataFrame:
     """``docs`` with repeated spans taken out of the texts, and ``removed_sentences``.
 
-    That is the number of sentences that lost words, be it all or some.
+    That is the number of sentences that lost words, be it all or some. ``frequent`` is the number
+    of hashes that every task gets a copy of.
     """
     spans = staged(span_hashes(docs, id_col, text_col, run, longest), "span-hashes")
     shared = (
         spans.where("NOT again")
         .groupBy("high", "low")
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("times"))
         .where("first_id != last_id")
     )
-    elsewhere = spans.join(shared, ["high", "low"]).where("id != first_id").select("id", "at")
-    covered = elsewhere.union(spans.where("again").select("id", "at"))
+    shared = staged(shared.select("high", "low", "first_id", "times"), "span-shared")
+    top = staged(shared.orderBy(F.desc("times"), "high", "low").limit(frequent), "span-frequent")
+    top, key = F.broadcast(top.drop("times")), ["high", "low"]
+    others = spans.join(top, key, "left_anti").join(shared.join(top, key, "left_anti"), key)
+    elsewhere = spans.join(top, key).select("id", "at", "first_id").union(others.select("id", "at", "first_id"))
+    covered = elsewhere.where("id != first_id").select("id", "at").union(spans.where("again").select("id", "at"))
     covered = covered.groupBy("id").agg(F.collect_set("at").alias("at"))
 
     ats, removed, key = (fresh_name(docs, n) for n in ("span_starts", "removed_sentences", "span_id"))

@@ -198,3 +198,28 @@ def test_passages_in_odd_documents(odd_documents, no_documents):
     assert drop_repeated_spans(no_documents).count() == 0
     for text in ("a. b\n\nc", "", "...", "x.\n \n", "no end", "一。二！ x。y\n。"):
         assert "".join(sentences(text)) == text
+
+
+@pytest.mark.parametrize(("frequent", "least_words"), [(0, 0), (3, 0), (10_000, 10)])
+def test_removed_passages_equal_a_search_by_hand(spark, frequent, least_words):
+    """Short sentences from a small stock, so that many runs of three repeat; made up for this test."""
+    r = random.Random(12)
+    stock = [f"{word} is what number {i} says. " for i, word in enumerate("abcdefgh")]
+    docs = {i: r.choices(stock, k=r.randint(0, 12)) for i in range(60)}
+    first: dict[tuple, int] = {}
+    for i, text in docs.items():
+        for at in range(len(text) - 2):
+            first.setdefault(tuple(text[at : at + 3]), i)
+    expected = {}
+    for i, text in docs.items():
+        covered, seen = set(), set()
+        for at in range(len(text) - 2):
+            run = tuple(text[at : at + 3])
+            if first[run] != i or run in seen:
+                covered |= {at, at + 1, at + 2}
+            seen.add(run)
+        expected[i] = "".join(s for at, s in enumerate(text) if at not in covered)
+    assert len(set(first.values())) > 5
+    df = spark.createDataFrame([(i, "".join(text)) for i, text in docs.items()], "doc_id long, text string").repartition(4)
+    found = {x.doc_id: x.text for x in drop_repeated_spans(df, least_words=least_words, frequent=frequent).collect()}
+    assert found == expected
