@@ -7,15 +7,20 @@ so every k-means round rescans a committed table rather than the raw lines.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.operators import kmeans, rfm, saved_segments, segments
+from shopscope.operators import kmeans, next_purchase, rfm, saved_segments, segment_history, segments
 from shopscope.operators.filters import Filters, apply_filters
 from shopscope.plans.reports import clean_lines
 from shopscope.session import checkpointed, new_work_dir
 from shopscope.sources.tables import read_table, write_table
 
+log = logging.getLogger(__name__)
+
 
 def segmentation_input(
     spark: SparkSession, data_dir: str, use_filtered: bool = False, setting: Filters | None = None
@@ -198,3 +203,51 @@ def segment_country_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and revenue per segment and country."""
     segs = label_segments(spark, data_dir)
     return segments.segment_country_mix(clean_lines(spark, data_dir), segs)
+
+
+def segment_moves_by_month(spark: SparkSession, data_dir: str, target: str | None = None, k: int = 4) -> DataFrame:
+    """How many customers move from segment to segment, month by month over the whole history.
+
+    Below ``target`` every customer's segment in each month is written as ``customers``, and the
+    months with too few customers for a segmentation as ``months_left_out``.
+    """
+    root = target or new_work_dir(spark, "segment_history")
+    activity = checkpointed(segment_history.monthly_activity(clean_lines(spark, data_dir)))
+    rows, months = segment_history.rfm_by_month(activity)
+    rows = checkpointed(rows.where("recency >= 0 AND monetary > 0"))
+    sizes = {row["month_no"]: row["count"] for row in rows.groupBy("month_no").count().collect()}
+    few = [(month, sizes.get(i, 0)) for i, month in enumerate(months) if sizes.get(i, 0) < max(5, k)]
+    for month, customers in few:
+        log.warning("no segments for %s: %d customers are too few", month, customers)
+    write_table(spark.createDataFrame(few, "invoice_month date, customers bigint"), f"{root}/months_left_out")
+    kept = [i for i in range(len(months)) if sizes.get(i, 0) >= max(5, k)]
+    named = spark.createDataFrame(list(enumerate(months)), "month_no int, invoice_month date")
+    columns = ("invoice_month", "customer_id", "recency", "frequency", "monetary", "segment")
+    if kept:
+        found = segment_history.segments_by_month(rows, kept, k).join(F.broadcast(named), "month_no")
+    else:
+        found = rows.limit(0).join(named, "month_no").withColumn("segment", F.lit("").cast("string"))
+    return segment_history.segment_moves(write_table(found.select(*columns), f"{root}/customers"))
+
+
+def predict_next_purchase(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, target: str | None = None
+) -> DataFrame:
+    """For every customer, the chance of a purchase in the three months from ``as_of`` on.
+
+    By default that date lies three months before the latest month, so that the predictions can be
+    compared with what happened. Below ``target`` the fitted ``model`` is saved, and its ``quality``
+    on the purchases from ``as_of`` on.
+    """
+    root = target or new_work_dir(spark, "next_purchase")
+    lines = clean_lines(spark, data_dir)
+    as_of = as_of or lines.agg(F.add_months(F.max("invoice_month"), -3)).first()[0]
+    if as_of is None:
+        return spark.createDataFrame([], "customer_id bigint, probability double")
+    examples = checkpointed(next_purchase.purchase_examples(lines, as_of))
+    next_purchase.learn_purchases(examples).save(f"{root}/model")
+    model = next_purchase.LogisticRegressionModel.load(f"{root}/model")
+    chances = next_purchase.purchase_chances(examples, model)
+    quality = write_table(next_purchase.prediction_quality(chances, lines, as_of), f"{root}/quality")
+    log.info("predicted purchases: %s", quality.first().asDict())
+    return chances.select("customer_id", "probability")
