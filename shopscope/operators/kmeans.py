@@ -11,9 +11,9 @@ Two methods, both running on Spark:
   with its own k) run side by side: the centroids of all models travel inside the
   projection as a literal map, so a round is a single scan with a map-side partial
   aggregation and no join.
-* ``best_of_starts`` fits MLlib's k-means|| with several seeds, keeps the fit with the
-  lowest within-cluster cost, then refines the assignment with Lloyd steps until every
-  point sits with its nearest cluster mean.
+* ``best_of_starts`` fits MLlib's k-means|| with several seeds on a weighted sample of
+  bounded size, keeps the fit with the lowest within-cluster cost, then refines the
+  assignment of all points with Lloyd steps until every one sits with its nearest mean.
 
 Only centroids (models × k × 3 numbers) ever reach the driver.
 """
@@ -166,11 +166,29 @@ def _mllib_fit(vectors: DataFrame, k: int, seed: int, max_iter: int):
     from pyspark.ml.clustering import KMeans
 
     model = KMeans(
-        k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="features", initMode="k-means||"
+        k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="features", weightCol="weight", initMode="k-means||"
     ).fit(vectors)
     return model.summary.trainingCost, model
 
 
+def weighted_sample(points: DataFrame, size: int = 100_000, seed: int = 42) -> DataFrame:
+    """About ``size`` points at most, with a ``weight``, whose cost is close to that of all for any centres.
+
+    Half of a point's chance to be drawn is the same for all, and half grows with its squared
+    distance from the mean, so that small remote groups are represented; its weight is one over
+    that chance. A hash of the customer id draws, so reruns agree. Of ``size / 2`` points or fewer,
+    every one is kept with weight 1.
+    """
+    axes = ("p0", "p1", "p2")
+    moments = [f(p).alias(f"{name}_{p}") for p in axes for name, f in (("mean", F.avg), ("var", F.var_pop))]
+    row = points.agg(F.count(F.lit(1)).alias("n"), *moments).first()
+    n, spread = max(row["n"], 1), sum(row[f"var_{p}"] or 0.0 for p in axes)
+    remote = sum((_sq(F.col(p), F.lit(row[f"mean_{p}"] or 0.0)) for p in axes), F.lit(0.0)) / (spread or 1.0)
+    draw = F.shiftrightunsigned(F.xxhash64("customer_id", F.lit(seed)), 11) / F.lit(2.0**53)
+    chance = F.least(F.lit(1.0), (remote + 1) * (size / 2 / n))
+    return points.withColumn("weight", 1 / chance).where(draw < chance)
+
+
 def refine_to_fixed_point(points: DataFrame, centroids: list, max_steps: int = 1000) -> DataFrame:
     """Plain Lloyd steps until no point changes its cluster.
 
@@ -199,9 +217,12 @@ def best_of_starts(
     n_init: int = 10,
     max_iter: int = 300,
     parallelism: int | None = None,
+    sample_size: int = 100_000,
 ) -> DataFrame:
     """MLlib k-means from ``n_init`` seeds, lowest cost kept, refined to a fixed point.
 
+    The starts run on a :func:`weighted_sample`, the refinement on all points.
+
     ``points`` carries ``customer_id`` and ``p0..p2``. The fits are independent and run
     as concurrent Spark jobs (all at once by default: each is a chain of small,
     latency-bound jobs). Returns the points with ``cluster`` and ``dist``.
@@ -209,7 +230,8 @@ def best_of_starts(
     from pyspark.ml.feature import VectorAssembler
 
     assembler = VectorAssembler(inputCols=["p0", "p1", "p2"], outputCol="features")
-    vectors = checkpointed(assembler.transform(points.select("customer_id", "p0", "p1", "p2")))
+    sample = weighted_sample(points.select("customer_id", "p0", "p1", "p2"), sample_size, seed)
+    vectors = checkpointed(assembler.transform(sample))
     seeds = [seed + i for i in range(n_init)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism or n_init)) as pool:
         fits = list(pool.map(lambda s: _mllib_fit(vectors, k, s, max_iter), seeds))

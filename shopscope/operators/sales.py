@@ -186,6 +186,16 @@ def top_items(sums: DataFrame, by: str, longest: dict[str, Column]) -> DataFrame
     return ranked_within(sums, [by, "report"], "item", limit).drop("rank")
 
 
+def revenue_by_time_and_country(tx: DataFrame) -> DataFrame:
+    """Lines summed by country, month, weekday and hour, to be reported on like lines.
+
+    One pass over the lines feeds the reports by month, weekday, hour and country. The result has a
+    few thousand rows per country and year at most, however many lines there are.
+    """
+    keys = ("country", "invoice_month", "day_name", "hour")
+    return tx.groupBy(*keys).agg(F.min("invoice_ts").alias("invoice_ts"), F.sum("line_total").cast(MONEY).alias("line_total"))
+
+
 def customer_retention(tx: DataFrame) -> DataFrame:
     """Per month of first purchase and later month: returning customers, their spend and share.
 

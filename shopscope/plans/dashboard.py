@@ -1,7 +1,8 @@
 """The dashboard's whole run for one filter setting, as one job.
 
-Cleans the raw lines once into a table, then computes every report from that table and
-writes each as its own table, plus the segmentation export of all clean lines. The
+Cleans the raw lines once into a table and computes every report from it, the revenue by time
+and country from sums taken in one pass. Each report is written as its own table, and the
+segmentation of all clean lines is exported. The
 reports and the segmentation are independent Spark jobs over the same clean table and run
 concurrently, so small reports do not wait on each other. An empty filter result still writes every
 report (empty or all-null) and is logged, not raised.
@@ -44,14 +45,15 @@ def dashboard_refresh(
     empty = filtered.isEmpty()
     if empty:
         log.warning("no lines match the filter setting %s; reports will be empty", setting)
+    sums = write_table(sales.revenue_by_time_and_country(filtered), f"{work}/revenue_sums")
     reports = {
         "sales_kpis": sales.sales_kpis(filtered),
-        "monthly_revenue": sales.monthly_revenue(filtered),
-        "top_countries": sales.top_countries(filtered),
-        "weekday_revenue": sales.weekday_revenue(filtered),
+        "monthly_revenue": sales.monthly_revenue(sums),
+        "top_countries": sales.top_countries(sums),
+        "weekday_revenue": sales.weekday_revenue(sums),
         "top_products": sales.top_products(filtered, n_products),
-        "hourly_revenue": sales.hourly_revenue(filtered),
-        "weekday_hour_revenue": sales.weekday_hour_revenue(filtered),
+        "hourly_revenue": sales.hourly_revenue(sums),
+        "weekday_hour_revenue": sales.weekday_hour_revenue(sums),
         "preview": profiling.preview(filtered),
         "describe_numeric": profiling.describe_numeric(filtered),
         "correlation_matrix": profiling.correlation_matrix(filtered),

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscope.functions.dates import US_LAYOUT
-from shopscope.operators import baskets, cancellations, cleaning, date_layouts, filters, period_summary, profiling, sales
+from shopscope.operators import baskets, cancellations, cleaning, date_layouts, filters, period_summary, product_index
+from shopscope.operators import profiling, sales
 from shopscope.operators.filters import Filters
 from shopscope.session import checkpointed, new_work_dir
 from shopscope.sources.tables import read_transactions, table_path, write_table
@@ -94,6 +95,19 @@ def search_products(
     return filters.search_products(clean_lines(spark, data_dir), search)
 
 
+def search_product_index(
+    spark: SparkSession, data_dir: str, search: str = "lantern|crème", target: str | None = None
+) -> DataFrame:
+    """Clean lines stored by product, searched by an index of the descriptions.
+
+    The index is written to ``target``; more searches of it go to
+    :func:`shopscope.operators.product_index.search_product_index`.
+    """
+    folder = target or new_work_dir(spark, "product_index")
+    product_index.save_product_index(clean_lines(spark, data_dir), folder)
+    return product_index.search_product_index(spark, folder, search)
+
+
 def filter_min_invoice_total(
     spark: SparkSession, data_dir: str, minimum: float = 1000.0
 ) -> DataFrame:

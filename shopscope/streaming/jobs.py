@@ -40,7 +40,8 @@ def read_raw_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
     )
 
 
-def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
+def start_query(writer, checkpoint: str, once: bool) -> StreamingQuery:
+    """Start a stream that takes what has arrived and ends (``once``), or goes on for good."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -50,7 +51,7 @@ def start_clean_lines(raw: DataFrame, sink: str, checkpoint: str, once: bool = T
     """Clean each arriving line (no state, no deduplication) into a Parquet table."""
     clean = clean_transactions(raw)
     writer = clean.writeStream.format("parquet").option("path", sink).outputMode("append")
-    return _start(writer, checkpoint, once)
+    return start_query(writer, checkpoint, once)
 
 
 class SnapshotMerge:
@@ -73,10 +74,11 @@ class SnapshotMerge:
 
 def _start_merge(agg: DataFrame, merge: SnapshotMerge, checkpoint: str, once: bool) -> StreamingQuery:
     writer = agg.writeStream.outputMode("update").foreachBatch(merge)
-    return _start(writer, checkpoint, once)
+    return start_query(writer, checkpoint, once)
 
 
-def _default_filtered(raw: DataFrame) -> DataFrame:
+def default_filtered(raw: DataFrame) -> DataFrame:
+    """Clean lines with an invoice number, as the dashboard's reports see them by default."""
     return clean_transactions(raw).filter(F.col("invoice_no").isNotNull())
 
 
@@ -90,7 +92,7 @@ def monthly_revenue_merge(table: str) -> SnapshotMerge:
 
 def start_monthly_revenue(raw: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Monthly revenue kept current; late lines update their own month, however late."""
-    agg = _default_filtered(raw).groupBy("invoice_month").agg(
+    agg = default_filtered(raw).groupBy("invoice_month").agg(
         F.sum("line_total").cast(MONEY).alias("revenue")
     )
     return _start_merge(agg, monthly_revenue_merge(table), checkpoint, once)
@@ -103,7 +105,7 @@ def product_revenue_merge(table: str) -> SnapshotMerge:
 def start_product_revenue(raw: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Revenue per description kept current, the basis of the live top-ten list."""
     agg = (
-        _default_filtered(raw)
+        default_filtered(raw)
         .filter(F.col("description").isNotNull())
         .groupBy("description")
         .agg(F.sum("line_total").cast(MONEY).alias("revenue"))
@@ -136,7 +138,7 @@ def _start_distinct(rows: DataFrame, keys: list[str], sink: str, checkpoint: str
     """Append each key the first time it is seen; the state store remembers the rest."""
     fresh = rows.select(*keys).dropDuplicates(keys)
     writer = fresh.writeStream.format("parquet").option("path", sink).outputMode("append")
-    return _start(writer, checkpoint, once)
+    return start_query(writer, checkpoint, once)
 
 
 TOTAL_SCHEMA = "one int, revenue decimal(38,4)"
@@ -149,7 +151,7 @@ def start_sales_kpis(raw: DataFrame, table: str, checkpoint: str, once: bool = T
     the first time it arrives, by a streaming deduplication whose keys live in the
     checkpointed state store. Revenue is a single running total merged per epoch.
     """
-    lines = _default_filtered(raw)
+    lines = default_filtered(raw)
     total = lines.groupBy(F.lit(1).alias("one")).agg(F.sum("line_total").cast(MONEY).alias("revenue"))
     return QueryGroup(
         [
@@ -254,11 +256,11 @@ def start_daily_revenue_watermarked(
     # day windows line up with wall-clock days whatever the session time zone is.
     epoch = ntz_literal(dt.datetime(1970, 1, 1))
     event = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("invoice_ts")))
-    clean = _default_filtered(raw).withColumn("event_time", event).withWatermark("event_time", lateness)
+    clean = default_filtered(raw).withColumn("event_time", event).withWatermark("event_time", lateness)
     daily = clean.groupBy(F.window("event_time", "1 day").alias("w")).agg(
         F.sum("line_total").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("lines")
     )
     day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("w.start")) / 86_400_000_000).cast("int"))
     out = daily.select(day.alias("day"), "revenue", "lines")
     writer = out.writeStream.format("parquet").option("path", sink).outputMode("append")
-    return _start(writer, checkpoint, once)
+    return start_query(writer, checkpoint, once)

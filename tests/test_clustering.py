@@ -56,6 +56,30 @@ def test_mllib_recovers_planted_groups_and_names_them(spark):
     assert [named[g] for g in range(4)] == ["🏆 Champions", "🟢 Loyal", "🟡 Potential", "🟠 At Risk"]
 
 
+def _cost(rows):
+    by = {}
+    for r in rows:
+        by.setdefault(r["cluster"], []).append((r["p0"], r["p1"], r["p2"]))
+    means = {c: [sum(v[i] for v in vs) / len(vs) for i in range(3)] for c, vs in by.items()}
+    return sum(sum((a - b) ** 2 for a, b in zip(v, means[c])) for c, vs in by.items() for v in vs)
+
+
+def test_starts_on_a_sample_cost_about_the_same(spark):
+    # 20,000 made-up points: three broad groups and a remote one of 40 points.
+    rnd = random.Random(5)
+    centres = [(0, 0, 0)] * 12000 + [(4, 0, 1)] * 6000 + [(0, 5, 2)] * 1960 + [(30, 30, 30)] * 40
+    rows = [(i, *(c + rnd.gauss(0, 1) for c in centre)) for i, centre in enumerate(centres)]
+    points = spark.createDataFrame(rows, "customer_id bigint, p0 double, p1 double, p2 double").checkpoint()
+    sample = kmeans.weighted_sample(points, 1000).collect()
+    assert 800 < len(sample) < 1200
+    assert sum(r["weight"] for r in sample) == pytest.approx(20000, rel=0.1)
+    assert any(r["customer_id"] >= 19960 for r in sample)
+    assert all(r["weight"] == 1 for r in kmeans.weighted_sample(points, 40000).collect())
+    part, whole = (kmeans.best_of_starts(points, 4, n_init=3, sample_size=size).collect() for size in (1000, 40000))
+    assert len(part) == len(whole) == 20000
+    assert _cost(part) <= 1.05 * _cost(whole)
+
+
 def test_constant_feature_standardizes_to_zero(spark):
     rows = spark.createDataFrame(
         [(i, i * 3, 1, Decimal(10 + i)) for i in range(6)],
@@ -89,19 +113,9 @@ def test_best_of_starts_is_no_worse_than_reproducible(spark, small_dir):
     _check_nearest_mean(clusters)
     assert len({r["cluster"] for r in clusters}) <= 4
 
-    def cost(rows):
-        by = {}
-        for r in rows:
-            by.setdefault(r["cluster"], []).append((r["p0"], r["p1"], r["p2"]))
-        total = 0.0
-        for vs in by.values():
-            m = [sum(v[i] for v in vs) / len(vs) for i in range(3)]
-            total += sum(sum((a - b) ** 2 for a, b in zip(v, m)) for v in vs)
-        return total
-
     exact = {r["customer_id"]: r["cluster"] for r in segmentation.kmeans_exact(spark, small_dir).collect()}
     same_points = [dict(r.asDict(), cluster=exact[r["customer_id"]]) for r in clusters]
-    assert cost(clusters) <= 1.05 * cost(same_points)
+    assert _cost(clusters) <= 1.05 * _cost(same_points)
 
 
 def test_exact_method_through_the_dispatcher_matches_reproducible_clusters(spark, small_dir):

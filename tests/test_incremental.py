@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from shopscope.operators import sales
 from shopscope.plans import dashboard, incremental, incremental_sql, reports_sql, segmentation
+from shopscope.plans.reports import clean_lines, raw_lines
 from shopscope.sources.commit_log import CommitLog
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
@@ -62,12 +64,14 @@ def test_dashboard_refresh_returns_headline_figures(spark, small_dir, scratch_di
     assert_same_rows(spark_rows(out), duck_rows(duck(small_dir), reports_sql.SALES_KPIS_SQL))
     for name in ["monthly_revenue", "weekday_hour_revenue", "preview", "correlation_matrix", "segment_summary"]:
         assert spark.read.parquet(f"{scratch_dir}/dash/reports/{name}").count() > 0
+    lines = clean_lines(spark, small_dir).where("invoice_no IS NOT NULL")
+    for report in (sales.monthly_revenue, sales.top_countries, sales.weekday_revenue, sales.hourly_revenue, sales.weekday_hour_revenue):
+        written = spark.read.parquet(f"{scratch_dir}/dash/reports/{report.__name__}")
+        assert_same_rows(spark_rows(written), spark_rows(report(lines)))
 
 
 def test_segment_changes_month_after_month(spark, small_dir, scratch_dir):
     """The second call sees one month more and merges only that."""
-    from shopscope.plans.reports import clean_lines, raw_lines
-
     raw = raw_lines(spark, small_dir)
     latest = clean_lines(spark, small_dir).agg(F.max("invoice_month")).first()[0]
     before = raw.where(~F.coalesce(F.col("InvoiceDate") >= str(latest), F.lit(False)) | F.col("InvoiceDate").contains("/"))
