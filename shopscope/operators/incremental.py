@@ -204,18 +204,24 @@ def read_latest_version(log: CommitLog, schema) -> DataFrame:
 
 
 def merge_by_key(
-    log: CommitLog, run: DataFrame, key: str | list[str], run_id: str, schema: str, buckets: int = BUCKETS
+    log: CommitLog,
+    run: DataFrame,
+    key: str | list[str],
+    run_id: str,
+    schema: str,
+    buckets: int = BUCKETS,
+    in_order: bool = False,
 ) -> bool:
     """Upsert ``run`` into the merged table by ``key``; a committed run id is a no-op.
 
     Rows whose key is in the run are replaced (keys compared null-safely), new keys are
     inserted, other rows are left as they were, and buckets without any of the run's keys are
-    neither read nor written. A table keeps the ``buckets`` of its first merge. Returns whether
-    anything was committed.
+    neither read nor written. A table keeps the ``buckets`` of its first merge. Where runs come
+    ``in_order``, as a stream's do, only the latest can come again. Returns whether anything was
+    committed.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    done = log.committed_batches().filter(F.col("batch") == run_id).limit(1).count()
-    if done:
+    if log.is_committed(run_id, in_order):
         return False
     buckets = log.latest()[2].get("buckets", buckets)
     changed = changed_buckets(run, keys, buckets)

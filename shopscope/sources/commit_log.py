@@ -42,9 +42,32 @@ class CommitLog:
                 return self.spark.createDataFrame([], ENTRY_SCHEMA)
             raise
 
+    def _entry(self, step: int) -> DataFrame:
+        return self.spark.read.schema(ENTRY_SCHEMA).json(f"{self.log_dir}/{step:08d}")
+
+    def _has(self, step: int) -> bool:
+        try:
+            return bool(self._entry(step).inputFiles())
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return False
+            raise
+
     def last_step(self) -> int:
-        row = self.entries().agg(F.max("step")).first()
-        return -1 if row is None or row[0] is None else int(row[0])
+        """The latest committed step, or -1.
+
+        Steps have no gaps, so looking for a few of them finds the last, however long the log is.
+        """
+        if not self._has(0):
+            return -1
+        last, stride = 0, 1
+        while self._has(last + stride):
+            last, stride = last + stride, stride * 2
+        while stride > 1:
+            stride //= 2
+            if self._has(last + stride):
+                last += stride
+        return last
 
     def folders(self) -> list[str]:
         """Committed data folders in step order (one per step and kind)."""
@@ -76,9 +99,21 @@ class CommitLog:
     def committed_batches(self) -> DataFrame:
         return self.entries().select(F.col("batch")).filter(F.col("batch") != "").distinct()
 
+    def is_committed(self, batch: str, in_order: bool = False) -> bool:
+        """Whether a step consumed ``batch``.
+
+        Where batches come ``in_order``, only the latest can come again, and only its step is read.
+        """
+        last = self.last_step()
+        if last < 0:
+            return False
+        entries = self._entry(last) if in_order else self.entries()
+        return not entries.where(F.col("batch") == batch).isEmpty()
+
     def latest(self) -> tuple[int, str | None, dict]:
         """(step, folder, meta) of the most recent step, or (-1, None, {})."""
-        rows = self.entries().where("meta IS NOT NULL").orderBy(F.col("step").desc()).limit(1).collect()
-        if not rows:
+        last = self.last_step()
+        if last < 0:
             return -1, None, {}
-        return int(rows[0]["step"]), rows[0]["folder"], json.loads(rows[0]["meta"] or "{}")
+        row = self._entry(last).where("meta IS NOT NULL").first()
+        return last, row["folder"], json.loads(row["meta"])

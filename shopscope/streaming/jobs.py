@@ -64,7 +64,7 @@ class SnapshotMerge:
         log = CommitLog(batch.sparkSession, self.table)
         rows = batch.persist()
         try:
-            merge_by_key(log, rows, self.keys, f"epoch-{epoch_id}", self.schema, self.buckets)
+            merge_by_key(log, rows, self.keys, f"epoch-{epoch_id}", self.schema, self.buckets, in_order=True)
         finally:
             rows.unpersist()
 

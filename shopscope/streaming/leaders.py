@@ -51,7 +51,7 @@ class LeaderMerge:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark, run = batch.sparkSession, f"epoch-{epoch_id}"
         commits = CommitLog(spark, self.table)
-        if not commits.committed_batches().where(F.col("batch") == run).isEmpty():
+        if commits.is_committed(run, in_order=True):
             return
         last, _, meta = commits.latest()
         folder, summary = commits.new_folder(last + 1), commits.new_folder(last + 1, "leaders")

@@ -106,3 +106,17 @@ def test_a_merge_writes_only_the_buckets_it_changes(spark, scratch_dir):
     assert 1 <= sum(before[b] != after[b] for b in before) <= 2
     rows = {r["customer_id"]: r["segment"] for r in read_merged(log, schema).collect()}
     assert rows == {**dict.fromkeys(range(500), "old"), 7: "new", None: "new"}
+
+
+def test_commit_log_finds_its_latest_step(spark, scratch_dir):
+    import os
+
+    log = CommitLog(spark, scratch_dir)
+    assert log.last_step() == -1 and log.latest() == (-1, None, {}) and not log.is_committed("run 0")
+    for step in range(8):
+        log.commit(step, [f"run {step}"], f"folder {step}", {"n": step})
+        assert log.latest() == (step, f"folder {step}", {"n": step})
+    os.makedirs(f"{log.log_dir}/00000008/_temporary")  # a commit that was interrupted
+    assert log.last_step() == 7
+    assert log.is_committed("run 3") and log.is_committed("run 7", in_order=True)
+    assert not log.is_committed("run 8") and not log.is_committed("run 3", in_order=True)
