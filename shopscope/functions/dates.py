@@ -13,8 +13,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted layouts of a text invoice time: "yyyy-MM-dd HH:mm:ss" and "MM/dd/yyyy HH:mm".
-ISO_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z"
+# Accepted layouts of a text invoice time: "yyyy-MM-dd HH:mm:ss" and "MM/dd/yyyy HH:mm". This is the latter.
 US_LAYOUT = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}\z"
 
 # Full English weekday names, Monday first (ISO day numbers 1 to 7).
@@ -34,33 +33,31 @@ def ntz_literal(value: dt.datetime | dt.date | None) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def _digits(text: Column, start: int, length: int) -> Column:
-    return F.substring(text, start, length).try_cast("int")
+def _shaped(text: Column, length: int, marks: dict[int, str]) -> Column:
+    """Whether ``text`` has this length and these single characters at these places (from 1)."""
+    shaped = F.length(text) == length
+    for place, mark in marks.items():
+        shaped &= F.substring(text, place, 1) == mark
+    return shaped
 
 
 def parse_slashed_time(text: Column, day_first: bool = False) -> Column:
     """Parse ``MM/dd/yyyy HH:mm``, or ``dd/MM/yyyy HH:mm`` with ``day_first``; null when invalid."""
     month, day = (4, 1) if day_first else (1, 4)
-    parts = [(7, 4), (month, 2), (day, 2), (12, 2), (15, 2)]
-    time = F.try_make_timestamp_ntz(*[_digits(text, *part) for part in parts], F.lit(0))
-    return F.when(text.rlike(US_LAYOUT), time)
+    parts = [F.substring(text, *part) for part in ((7, 4), (month, 2), (day, 2))]
+    time = F.concat(F.concat_ws("-", *parts), F.substring(text, 11, 6), F.lit(":00"))
+    return F.when(_shaped(text, 16, {3: "/", 6: "/", 11: " ", 14: ":"}), time.try_cast("timestamp_ntz"))
 
 
 def parse_invoice_time(text: Column, day_first: bool = False) -> Column:
     """Parse an invoice time written in either accepted layout; null when invalid.
 
-    One pattern test per layout checks the exact shape; the fields are then cut out by
-    position, which is much cheaper than extracting regular-expression groups.
+    Spark's cast reads the fields. It also takes shorter fields, fractions and zones, which the
+    places of the separators and a digit at the end rule out. That is much cheaper than a regular
+    expression, and cleaning needs the time of every line.
     """
-    iso = F.try_make_timestamp_ntz(
-        _digits(text, 1, 4),
-        _digits(text, 6, 2),
-        _digits(text, 9, 2),
-        _digits(text, 12, 2),
-        _digits(text, 15, 2),
-        _digits(text, 18, 2),
-    )
-    return F.when(text.rlike(ISO_LAYOUT), iso).otherwise(parse_slashed_time(text, day_first))
+    shaped = _shaped(text, 19, {5: "-", 8: "-", 11: " ", 14: ":", 17: ":"}) & F.substring(text, 19, 1).between("0", "9")
+    return F.when(shaped, text.try_cast("timestamp_ntz")).otherwise(parse_slashed_time(text, day_first))
 
 
 def day_no(ts: Column) -> Column:
