@@ -157,21 +157,28 @@ def merge_customer_totals(
         return pairs.where(F.col("bucket").isin(*changed)).select("customer_id", "invoice_no")
 
     def step_fn(part: DataFrame, step: int):
-        clean = clean_transactions(part)
-        batch = checkpointed(
-            clean.groupBy("customer_id").agg(
+        # The lines are read and cleaned once; all the rest works on one row per invoice.
+        invoices = checkpointed(
+            clean_transactions(part).groupBy("customer_id", "invoice_no").agg(
                 F.min("invoice_ts").alias("_first"),
                 F.max("invoice_ts").alias("_last"),
-                F.sum("line_total").alias("_spend"),
+                F.sum("line_total").cast(MONEY).alias("_spend"),
                 F.count(F.lit(1)).alias("_lines"),
             )
         )
+        batch = checkpointed(
+            invoices.groupBy("customer_id").agg(
+                F.min("_first").alias("_first"),
+                F.max("_last").alias("_last"),
+                F.sum("_spend").cast(MONEY).alias("_spend"),
+                F.sum("_lines").alias("_lines"),
+            )
+        )
         changed = changed_buckets(batch, ["customer_id"], BUCKETS)
         pairs_dir = log.new_folder(step, "pairs")
         new_pairs = (
-            clean.filter(F.col("invoice_no").isNotNull())
+            invoices.filter(F.col("invoice_no").isNotNull())
             .select("customer_id", "invoice_no")
-            .distinct()
             .join(known_pairs(changed), ["customer_id", "invoice_no"], "left_anti")
         )
         placed = new_pairs.withColumn("bucket", bucket_of(["customer_id"], BUCKETS))

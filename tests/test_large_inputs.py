@@ -26,3 +26,16 @@ def test_invoice_times_are_parsed_without_regular_expressions(spark):
     times = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", parse_invoice_time(F.col("t")).alias("ts"))
     assert {r["t"] for r in times.collect() if r["ts"]} == set(good)
     assert "RLIKE" not in plan_of(times)
+
+
+def test_merging_customer_totals_cleans_lines_once(spark, small_dir, scratch_dir):
+    raw = raw_lines(spark, small_dir)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    incremental.merge_customer_totals(raw.mapInArrow(counted, raw.schema), CommitLog(spark, f"{scratch_dir}/totals"))
+    assert read.value == 2 * raw.count()  # once for the order of the files
