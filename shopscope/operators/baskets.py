@@ -4,7 +4,8 @@ Invoices are first reduced to their distinct products, then joined with themselv
 invoice. A long invoice has many pairs, so its products are dealt over slices: each product is
 in one slice on one side of the join and in all slices on the other. Every pair still meets
 exactly once, and no task works through a whole long invoice. Pairs are counted before they are
-shuffled.
+shuffled. There are far more pairs than lines, so products are numbered first: pairs of numbers are
+compared and counted much faster than pairs of texts.
 """
 
 from __future__ import annotations
@@ -12,27 +13,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopscope.session import checkpointed
+
 #: Products of one invoice per slice.
 SLICE = 500
 
 
 def shared_invoices(tx: DataFrame) -> DataFrame:
     """``(description, other, invoices)`` for every two products on a common invoice, both ways."""
-    baskets = tx.where("description IS NOT NULL AND invoice_no IS NOT NULL").select("invoice_no", "description").distinct()
+    sold = tx.where("description IS NOT NULL AND invoice_no IS NOT NULL").select("invoice_no", "description")
+    baskets = checkpointed(sold.distinct())
+    products = checkpointed(baskets.select("description").distinct().withColumn("product", F.monotonically_increasing_id()))
+    baskets = baskets.join(products, "description").select("invoice_no", "product")
     slices = F.ceil(F.count("*").over(Window.partitionBy("invoice_no")) / SLICE).cast("int")
     baskets = baskets.withColumn("slices", slices)
-    one = baskets.select("invoice_no", "description", F.expr("pmod(xxhash64(description), slices)").cast("int").alias("slice"))
+    one = baskets.select("invoice_no", "product", F.expr("pmod(xxhash64(product), slices)").cast("int").alias("slice"))
     others = baskets.select(
-        "invoice_no", F.col("description").alias("other"), F.explode(F.expr("sequence(0, slices - 1)")).alias("slice")
+        "invoice_no", F.col("product").alias("other"), F.explode(F.expr("sequence(0, slices - 1)")).alias("slice")
     )
     counted = (
         one.join(others, ["invoice_no", "slice"])
-        .where("description < other")
-        .groupBy("description", "other")
+        .where("product < other")
+        .groupBy("product", "other")
         .agg(F.count("*").alias("invoices"))
     )
-    turned = F.struct(F.col("other").alias("description"), F.col("description").alias("other"))
-    return counted.select(F.inline(F.array(F.struct("description", "other"), turned)), "invoices")
+    turned = F.struct(F.col("other").alias("product"), F.col("product").alias("other"))
+    both = counted.select(F.inline(F.array(F.struct("product", "other"), turned)), "invoices")
+    others = products.select(F.col("product").alias("other"), F.col("description").alias("_other"))
+    named = both.join(products, "product").join(others, "other")
+    return named.select("description", F.col("_other").alias("other"), "invoices")
 
 
 def products_bought_together(tx: DataFrame, n: int = 10) -> DataFrame:

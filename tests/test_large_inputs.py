@@ -39,3 +39,8 @@ def test_merging_customer_totals_cleans_lines_once(spark, small_dir, scratch_dir
 
     incremental.merge_customer_totals(raw.mapInArrow(counted, raw.schema), CommitLog(spark, f"{scratch_dir}/totals"))
     assert read.value == 2 * raw.count()  # once for the order of the files
+
+
+def test_pairs_of_products_are_counted_by_number(spark, small_dir):
+    plan = plan_of(baskets.shared_invoices(clean_lines(spark, small_dir)))
+    assert "Aggregate [product" in plan and "Aggregate [description" not in plan
