@@ -28,6 +28,21 @@ def test_invoice_times_are_parsed_without_regular_expressions(spark):
     assert "RLIKE" not in plan_of(times)
 
 
+def test_many_settings_make_no_wider_lines(spark, small_dir):
+    lines = clean_lines(spark, small_dir)
+    settings = [
+        filter_sets.SavedSetting(i, None, dt.date(2021, 12, 1 + i % 28), None, None, 10.0 * i, 5, 4, True, True, True)
+        for i in range(filter_sets.CHUNK)
+    ]
+    assert len(filter_sets.lines_with_sets(lines, settings, []).columns) == 3
+    kept = filter_sets.kept_lines(lines, settings).select(F.explode("sets").alias("set_id")).groupBy("set_id").count()
+    found = {r["set_id"]: r["count"] for r in kept.collect()}
+    for i in (0, 1, 63):  # the last one is the sign bit
+        part = lines.where((F.col("invoice_ts") >= str(settings[i].start_date)) & F.col("invoice_no").isNotNull())
+        large = part.groupBy("invoice_no").agg(F.sum("line_total").alias("total")).where(F.col("total") >= settings[i].minimum)
+        assert found[i] == part.join(large, "invoice_no", "left_semi").count()
+
+
 def test_merging_customer_totals_cleans_lines_once(spark, small_dir, scratch_dir):
     raw = raw_lines(spark, small_dir)
     read = spark.sparkContext.accumulator(0)
