@@ -20,6 +20,7 @@ import heapq
 import zlib
 from collections.abc import Iterator
 from itertools import count
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -45,9 +46,10 @@ def near_equal_windows(sizes: list[int], windows: int) -> list[list[int]]:
         _, _, totals, items = heapq.heappop(heap)
         _, _, others, more = heapq.heappop(heap)
         totals = totals + others[::-1]
-        ranked = np.argsort(-totals, kind="stable")
+        ranked = (-totals).argsort(kind="stable")
         totals = totals[ranked]
-        items = [items[i] + more[windows - 1 - i] for i in ranked]
+        both = [*map(add, items, reversed(more))]
+        items = [both[i] for i in ranked.tolist()]
         heapq.heappush(heap, (int(totals[-1] - totals[0]), next(order), totals, items))
     return [list(window) for window in heap[0][3]] if heap else []
 

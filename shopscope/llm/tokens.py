@@ -2,29 +2,30 @@
 
 A text splits at single spaces and line breaks into stretches that the tokenizer treats
 independently: none of its pieces reaches across them. Most stretches are words seen before,
-so their ids are remembered and only new ones are encoded, without the full stop or comma after
-them. Texts with longer runs of white space or the tokenizer's special strings, where that
+so their ids are remembered and only new ones are encoded, without the marks after them. Texts with longer runs of white space or the tokenizer's special strings, where that
 independence does not hold, are encoded as they are.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from array import array
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from shopscope.llm.worker_memory import remembered
 
-#: Stretches remembered per worker process, about 280 MB, and the longest one worth it.
-REMEMBERED, LONGEST = 1_400_000, 100
-#: Marks that are pieces of their own after a letter.
-_MARKS = (".", ",")
-#: Cuts a text without taking a character from it; texts that hold it are encoded whole.
-_CUT = "\x1f"
+#: Stretches remembered per worker process, about 140 MB, and the longest one worth it.
+REMEMBERED, LONGEST = 700_000, 100
+#: A run of these marks is a piece of its own after a letter.
+_MARKS = ".,!?:;#$%&*+-/=@_~|^()[]{}<>\""
+#: White space other than the space and the line break.
+_RARE = r"\t\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 #: White space that belongs together with other white space or with the end of the text.
-_RUN = re.compile(r"[^\S\n](?:\s|$)|\n[^\S ]|\n {2}")
+_RUN = rf"[ {_RARE}](?:[ \n{_RARE}]|\z)|\n(?:[\n{_RARE}]|  )"
 
 
 class WordEncoder:
@@ -37,42 +38,70 @@ class WordEncoder:
         # the half before it is given up. Words that keep coming stay.
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        special = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
-        self.whole = (_CUT, *special)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         normalizer = self.tokenizer.normalizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for null."""
-        cut = [self._stretches(text or "") for text in texts]
-        new = set().union(*filter(None, cut)).difference(self.known)
-        long = {s for s in new if len(s) > LONGEST}
-        self._learn(new - long)
-        known = self.known | dict(zip(long, self._encode(list(long)), strict=True)) if long else self.known
-        ids = [b"".join(map(known.__getitem__, s)) if s else self._encode([t])[0] for t, s in zip(texts, cut, strict=True)]
-        if len(self.known) > REMEMBERED // 2:
-            self.older, self.known = self.known, {}
-        return ids
+        column = pa.array([text or "" for text in texts], pa.large_string())
+        whole = pc.match_substring_regex(column, _RUN)
+        for token in self.special:
+            whole = pc.or_(whole, pc.match_substring(column, token))
+        as_they_are = iter(self._encode(column.filter(whole).to_pylist()))
+        by_words = iter(self._encode_by_words(column.filter(pc.invert(whole))))
+        return [next(as_they_are if w else by_words) for w in whole.to_pylist()]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
-    def _stretches(self, text: str) -> list[str] | None:
-        if any(s in text for s in self.whole) or _RUN.search(text):
-            return None
+    def _encode_by_words(self, texts: pa.LargeStringArray) -> list[bytes]:
+        stretches, first = self._stretches(texts)
+        coded = stretches.dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in words if word not in self.known]
+        self._learn(new)
+        ids = pa.array([self.known[word] for word in words], pa.large_binary()).take(coded.indices)
+        for word in new:
+            if len(word) > LONGEST:
+                del self.known[word]
+        if len(self.known) > REMEMBERED // 2:
+            self.older, self.known = self.known, {}
+        _, ends, joined = ids.buffers()
+        ends = np.frombuffer(ends, np.int64)[first].tolist() if len(ids) else [0] * len(first)
+        joined = memoryview(joined or b"")
+        return [bytes(joined[start:end]) for start, end in zip(ends, ends[1:])]
+
+    def _stretches(self, texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+        """The stretches of all texts, and the number of the first one of each text and of the end."""
+        _, starts, data = texts.buffers()
+        starts = np.frombuffer(starts, np.int64)[: len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+        data = np.frombuffer(data or b"", np.uint8)[: starts[-1]]
+        breaks = data == ord("\n")
+        begins = breaks | (data == ord(" "))
+        begins[1:] |= breaks[:-1]
+        begins[starts[starts < len(data)]] = True
+        begins = np.flatnonzero(begins)
         if self.ignores_case:
-            text = text.encode().lower().decode()  # A to Z only
-        return text.replace(" ", _CUT + " ").replace("\n", f"{_CUT}\n{_CUT}").split(_CUT)
-
-    def _learn(self, new: set[str]) -> None:
-        again = new & self.older.keys()
-        self.known.update(zip(again, map(self.older.__getitem__, again)))
-        new -= again
-        marked = [s for s in new if s[-1:] in _MARKS and s[-2:-1].isalpha()]
-        bare = list(new.difference(marked).union([s[:-1] for s in marked], _MARKS).difference(self.known))
-        self.known.update(zip(bare, self._encode(bare), strict=True))
-        self.known.update([(s, self.known[s[:-1]] + self.known[s[-1]]) for s in marked])
+            data = data + 32 * ((data >= ord("A")) & (data <= ord("Z"))).astype(np.uint8)  # A to Z only
+        buffers = pa.py_buffer(np.append(begins, len(data))), pa.py_buffer(data)
+        return pa.LargeStringArray.from_buffers(len(begins), *buffers), np.searchsorted(begins, starts)
+
+    def _learn(self, new: list[str]) -> None:
+        unseen, marked = [], []
+        for word in new:
+            stem = word.rstrip(_MARKS)
+            if (ids := self.older.get(word)) is not None:
+                self.known[word] = ids
+            elif len(stem) < len(word) <= LONGEST and stem[-1:].isalpha():
+                marked.append((word, stem, word[len(stem) :]))
+            else:
+                unseen.append(word)
+        parts = {part for _, *both in marked for part in both}
+        unseen += parts.difference(self.known, unseen)
+        self.known.update(zip(unseen, self._encode(unseen), strict=True))
+        self.known.update([(word, self.known[stem] + self.known[marks]) for word, stem, marks in marked])
 
 
 def word_encoder(path: str) -> WordEncoder:
