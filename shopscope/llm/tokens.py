@@ -1,9 +1,10 @@
 """Token ids of whole texts, word by word.
 
-A text splits at single spaces and line breaks into stretches that the tokenizer treats
-independently: none of its pieces reaches across them. Most stretches are words seen before,
-so their ids are remembered and only new ones are encoded, without the marks after them. Texts with longer runs of white space or the tokenizer's special strings, where that
-independence does not hold, are encoded as they are.
+A text splits before spaces, around line breaks and before marks that follow a letter or digit. The
+tokenizer treats these stretches independently: none of its pieces reaches across them. Most
+stretches are words seen before, so their ids are remembered and only new ones are encoded. Texts
+with longer runs of white space or the tokenizer's special strings, where that independence does
+not hold, are encoded as they are.
 """
 
 from __future__ import annotations
@@ -20,8 +21,12 @@ from shopscope.llm.worker_memory import remembered
 
 #: Stretches remembered per worker process, about 140 MB, and the longest one worth it.
 REMEMBERED, LONGEST = 700_000, 100
-#: A run of these marks is a piece of its own after a letter.
-_MARKS = ".,!?:;#$%&*+-/=@_~|^()[]{}<>\""
+#: New stretches encoded as one text, which costs less than a text for each.
+TOGETHER = 100
+_BYTES = np.arange(256, dtype=np.uint8)
+_ALNUM = np.array([chr(b).isalnum() and b < 128 for b in _BYTES])
+_MARK = (_BYTES > ord(" ")) & (_BYTES < 127) & ~_ALNUM
+_LOWER = np.where((_BYTES >= ord("A")) & (_BYTES <= ord("Z")), _BYTES + 32, _BYTES).astype(np.uint8)
 #: White space other than the space and the line break.
 _RARE = r"\t\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 #: White space that belongs together with other white space or with the end of the text.
@@ -38,7 +43,11 @@ class WordEncoder:
         # the half before it is given up. Words that keep coming stay.
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.special = [token.content for token in added.values()]
+        # A special string that takes nothing from its surroundings can stand between stretches.
+        plain = [(i, t.content) for i, t in added.items() if not (t.lstrip or t.rstrip or t.single_word or t.normalized)]
+        self.between = min(plain, default=None)
         normalizer = self.tokenizer.normalizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
 
@@ -47,32 +56,56 @@ class WordEncoder:
         column = pa.array([text or "" for text in texts], pa.large_string())
         whole = pc.match_substring_regex(column, _RUN)
         for token in self.special:
-            whole = pc.or_(whole, pc.match_substring(column, token))
-        as_they_are = iter(self._encode(column.filter(whole).to_pylist()))
+            whole = pc.or_(whole, pc.match_substring(column, token, ignore_case=self.ignores_case))
+        as_they_are = iter(self._encode_whole(column.filter(whole).to_pylist()))
         by_words = iter(self._encode_by_words(column.filter(pc.invert(whole))))
         return [next(as_they_are if w else by_words) for w in whole.to_pylist()]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each stretch; none of them may hold a special string."""
+        if self.between is None:
+            return self._encode_whole(words)
+        number, mark = self.between
+        texts = [mark.join([*words[i : i + TOGETHER], ""]) for i in range(0, len(words), TOGETHER)]
+        found = []
+        for ids in self._encode_whole(texts):
+            start = 0
+            for end in np.flatnonzero(np.frombuffer(ids, np.uint32) == number).tolist():
+                found.append(ids[start : 4 * end])
+                start = 4 * end + 4
+        return found
+
     def _encode_by_words(self, texts: pa.LargeStringArray) -> list[bytes]:
         stretches, first = self._stretches(texts)
         coded = stretches.dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self.known]
-        self._learn(new)
-        ids = pa.array([self.known[word] for word in words], pa.large_binary()).take(coded.indices)
-        for word in new:
-            if len(word) > LONGEST:
-                del self.known[word]
-        if len(self.known) > REMEMBERED // 2:
-            self.older, self.known = self.known, {}
+        ids = pa.array(self._ids(words), pa.large_binary()).take(coded.indices)
         _, ends, joined = ids.buffers()
         ends = np.frombuffer(ends, np.int64)[first].tolist() if len(ids) else [0] * len(first)
         joined = memoryview(joined or b"")
         return [bytes(joined[start:end]) for start, end in zip(ends, ends[1:])]
 
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """The ids of different stretches, remembered or new."""
+        found = [self.known.get(word) for word in words]
+        unseen = []
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            if (ids := self.older.get(words[i])) is None:
+                unseen.append(i)
+            else:
+                found[i] = self.known[words[i]] = ids
+        for i, ids in zip(unseen, self._encode([words[i] for i in unseen]), strict=True):
+            found[i] = ids
+            if len(words[i]) <= LONGEST:
+                self.known[words[i]] = ids
+        if len(self.known) > REMEMBERED // 2:
+            self.older, self.known = self.known, {}
+        return found
+
     def _stretches(self, texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
         """The stretches of all texts, and the number of the first one of each text and of the end."""
         _, starts, data = texts.buffers()
@@ -81,28 +114,17 @@ class WordEncoder:
         breaks = data == ord("\n")
         begins = breaks | (data == ord(" "))
         begins[1:] |= breaks[:-1]
+        # Letters of two bytes are told apart up to U+00FF; after others, marks stay with their word.
+        word = _ALNUM[data]
+        word[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # all but × and ÷
+        begins[1:] |= word[:-1] & _MARK[data[1:]]
         begins[starts[starts < len(data)]] = True
         begins = np.flatnonzero(begins)
         if self.ignores_case:
-            data = data + 32 * ((data >= ord("A")) & (data <= ord("Z"))).astype(np.uint8)  # A to Z only
+            data = _LOWER[data]
         buffers = pa.py_buffer(np.append(begins, len(data))), pa.py_buffer(data)
         return pa.LargeStringArray.from_buffers(len(begins), *buffers), np.searchsorted(begins, starts)
 
-    def _learn(self, new: list[str]) -> None:
-        unseen, marked = [], []
-        for word in new:
-            stem = word.rstrip(_MARKS)
-            if (ids := self.older.get(word)) is not None:
-                self.known[word] = ids
-            elif len(stem) < len(word) <= LONGEST and stem[-1:].isalpha():
-                marked.append((word, stem, word[len(stem) :]))
-            else:
-                unseen.append(word)
-        parts = {part for _, *both in marked for part in both}
-        unseen += parts.difference(self.known, unseen)
-        self.known.update(zip(unseen, self._encode(unseen), strict=True))
-        self.known.update([(word, self.known[stem] + self.known[marks]) for word, stem, marks in marked])
-
 
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of this worker process for a tokenizer file."""
