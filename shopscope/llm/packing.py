@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from shopscope.llm.tokens import word_encoder
 
 #: Pieces that a task hands on together.
-AT_ONCE = 4096
+AT_ONCE = 1024
 
 
 def near_equal_windows(sizes: list[int], windows: int) -> list[list[int]]:
@@ -127,6 +127,8 @@ def pack_documents(
                 if pooled >= 0.99 * windows * capacity:
                     pack_pool()
                     pooled = 0
+                if len(out) >= AT_ONCE:
+                    yield placed()
         pack_pool()
         if out:
             yield placed()

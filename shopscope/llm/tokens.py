@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 
 from shopscope.llm.worker_memory import remembered
 
-#: Stretches remembered per worker process, about 140 MB, and the longest one worth it.
-REMEMBERED, LONGEST = 700_000, 100
+#: Stretches remembered per worker process, about 35 MB, and the longest one worth it.
+REMEMBERED, LONGEST = 200_000, 100
 #: New stretches encoded as one text, which costs less than a text for each.
 TOGETHER = 100
 _BYTES = np.arange(256, dtype=np.uint8)
@@ -39,10 +39,10 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
-        # When half of the room is full, what was asked for since then becomes the older half, and
-        # the half before it is given up. Words that keep coming stay.
+        # A new stretch is on trial; one that comes again is known. When half of the room is full of
+        # known ones, they go on trial again. So words that come once do not push out the others.
         self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.on_trial: dict[str, bytes] = {}
         added = self.tokenizer.get_added_tokens_decoder()
         self.special = [token.content for token in added.values()]
         # A special string that takes nothing from its surroundings can stand between stretches.
@@ -94,16 +94,18 @@ class WordEncoder:
         found = [self.known.get(word) for word in words]
         unseen = []
         for i in [i for i, ids in enumerate(found) if ids is None]:
-            if (ids := self.older.get(words[i])) is None:
+            if (ids := self.on_trial.pop(words[i], None)) is None:
                 unseen.append(i)
             else:
                 found[i] = self.known[words[i]] = ids
         for i, ids in zip(unseen, self._encode([words[i] for i in unseen]), strict=True):
             found[i] = ids
             if len(words[i]) <= LONGEST:
-                self.known[words[i]] = ids
+                self.on_trial[words[i]] = ids
+        if len(self.on_trial) > REMEMBERED // 2:
+            self.on_trial = {}
         if len(self.known) > REMEMBERED // 2:
-            self.older, self.known = self.known, {}
+            self.on_trial, self.known = self.known, {}
         return found
 
     def _stretches(self, texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
