@@ -74,8 +74,9 @@ def start_leading_products(
     raw: DataFrame, table: str, checkpoint: str, once: bool = True, capacity: int = 1000
 ) -> StreamingQuery:
     """Keep the summary and the appended sums current as invoice lines arrive."""
-    writer = jobs.default_filtered(raw).writeStream.foreachBatch(LeaderMerge(table, capacity))
-    return jobs.start_query(writer, checkpoint, once)
+    # A sink gets every column of its stream, so the others are left out before it.
+    sold = jobs.default_filtered(raw).select("description", "line_total")
+    return jobs.start_query(sold.writeStream.foreachBatch(LeaderMerge(table, capacity)), checkpoint, once)
 
 
 def leading_products_now(spark: SparkSession, table: str, n: int = 10) -> DataFrame:
