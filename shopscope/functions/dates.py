@@ -41,12 +41,23 @@ def _shaped(text: Column, length: int, marks: dict[int, str]) -> Column:
     return shaped
 
 
+_US_MARKS = {3: "/", 6: "/", 11: " ", 14: ":"}
+
+
+def is_slashed_time(text: Column) -> Column:
+    """Whether ``text`` is written like ``MM/dd/yyyy HH:mm``, valid or not; null for null.
+
+    Length and separators come first, as they spare most other text the regular expression.
+    """
+    return _shaped(text, 16, _US_MARKS) & text.rlike(US_LAYOUT)
+
+
 def parse_slashed_time(text: Column, day_first: bool = False) -> Column:
     """Parse ``MM/dd/yyyy HH:mm``, or ``dd/MM/yyyy HH:mm`` with ``day_first``; null when invalid."""
     month, day = (4, 1) if day_first else (1, 4)
     parts = [F.substring(text, *part) for part in ((7, 4), (month, 2), (day, 2))]
     time = F.concat(F.concat_ws("-", *parts), F.substring(text, 11, 6), F.lit(":00"))
-    return F.when(_shaped(text, 16, {3: "/", 6: "/", 11: " ", 14: ":"}), time.try_cast("timestamp_ntz"))
+    return F.when(_shaped(text, 16, _US_MARKS), time.try_cast("timestamp_ntz"))
 
 
 def parse_invoice_time(text: Column, day_first: bool = False) -> Column:

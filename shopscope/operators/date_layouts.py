@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopscope.functions.dates import US_LAYOUT, parse_slashed_time
+from shopscope.functions.dates import is_slashed_time, parse_slashed_time
 
 DAY_FIRST, MONTH_FIRST, AMBIGUOUS = "day first", "month first", "ambiguous"
 
@@ -25,7 +25,7 @@ def detect_layouts(raw: DataFrame) -> DataFrame:
     day, month = F.col("valid_day_first"), F.col("valid_month_first")
     layout = F.when(day > month, DAY_FIRST).when(day < month, MONTH_FIRST).when(F.col("slashed") > 0, AMBIGUOUS)
     counts = raw.groupBy(F.col("SourceFile").alias("source_file")).agg(
-        F.count_if(date.rlike(US_LAYOUT)).alias("slashed"),
+        F.count_if(is_slashed_time(date)).alias("slashed"),
         F.count_if(parse_slashed_time(date, day_first=True).isNotNull()).alias("valid_day_first"),
         F.count_if(parse_slashed_time(date).isNotNull()).alias("valid_month_first"),
     )
@@ -39,7 +39,7 @@ def read_by_layout(raw: DataFrame, layouts: DataFrame) -> DataFrame:
     files. ``layouts`` holds ``source_file`` and ``layout``; ``raw`` gains ``layout``.
     """
     date = F.col("InvoiceDate").cast("string")
-    slashed = F.coalesce(date.rlike(US_LAYOUT), F.lit(False))
+    slashed = F.coalesce(is_slashed_time(date), F.lit(False))
     known = layouts.select(F.col("source_file").alias("_file"), "layout")
     time = F.when(F.col("layout") == DAY_FIRST, parse_slashed_time(date, day_first=True)).when(
         F.col("layout") == MONTH_FIRST, parse_slashed_time(date)

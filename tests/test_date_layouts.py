@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from shopscope.functions.dates import is_slashed_time
 from shopscope.plans.reports import load_by_date_layout
 
 HEADER = (
@@ -51,3 +54,9 @@ def test_layout_set_by_the_caller(spark, scratch_dir):
     assert found["unclear"] == [dt.datetime(2022, 1, 2, 3, 4, 5), dt.datetime(2022, 4, 3, 10), dt.datetime(2022, 12, 25, 10)]
     assert found["month"] == [dt.datetime(2022, 4, 3, 10)]
     assert spark.read.parquet(f"{scratch_dir}/ambiguous").count() == 0
+
+
+def test_only_text_of_the_whole_layout_counts_as_slashed(spark):
+    texts = ["01/02/2023 10:00", "99/99/2023 10:00", "01/02/2023 1x:00", "01/02/2023 10:00 ", "2023-01-02 10:00:00", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(is_slashed_time(F.col("t"))).collect()
+    assert [r[0] for r in rows] == [True, True, False, False, False, None]
