@@ -162,17 +162,17 @@ def with_calendar(tx: DataFrame) -> DataFrame:
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """Raw invoice lines to clean lines (one output row per valid raw row).
 
-    The steps are plain transforms; Catalyst fuses them into one projection and filter
-    on top of the scan. Columns that cleaning does not read are left out first, so they
-    cannot clash with the ones it adds.
+    The steps are plain transforms that Spark runs in the stage of the scan, the dearest last.
+    Columns that cleaning does not read are left out first, so they cannot clash with the ones it
+    adds.
     """
     read = [c for c in raw.columns if c in (*REQUIRED_COLUMNS, "InvoiceTime", "SourceFile", "ReceivedAt")]
     tx = (
         require_columns(raw)
         .select(*read)
-        .transform(parse_invoice_dates)
         .transform(require_customer)
         .transform(keep_positive_lines)
+        .transform(parse_invoice_dates)
         .transform(with_line_total)
         .transform(with_calendar)
     )

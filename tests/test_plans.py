@@ -78,3 +78,9 @@ def test_dates_prune_the_months_of_a_stored_table(spark, small_dir, scratch_dir)
     plain = stored.where("invoice_ts >= '2022-03-15' AND invoice_ts < '2022-04-03'")
     assert sorted(map(str, some.collect())) == sorted(map(str, plain.collect()))
     assert some.count() > 0
+
+
+def test_cleaning_parses_times_after_the_cheaper_checks(spark, small_dir):
+    plan = reports.clean_lines(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    condition = plan[plan.index("Filter") :]
+    assert condition.index("isnan(CustomerID") < condition.index("try_cast(InvoiceDate")
