@@ -1,11 +1,11 @@
 """Products bought on the same invoice, for cross-selling.
 
-Invoices are first reduced to their distinct products, then joined with themselves on the
-invoice. A long invoice has many pairs, so its products are dealt over slices: each product is
-in one slice on one side of the join and in all slices on the other. Every pair still meets
-exactly once, and no task works through a whole long invoice. Pairs are counted before they are
-shuffled. There are far more pairs than lines, so products are numbered first: pairs of numbers are
-compared and counted much faster than pairs of texts.
+Every invoice becomes one basket, the list of its distinct products, and pairs are made inside the
+basket. There are far more pairs than lines, and a task keeps a count for every pair that it meets. So
+products are dealt into groups: a basket is sent once to each group that it has products of, where only
+the pairs that start with these products are made. A task works on one group or a few neighbours, which
+keeps its counts few, and a long invoice is split over the groups. Products are numbered first: pairs of
+numbers are compared and counted much faster than pairs of texts.
 """
 
 from __future__ import annotations
@@ -13,26 +13,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopscope.session import checkpointed
+from shopscope.session import checkpointed, new_work_dir
+from shopscope.sources.tables import write_table
 
-#: Products of one invoice per slice.
-SLICE = 500
+#: Groups of products. With more of them a task holds fewer counts, but baskets are sent more often.
+GROUPS = 16
 
 
 def shared_invoices(tx: DataFrame) -> DataFrame:
     """``(description, other, invoices)`` for every two products on a common invoice, both ways."""
     sold = tx.where("description IS NOT NULL AND invoice_no IS NOT NULL").select("invoice_no", "description")
-    baskets = checkpointed(sold.distinct())
-    products = checkpointed(baskets.select("description").distinct().withColumn("product", F.monotonically_increasing_id()))
-    baskets = baskets.join(products, "description").select("invoice_no", "product")
-    slices = F.ceil(F.count("*").over(Window.partitionBy("invoice_no")) / SLICE).cast("int")
-    baskets = baskets.withColumn("slices", slices)
-    one = baskets.select("invoice_no", "product", F.expr("pmod(xxhash64(product), slices)").cast("int").alias("slice"))
-    others = baskets.select(
-        "invoice_no", F.col("product").alias("other"), F.explode(F.expr("sequence(0, slices - 1)")).alias("slice")
+    lines = checkpointed(sold.distinct())
+    # A written table has a known size, so Spark joins a small one without moving the lines.
+    numbered = lines.select("description").distinct().withColumn("product", F.monotonically_increasing_id())
+    products = write_table(numbered, new_work_dir(tx.sparkSession, "products"))
+    group = F.pmod(F.xxhash64("product"), F.lit(GROUPS))
+    baskets = lines.join(products, "description").groupBy("invoice_no").agg(
+        F.collect_list("product").alias("products"), F.collect_set(group).alias("groups")
     )
+    # Dealing by range reads the baskets twice, first for a sample.
+    baskets = checkpointed(baskets.where(F.size("products") > 1))
+    dealt = baskets.withColumn("group", F.explode("groups")).repartitionByRange("group", "invoice_no")
     counted = (
-        one.join(others, ["invoice_no", "slice"])
+        dealt.select("group", "products", F.explode("products").alias("product"))
+        .where(F.col("group") == group)
+        .select("product", F.explode("products").alias("other"))
         .where("product < other")
         .groupBy("product", "other")
         .agg(F.count("*").alias("invoices"))

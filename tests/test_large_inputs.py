@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+from itertools import permutations
 
 from pyspark.sql import functions as F
 
@@ -59,3 +61,15 @@ def test_merging_customer_totals_cleans_lines_once(spark, small_dir, scratch_dir
 def test_pairs_of_products_are_counted_by_number(spark, small_dir):
     plan = plan_of(baskets.shared_invoices(clean_lines(spark, small_dir)))
     assert "Aggregate [product" in plan and "Aggregate [description" not in plan
+
+
+def test_pairs_of_products_are_made_inside_baskets_dealt_by_product(spark):
+    # Made-up invoices: a long one, ordinary ones, repeated lines, and lines without a number or a product.
+    sold = {"long": range(120), "a": (1, 2, 3), "b": (2, 3), "alone": (5,), "none": ()}
+    rows = [(invoice, f"P{p}") for invoice, products in sold.items() for p in products]
+    rows += [("a", "P1"), ("b", "P3"), ("b", None), ("none", None), (None, "P1"), (None, "P2")]
+    found = baskets.shared_invoices(spark.createDataFrame(rows, "invoice_no string, description string"))
+    pairs = Counter((f"P{p}", f"P{q}") for products in sold.values() for p, q in permutations(products, 2))
+    assert sorted(map(tuple, found.collect())) == sorted((p, q, n) for (p, q), n in pairs.items())
+    plan = plan_of(found)
+    assert "RepartitionByExpression [group" in plan and "(invoice_no" not in plan  # lines are not joined with each other
