@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
+from decimal import Decimal
 from itertools import permutations
 
 from pyspark.sql import functions as F
 
 from shopscope.functions.dates import parse_invoice_time
 from shopscope.operators import baskets, filter_sets, incremental
+from shopscope.operators.filters import Filters, apply_filters
 from shopscope.plans.reports import clean_lines, raw_lines
 from shopscope.sources.commit_log import CommitLog
 
@@ -45,6 +48,42 @@ def test_many_settings_make_no_wider_lines(spark, small_dir):
         assert found[i] == part.join(large, "invoice_no", "left_semi").count()
 
 
+def test_many_settings_keep_the_code_per_line_short_enough_to_compile(spark, small_dir):
+    lines = clean_lines(spark, small_dir)
+    settings = [
+        filter_sets.SavedSetting(i, None, dt.date(2021, 1, 1 + i % 28), dt.date(2022, 1 + i % 12, 1), f"P{i}", 0.0, 5, 4, True, True, True)
+        for i in range(filter_sets.CHUNK)
+    ]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the code is known before the job runs
+    try:
+        found = filter_sets.lines_with_sets(lines.select("invoice_no", "description", "invoice_ts", "line_total", "country"), settings, [])
+        code = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_settings_treat_missing_values_as_single_filters_do(spark):
+    # Made-up lines without a country, a description, a time, a total or an invoice.
+    day = dt.datetime(2022, 3, 1, 23, 59)
+    rows = [
+        ("1", "RED MUG", "France", day, 5), ("1", None, "France", day, 7), ("2", "RED MUG", None, day, 9),
+        ("2", "BLUE LAMP", "France", None, 1), ("3", "BLUE LAMP", "Spain", day + dt.timedelta(days=1), 20),
+        ("3", "BLUE LAMP", "Spain", day, 20), (None, "RED MUG", "France", day, 50), ("4", "RED MUG", "France", day, None),
+    ]
+    schema = "invoice_no string, description string, country string, invoice_ts timestamp_ntz, line_total decimal(29,4)"
+    lines = spark.createDataFrame([(*r[:4], None if r[4] is None else Decimal(r[4])) for r in rows], schema)
+    last = dt.date(2022, 3, 1)
+    wanted = [(None, None, None, None, 1.0), ("France", None, None, None, 1.0), (None, last, last, None, 1.0), (None, None, None, "mug", 1.0), (None, None, last, "lamp", 20.0), ("France", last, None, None, 12.0)]
+    settings = [filter_sets.SavedSetting(i, *w, 5, 4, True, True, True) for i, w in enumerate(wanted)]
+    kept = filter_sets.kept_sums(lines, settings).collect()
+    for i, w in enumerate(wanted):
+        found = {r["invoice_no"] for r in kept if r["_sets"] >> i & 1}, sum(r["_lines"] for r in kept if r["_sets"] >> i & 1)
+        single = [r["invoice_no"] for r in apply_filters(lines, Filters(*w)).collect()]
+        assert found == (set(single), len(single)), w
+
+
 def test_merging_customer_totals_cleans_lines_once(spark, small_dir, scratch_dir):
     raw = raw_lines(spark, small_dir)
     read = spark.sparkContext.accumulator(0)
