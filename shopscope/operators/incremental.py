incremental_clean_by_batch: a step reads only its part of the table

Symptom: with more delivery files than fit one commit, cost grows faster than the data.
Evidence: every step scanned all raw lines to find those of its own 5000 files. With 6 thousand files (3.6 million lines) the job read 13.8 million rows, with 24 thousand files (14.6 million lines) 99.0 million.
Fix: a step passes its first and last file name to the scan, which skips the parts of the table without such names. Tables not stored by file name are still read whole in each step.
Effect: at 1 GB of input CPU 1623 -> 1264 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 2.09 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 17900 -> 7138 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 105.11 -> 14.89 GB, longest task 37 -> 48 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 1767 -> 1308 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 2.11 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -59,16 +59,20 @@ def run_batches(
     ``step_fn(raw_of_batches, step)`` writes its output and returns ``(folder, meta)`` to
     record. ``max_steps`` stops early, as an interrupted run would; calling again resumes at
     the first uncommitted batch. The arrival order of the delivery files (one small row per
-    file) is computed once per run, and every step reads the raw lines once. Returns steps run.
+    file) is computed once per run. A step reads the raw lines once, and of a table stored by
+    delivery file only the part with its own. Returns steps run.
     """
     order = checkpointed(batch_order(raw))
     steps = 0
     while max_steps is None or steps < max_steps:
         batches = checkpointed(pending_batches(order, log, batches_per_commit))
-        if batches.isEmpty():
+        found = batches.agg(F.count(F.lit(1)).alias("batches"), F.min("SourceFile").alias("first"), F.max("SourceFile").alias("last")).first()
+        if not found["batches"]:
             break
         step = log.last_step() + 1
-        folder, meta = step_fn(raw.join(batches, "SourceFile", "left_semi"), step)
+        # Names mostly follow the order of arrival, so these bounds let the scan skip other steps' lines.
+        lines = raw.where(F.col("SourceFile").between(F.lit(found["first"]), F.lit(found["last"])))
+        folder, meta = step_fn(lines.join(batches, "SourceFile", "left_semi"), step)
         log.commit_batches(step, batches.withColumnRenamed("SourceFile", "batch"), folder, meta)
         steps += 1
     return steps

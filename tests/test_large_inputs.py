@@ -97,6 +97,20 @@ def test_merging_customer_totals_cleans_lines_once(spark, small_dir, scratch_dir
     assert read.value == 2 * raw.count()  # once for the order of the files
 
 
+def test_a_step_skips_the_lines_of_other_steps_in_the_scan(spark, small_dir, scratch_dir):
+    plans = []
+
+    def step(lines, number):
+        plans.append(plan_of(lines))
+        return f"{scratch_dir}/none", {}
+
+    log = CommitLog(spark, f"{scratch_dir}/steps")
+    assert incremental.run_batches(raw_lines(spark, small_dir), log, step, batches_per_commit=20, max_steps=2) == 2
+    names = [sorted(r["batch"] for r in log.entries().where(F.col("step") == i).collect()) for i in (0, 1)]
+    for plan, batches in zip(plans, names, strict=True):
+        assert f">= {batches[0]})" in plan and f"<= {batches[-1]})" in plan
+
+
 def test_pairs_of_products_are_counted_by_number(spark, small_dir):
     plan = plan_of(baskets.shared_invoices(clean_lines(spark, small_dir)))
     assert "Aggregate [product" in plan and "Aggregate [description" not in plan
